@@ -8,7 +8,7 @@ best ``n`` and one task merges those, so nothing unbounded is gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.symbols import normalize_symbols
@@ -50,13 +50,28 @@ def symbol_universe(leaderboard: DataFrame) -> DataFrame:
     return normalize_symbols(leaderboard.select(*SYMBOL)).distinct()
 
 
-def semi_join_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
+def semi_join_universe(df: DataFrame, universe: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``df`` whose normalised symbol is in ``universe``; the output
-    carries the normalised symbol columns.
+    carries the normalised symbol columns.  ``extra_keys`` (``DATE`` for a
+    per-day universe) must match too.
 
-    The universe is a top-n board (at most ``n`` rows), so it is broadcast.
+    The universe is a top-n board: at most ``n`` rows, or ``n`` per day, so
+    it is broadcast.
     """
-    return normalize_symbols(df).join(F.broadcast(universe.select(*SYMBOL)), SYMBOL, "left_semi")
+    keys = [*extra_keys, *SYMBOL]
+    return normalize_symbols(df).join(F.broadcast(universe.select(*keys)), keys, "left_semi")
+
+
+def daily_top_symbols(trades: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per ``DATE``, the ``n`` symbols with most traded shares (ties by root,
+    then suffix), with their counts for that day."""
+    per_day = (normalize_symbols(trades.select("DATE", "SYM_ROOT", "SYM_SUFFIX", "SIZE"))
+               .groupBy("DATE", *SYMBOL)
+               .agg(F.count(F.lit(1)).alias("TRADES_ROWS"),
+                    F.coalesce(F.sum(F.col("SIZE").cast("long")), F.lit(0)).cast("long").alias("TRADES_VOL")))
+    rank = Window.partitionBy("DATE").orderBy(F.col("TRADES_VOL").desc(), F.col("SYM_ROOT").asc(),
+                                              F.col("SYM_SUFFIX").asc())
+    return per_day.withColumn("__rank", F.row_number().over(rank)).where(F.col("__rank") <= n).drop("__rank")
 
 
 def attach_quote_counts(leaderboard: DataFrame, quotes: DataFrame,
