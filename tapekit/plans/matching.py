@@ -121,6 +121,12 @@ def merged_hourly(spark: SparkSession, data_dir: str, tolerance_us: int = TOLERA
     return match_trades_to_quotes(t, q, tolerance_us=tolerance_us, hourly=True)
 
 
+def merged_any_hour(spark: SparkSession, data_dir: str, tolerance_us: int = TOLERANCE_US) -> DataFrame:
+    """The merged table without the hour limit, as a lazy plan."""
+    t, q = universe_ticks(spark, data_dir)
+    return match_trades_to_quotes(t, q, tolerance_us=tolerance_us, hourly=False)
+
+
 def merge_trades_quotes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each universe trade to the latest quote at most 1 s old within its
     symbol, day and clock hour; write the merged table partitioned by
@@ -134,8 +140,7 @@ def merge_trades_quotes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_trades_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like the hourly merge, but a quote of any earlier hour or day may
     match and no trade is dropped."""
-    t, q = universe_ticks(spark, data_dir)
-    merged = match_trades_to_quotes(t, q, hourly=False)
+    merged = merged_any_hour(spark, data_dir)
     path = output_path(spark, "merge_trades_quotes")
     sink_parquet(merged, path, partition_by=["DATE"])
     return read_back(merged, path)
