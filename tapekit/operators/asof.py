@@ -42,7 +42,8 @@ def _bucket_width(tolerance_us: int, bucket_us: int | None) -> int:
 
 
 def _bucket(t: Column, width: int) -> Column:
-    return F.floor(t / F.lit(width)).cast("long")
+    """Start of the ``width``-wide bucket holding ``t``, in exact long arithmetic."""
+    return t - F.pmod(t, F.lit(width).cast("long"))
 
 
 def asof_join(
@@ -59,6 +60,7 @@ def asof_join(
     rename: dict[str, str] | None = None,
     bucket_us: int | None = None,
     gap_column: str | None = None,
+    drop_left_without_right: bool = False,
 ) -> DataFrame:
     """Join each ``left`` row to one ``right`` row of the same ``by`` key.
 
@@ -74,7 +76,9 @@ def asof_join(
         raise ValueError(f"unknown direction {direction!r}")
     rename = rename or {}
     by = list(by)
-    width = _bucket_width(tolerance_us, bucket_us)
+    if drop_left_without_right and bucket_us != 0:
+        raise ValueError("drop_left_without_right needs bucket_us=0")
+    width = _bucket_width(tolerance_us, bucket_us) if bucket_us != 0 else 0
     left_cols = left.columns
 
     rt = F.col(right_time)
@@ -85,23 +89,29 @@ def asof_join(
         quotes = quotes.where(F.col(k).isNotNull())
     lo = rt - F.lit(tolerance_us) if direction == "nearest" else rt
     hi = rt + F.lit(tolerance_us)
+    if width:
+        right_bucket = F.explode(F.sequence(_bucket(lo, width), _bucket(hi, width),
+                                            F.lit(width).cast("long")))
+        left_bucket = _bucket(F.col(left_time), width)
+    else:
+        right_bucket = left_bucket = F.lit(0).cast("long")
     quotes = quotes.select(
         *[F.col(k) for k in by],
         rt.alias(_T),
         F.lit(0).alias(_TAG),
         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_fields)],
         packed.alias(_Q),
-        F.explode(F.sequence(_bucket(lo, width), _bucket(hi, width))).alias(_B),
+        right_bucket.alias(_B),
     )
     trades = left.select(
         *[F.col(c) for c in left_cols],
         F.col(left_time).alias(_T),
         F.lit(1).alias(_TAG),
-        _bucket(F.col(left_time), width).alias(_B),
+        left_bucket.alias(_B),
     )
     unioned = trades.unionByName(quotes, allowMissingColumns=True)
 
-    part = [*by, _B]
+    part = [*by, _B] if width else by
     # Equal times: highest sequence number last (null lowest), then the whole
     # packed row, so the pick never depends on input order.
     ties = [F.col(f"__o{i}").asc_nulls_first() for i in range(len(order_fields))]
@@ -116,7 +126,12 @@ def asof_join(
                    .orderBy(F.col(_T).desc(), F.col(_TAG).asc(), *ties)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         cols[_FW] = F.last(F.col(_Q), ignorenulls=True).over(forward)
+    if drop_left_without_right:
+        whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cols["__has_right"] = F.min(F.col(_TAG)).over(whole) == 0
     matched = unioned.withColumns(cols).where(F.col(_TAG) == 1)
+    if drop_left_without_right:
+        matched = matched.where(F.col("__has_right"))
 
     t = F.col(_T)
     back_gap = t - F.col(f"{_Q}.{_QT}")
@@ -137,6 +152,3 @@ def asof_join(
     return matched.select(*out)
 
 
-def keys_with_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct non-null key tuples of ``df``; partially aggregated before the shuffle."""
-    return df.select(*keys).dropna(subset=list(keys)).distinct()

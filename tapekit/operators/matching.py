@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapekit.functions.clock import event_micros, event_ts, hour_of
 from tapekit.functions.quotes import quote_feature_columns
 from tapekit.functions.symbols import normalize_symbols
-from tapekit.operators.asof import asof_join, keys_with_rows
+from tapekit.operators.asof import asof_join
 from tapekit.schemas import (CLASHING, MERGED_COLUMNS, QUOTE_PAYLOAD, SYMBOL,
                              TOLERANCE_US, TRADE_COLUMNS)
 
@@ -51,15 +51,19 @@ def match_trades_to_quotes(
     q = prepare_quotes(quotes)
     by = [*SYMBOL, *extra_keys]
     if hourly:
+        # The symbol-hour is the partition: a quote never matches across an
+        # hour boundary, and a symbol-hour with no quote loses its trades,
+        # decided in the same window pass.
         t = t.withColumn("__hour", hour_of("TIME_M"))
         q = q.withColumn("__hour", hour_of("TIME_M"))
         by = [*by, "DATE", "__hour"] if "DATE" not in by else [*by, "__hour"]
-        # A symbol-hour with no quote at all loses its trades.
-        t = t.join(keys_with_rows(q, by), by, "left_semi")
+        bucket_us, drop = 0, True
+    else:
+        drop = False
     merged = asof_join(
         t, q, by=by, payload=QUOTE_PAYLOAD, tolerance_us=tolerance_us,
         direction=direction, sequence="QU_SEQNUM", rename=RIGHT_NAMES,
-        bucket_us=bucket_us, gap_column=gap_column,
+        bucket_us=bucket_us, gap_column=gap_column, drop_left_without_right=drop,
     )
     merged = merged.withColumns(quote_feature_columns())
     cols = MERGED_COLUMNS + ([gap_column] if gap_column else [])

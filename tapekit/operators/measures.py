@@ -35,9 +35,9 @@ def metric_order():
 
 
 def _hour_bucket():
-    return F.floor(
-        (F.unix_date(F.col("DATE")).cast("long") * F.lit(24 * MICROS_PER_HOUR) + F.col("TIME_M"))
-        / F.lit(MICROS_PER_HOUR)).cast("long")
+    """Hours since 1970 of a trade's event time; never decreases along the metric order."""
+    return (F.unix_date(F.col("DATE")).cast("long") * F.lit(24)
+            + F.floor(F.col("TIME_M") / F.lit(MICROS_PER_HOUR)).cast("long"))
 
 
 def trade_metrics(

@@ -59,3 +59,36 @@ def trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote ticks."""
     return read_table(spark, data_dir, "quote_ticks")
+
+
+def _spark_type(t) -> T.DataType:
+    import pyarrow as pa
+
+    if pa.types.is_time(t) or pa.types.is_int64(t):
+        return T.LongType()
+    mapping = [
+        (pa.types.is_int32, T.IntegerType()), (pa.types.is_int16, T.ShortType()),
+        (pa.types.is_int8, T.ByteType()), (pa.types.is_float64, T.DoubleType()),
+        (pa.types.is_float32, T.FloatType()), (pa.types.is_boolean, T.BooleanType()),
+        (pa.types.is_date, T.DateType()), (pa.types.is_string, T.StringType()),
+        (pa.types.is_large_string, T.StringType()), (pa.types.is_binary, T.BinaryType()),
+    ]
+    for test, spark_type in mapping:
+        if test(t):
+            return spark_type
+    if pa.types.is_timestamp(t):
+        return T.TimestampType() if t.tz else T.TimestampNTZType()
+    raise TypeError(f"no Spark type for stored type {t}")
+
+
+def scan_stored_layout(spark: SparkSession, path: str, time_unit: str = "us") -> DataFrame:
+    """Scan a file (or a folder of files sharing one layout) with the layout
+    its footer stores, reading Parquet ``TIME`` columns as ``long``
+    microseconds.  Only the footer of one file is read on the driver."""
+    import pyarrow.parquet as pq
+
+    local = path.replace("file://", "", 1).replace("file:", "", 1)
+    stored = pq.read_schema(local)
+    schema = T.StructType([T.StructField(f.name, _spark_type(f.type)) for f in stored])
+    times = [f.name for f in stored if str(f.type).startswith("time")]
+    return scan_with_schema(spark, path, schema, time_unit=time_unit, time_columns=times)

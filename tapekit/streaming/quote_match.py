@@ -36,7 +36,7 @@ _KEY = [*SYMBOL, "__bucket"]
 
 
 def _bucket(us):
-    return F.floor(us / F.lit(BUCKET_US)).cast("long")
+    return us - F.pmod(us, F.lit(BUCKET_US).cast("long"))
 
 
 class IncrementalQuoteMatch:
@@ -60,8 +60,8 @@ class IncrementalQuoteMatch:
             *SYMBOL, _bucket(event_micros()).alias("__bucket"))
         q_us = event_micros()
         q_keys = normalize_symbols(new_quotes.select(*SYMBOL, "DATE", "TIME_M")).select(
-            *SYMBOL, F.explode(F.sequence(_bucket(q_us), _bucket(q_us + F.lit(self.tolerance_us))))
-            .alias("__bucket"))
+            *SYMBOL, F.explode(F.sequence(_bucket(q_us), _bucket(q_us + F.lit(self.tolerance_us)),
+                                          F.lit(BUCKET_US).cast("long"))).alias("__bucket"))
         touched = t_keys.unionByName(q_keys).dropna().distinct()
 
         landed_t = self._landed(spark, self.trades_path, TRADE_COLUMNS)
@@ -72,7 +72,7 @@ class IncrementalQuoteMatch:
         q = normalize_symbols(landed_q).withColumn("__b0", _bucket(event_micros()))
         near = touched.select(*[F.col(k).alias(f"__t_{k}") for k in _KEY])
         cond = [F.col(k) == F.col(f"__t_{k}") for k in SYMBOL]
-        cond.append(F.col("__t___bucket").between(F.col("__b0"), F.col("__b0") + 1))
+        cond.append(F.col("__t___bucket").between(F.col("__b0"), F.col("__b0") + F.lit(BUCKET_US)))
         q = q.join(near, cond, "left_semi").drop("__b0")
         matched = match_trades_to_quotes(t.drop("__bucket"), q, tolerance_us=self.tolerance_us,
                                          hourly=False)
