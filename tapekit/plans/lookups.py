@@ -3,16 +3,16 @@ request, trade drill-downs around quotes, and time conversions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.clock import (event_ts, parse_timestamp, strict_date,
-                                     strict_time_micros, time_parts)
+from tapekit.functions.clock import event_ts, strict_date, strict_time_micros, time_parts
 from tapekit.functions.quotes import quote_features as add_quote_features
-from tapekit.functions.symbols import normalized_root, symbol_equals
+from tapekit.functions.symbols import normalized_root
+from tapekit.operators import selection
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.matching import MERGED_HOURLY_CTE_SQL, merged_hourly
-from tapekit.schemas import MICROS_PER_HOUR, QUOTE_COLUMNS, TRADE_COLUMNS
+from tapekit.schemas import QUOTE_COLUMNS, TRADE_COLUMNS
 from tapekit.sources.tables import quotes, read_table, trades
 
 _TRADES = ", ".join(TRADE_COLUMNS)
@@ -69,7 +69,7 @@ ORDER BY RANK LIMIT 10"""
 
 def symbol_ticks(spark: SparkSession, data_dir: str, root: str = "VXQ", suffix: str = "") -> DataFrame:
     """All trades of one symbol (root compared exactly, null suffix as "")."""
-    return trades(spark, data_dir).where(symbol_equals(root, suffix)).select(*TRADE_COLUMNS)
+    return selection.filter_symbol(trades(spark, data_dir), root, suffix).select(*TRADE_COLUMNS)
 
 
 def requested_ticker_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +84,14 @@ def requested_ticker_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_hour_slice(spark: SparkSession, data_dir: str, root: str = "VXQ", suffix: str = "",
                       day: str = "2026-03-10", hour: int = 10) -> DataFrame:
-    """One symbol's trades in one clock hour of one day.  The hour is a
-    ``TIME_M`` range, so the filter reaches the Parquet scan."""
-    lo, hi = hour * MICROS_PER_HOUR, (hour + 1) * MICROS_PER_HOUR
-    return (trades(spark, data_dir)
-            .where((F.col("DATE") == F.lit(day).cast("date"))
-                   & (F.col("TIME_M") >= F.lit(lo)) & (F.col("TIME_M") < F.lit(hi))
-                   & symbol_equals(root, suffix))
-            .select(*TRADE_COLUMNS))
+    """One symbol's trades in one clock hour of one day."""
+    return selection.filter_symbol_hour(trades(spark, data_dir), root, suffix, day, hour).select(*TRADE_COLUMNS)
 
 
 def complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades carrying every field the metrics need."""
-    return trades(spark, data_dir).where(
-        F.col("SIZE").isNotNull() & F.col("PRICE").isNotNull()
-        & F.col("TR_SEQNUM").isNotNull() & F.col("TR_ID").isNotNull()).select(*TRADE_COLUMNS)
+    return selection.filter_not_null(trades(spark, data_dir), ["SIZE", "PRICE", "TR_SEQNUM", "TR_ID"]) \
+        .select(*TRADE_COLUMNS)
 
 
 def trade_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,27 +122,16 @@ def parse_trade_times(spark: SparkSession, data_dir: str) -> DataFrame:
                     event_ts(strict_date("date"), strict_time_micros("time_m")).alias("TS"))
 
 
-def _drill_down(rows: DataFrame) -> DataFrame:
-    order = [F.col("QU_SEQNUM").desc(), F.col("TR_SEQNUM").asc(), F.col("TS").asc()]
-    top = rows.orderBy(*order).limit(10)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("RANK"),
-                      "SYM_ROOT", "SYM_SUFFIX", "TS", "TR_SEQNUM", "PRICE", "QU_SEQNUM", "BID", "ASK")
-
-
 def trades_for_quotes(spark: SparkSession, data_dir: str, ticker: str = "VXQ",
                       every: int = 1000) -> DataFrame:
     """Priced trades of a ticker that matched any listed quote (here: the
     ticker's quotes whose sequence number is a multiple of ``every``),
     newest quote sequence first."""
-    ticker = ticker.upper()
     listed = (quotes(spark, data_dir)
-              .where((normalized_root("SYM_ROOT") == F.lit(ticker))
+              .where((normalized_root("SYM_ROOT") == F.lit(ticker.upper()))
                      & (F.pmod(F.col("QU_SEQNUM"), F.lit(every)) == 0))
-              .select("QU_SEQNUM").distinct())
-    rows = (merged_hourly(spark, data_dir)
-            .where((F.col("SYM_ROOT") == F.lit(ticker)) & F.col("PRICE").isNotNull())
-            .join(listed, "QU_SEQNUM", "left_semi"))
-    return _drill_down(rows)
+              .select("QU_SEQNUM"))
+    return selection.trades_for_quotes(merged_hourly(spark, data_dir), ticker, listed)
 
 
 def trades_near_quote(spark: SparkSession, data_dir: str, ticker: str = "VXQ",
@@ -160,18 +142,10 @@ def trades_near_quote(spark: SparkSession, data_dir: str, ticker: str = "VXQ",
     m = merged_hourly(spark, data_dir).where(F.col("SYM_ROOT") == F.lit(ticker))
     centre = exact_quantiles(m.where(F.col("QU_SEQNUM").isNotNull()), ["SYM_ROOT"],
                              {"QU_SEQNUM": "__centre"}, interpolate=False)
-    rows = (m.where(F.col("PRICE").isNotNull()).join(centre, "SYM_ROOT")
-            .where(F.col("QU_SEQNUM").between(F.col("__centre") - radius, F.col("__centre") + radius)))
-    return _drill_down(rows)
+    return selection.trades_near_quote(m.join(centre, "SYM_ROOT"), ticker, F.col("__centre"), radius)
 
 
 def last_trades_before(spark: SparkSession, data_dir: str, ticker: str = "VXQ",
                        instant: str = "2026-03-10 14:30:00.123456789", n: int = 10) -> DataFrame:
     """The last ``n`` priced trades of a ticker at or before ``instant``."""
-    order = [F.col("TS").desc(), F.col("TR_SEQNUM").desc_nulls_last()]
-    rows = merged_hourly(spark, data_dir).where(
-        (F.col("SYM_ROOT") == F.lit(ticker.upper())) & F.col("PRICE").isNotNull()
-        & (F.col("TS") <= parse_timestamp(F.lit(instant))))
-    top = rows.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("RANK"),
-                      "TS", "TR_SEQNUM", "PRICE", "QU_SEQNUM")
+    return selection.last_trades_before(merged_hourly(spark, data_dir), ticker, instant, n)
