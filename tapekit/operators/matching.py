@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapekit.functions.clock import event_micros, event_ts, hour_of
 from tapekit.functions.quotes import quote_feature_columns

@@ -162,7 +162,7 @@ def sorted_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics let later scans skip files."""
     q = normalize_symbols(quotes(spark, data_dir).select(*QUOTE_COLUMNS))
     order = [F.col(c).asc_nulls_first() for c in SORT_KEYS]
-    n = spark.sparkContext.defaultParallelism
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid_out = q.repartitionByRange(n, *order[:4]).sortWithinPartitions(*order)
     path = output_path(spark, "sorted_tick_files")
     sink_parquet(laid_out, path, partition_by=["DATE"])

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.functions.clock import event_micros
-from tapekit.functions.symbols import normalized_root, normalized_suffix
+from tapekit.functions.symbols import normalized_root
 from tapekit.operators import activity
 from tapekit.operators.matching import match_trades_to_quotes
-from tapekit.operators.measures import trade_metrics, valid_matches
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.schemas import SYMBOL, TOLERANCE_US, TOP_N
@@ -101,6 +100,12 @@ SELECT SYM_ROOT, SYM_SUFFIX, DATE, TRADES::BIGINT AS TRADES,
        coalesce(MATCHED, 0)::BIGINT AS MATCHED
 FROM tr LEFT JOIN kept USING (SYM_ROOT, SYM_SUFFIX, DATE)"""
 
+NULL_SEQNUM_BY_STAGE_SQL = "WITH" + MERGED_HOURLY_CTE_SQL + """
+SELECT 'full' AS STAGE, count(*)::BIGINT AS ROWS, count_if(TR_SEQNUM IS NULL)::BIGINT AS NULL_TR_SEQNUM
+FROM trade_ticks WHERE upper(SYM_ROOT) = 'VXQ'
+UNION ALL SELECT 'subset', count(*), count_if(TR_SEQNUM IS NULL) FROM ut WHERE SYM_ROOT = 'VXQ'
+UNION ALL SELECT 'merged', count(*), count_if(TR_SEQNUM IS NULL) FROM merged WHERE SYM_ROOT = 'VXQ'"""
+
 QUOTE_AGE_AT_TRADE_SQL = "WITH" + MERGED_HOURLY_CTE_SQL + """
 SELECT SYM_ROOT AS TICKER, count(*)::BIGINT AS MATCHED, avg(TUS - QUS) AS MEAN_AGE_US,
        median(TUS - QUS)::DOUBLE AS MEDIAN_AGE_US, max(TUS - QUS)::BIGINT AS MAX_AGE_US,
@@ -202,32 +207,6 @@ def quote_age_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("MEDIAN_AGE_US").cast("double"), "MAX_AGE_US", "SAME_INSTANT"))
 
 
-def symbol_count_by_stage(spark: SparkSession, data_dir: str, root: str = "VXQ",
-                          suffix: str = "") -> DataFrame:
-    """One symbol's row count at each stage from raw ticks to metrics."""
-    root = root.upper()
-
-    def of_symbol(df: DataFrame) -> DataFrame:
-        return df.where((normalized_root("SYM_ROOT") == F.lit(root))
-                        & (normalized_suffix("SYM_SUFFIX") == F.lit(suffix)))
-
-    merged = of_symbol(merged_hourly(spark, data_dir))
-    metrics = trade_metrics(merged_hourly(spark, data_dir), tickers=[root])
-    stages = [
-        ("raw_trades", of_symbol(trades(spark, data_dir))),
-        ("raw_quotes", of_symbol(quotes(spark, data_dir))),
-        ("merged", merged),
-        ("valid", valid_matches(merged)),
-        ("metrics", of_symbol(metrics)),
-    ]
-    counts = [df.agg(F.count(F.lit(1)).alias("ROWS")).select(F.lit(name).alias("STAGE"), "ROWS")
-              for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def null_seqnum_by_stage(spark: SparkSession, data_dir: str, ticker: str = "VXQ") -> DataFrame:
     """Trades without a sequence number at each stage, for one ticker."""
     ticker = ticker.upper()

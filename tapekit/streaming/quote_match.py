@@ -17,6 +17,8 @@ each batch touches only the buckets it changed instead of the whole history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,12 @@ class IncrementalQuoteMatch:
         spark = batch.sparkSession
         new_trades = batch.where(F.col(_KIND) == "trade").select(*TRADE_COLUMNS)
         new_quotes = batch.where(F.col(_KIND) == "quote").select(*QUOTE_COLUMNS)
-        new_trades.write.mode("overwrite").parquet(f"{self.trades_path}/{BATCH}={batch_id}")
-        new_quotes.write.mode("overwrite").parquet(f"{self.quotes_path}/{BATCH}={batch_id}")
+        # Landed rows are laid out by batch, then day: a replayed batch
+        # replaces its own folder, and later batches read only the days they touch.
+        new_trades.write.mode("overwrite").partitionBy("DATE").parquet(
+            f"{self.trades_path}/{BATCH}={batch_id}")
+        new_quotes.write.mode("overwrite").partitionBy("DATE").parquet(
+            f"{self.quotes_path}/{BATCH}={batch_id}")
 
         t_keys = normalize_symbols(new_trades.select(*SYMBOL, "DATE", "TIME_M")).select(
             *SYMBOL, _bucket(event_micros()).alias("__bucket"))
@@ -62,10 +68,15 @@ class IncrementalQuoteMatch:
         q_keys = normalize_symbols(new_quotes.select(*SYMBOL, "DATE", "TIME_M")).select(
             *SYMBOL, F.explode(F.sequence(_bucket(q_us), _bucket(q_us + F.lit(self.tolerance_us)),
                                           F.lit(BUCKET_US).cast("long"))).alias("__bucket"))
-        touched = t_keys.unionByName(q_keys).dropna().distinct()
-
-        landed_t = self._landed(spark, self.trades_path, TRADE_COLUMNS)
-        landed_q = self._landed(spark, self.quotes_path, QUOTE_COLUMNS)
+        touched = t_keys.unionByName(q_keys).dropna().distinct().cache()
+        # The days a batch can change: those of its rows and, for a quote
+        # near midnight, the next one.  A handful of dates per batch.
+        days = sorted({r.DATE for r in new_trades.select("DATE").union(new_quotes.select("DATE"))
+                       .union(new_quotes.select(F.date_add("DATE", 1))).distinct().collect()
+                       if r.DATE is not None})
+        landed_t = self._landed(spark, self.trades_path, TRADE_COLUMNS, days)
+        landed_q = self._landed(spark, self.quotes_path, QUOTE_COLUMNS,
+                                sorted(set(days) | {d - dt.timedelta(days=1) for d in days}))
         t = (normalize_symbols(landed_t).withColumn("__bucket", _bucket(event_micros()))
              .join(touched, _KEY, "left_semi"))
         # Quotes of a touched bucket and of the bucket before it can match.
@@ -78,10 +89,13 @@ class IncrementalQuoteMatch:
                                          hourly=False)
         matched = matched.withColumn("__bucket", _bucket(event_micros()))
         matched.write.mode("overwrite").parquet(f"{self.matches_path}/{BATCH}={batch_id}")
+        touched.unpersist()
 
     @staticmethod
-    def _landed(spark: SparkSession, path: str, columns) -> DataFrame:
-        return spark.read.parquet(path).select(*columns)
+    def _landed(spark: SparkSession, path: str, columns, days) -> DataFrame:
+        """Landed rows of ``days``; the day filter prunes partitions at the scan."""
+        rows = spark.read.option("basePath", path).parquet(path)
+        return rows.where(F.col("DATE").isin(days)).select(*columns)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Every landed trade once, with its latest match."""
