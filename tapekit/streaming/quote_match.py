@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapekit.functions.clock import event_micros
 from tapekit.functions.symbols import normalize_symbols
@@ -74,8 +75,8 @@ class IncrementalQuoteMatch:
         days = sorted({r.DATE for r in new_trades.select("DATE").union(new_quotes.select("DATE"))
                        .union(new_quotes.select(F.date_add("DATE", 1))).distinct().collect()
                        if r.DATE is not None})
-        landed_t = self._landed(spark, self.trades_path, TRADE_COLUMNS, days)
-        landed_q = self._landed(spark, self.quotes_path, QUOTE_COLUMNS,
+        landed_t = self._landed(spark, self.trades_path, TRADE_SCHEMA, days)
+        landed_q = self._landed(spark, self.quotes_path, QUOTE_SCHEMA,
                                 sorted(set(days) | {d - dt.timedelta(days=1) for d in days}))
         t = (normalize_symbols(landed_t).withColumn("__bucket", _bucket(event_micros()))
              .join(touched, _KEY, "left_semi"))
@@ -92,10 +93,11 @@ class IncrementalQuoteMatch:
         touched.unpersist()
 
     @staticmethod
-    def _landed(spark: SparkSession, path: str, columns, days) -> DataFrame:
+    def _landed(spark: SparkSession, path: str, schema, days) -> DataFrame:
         """Landed rows of ``days``; the day filter prunes partitions at the scan."""
-        rows = spark.read.option("basePath", path).parquet(path)
-        return rows.where(F.col("DATE").isin(days)).select(*columns)
+        with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+        rows = spark.read.schema(with_batch).option("basePath", path).parquet(path)
+        return rows.where(F.col("DATE").isin(days)).select(*schema.fieldNames())
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Every landed trade once, with its latest match."""
