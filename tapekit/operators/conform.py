@@ -109,3 +109,35 @@ def rejected_rows(df: DataFrame, schema: T.StructType = TRADE_SCHEMA,
     naming the failing columns."""
     failed = _failed_column(df, schema, {c.upper() for c in lenient})
     return df.withColumn(FAILED, failed).where(F.col(FAILED).isNotNull())
+
+
+def conform_trade_folder(spark, folder: str, schema: T.StructType = TRADE_SCHEMA,
+                         lenient: Iterable[str] = LENIENT) -> DataFrame:
+    """Every readable file of a folder of drifting deliveries in the target
+    layout, with ``FILE`` and ``FAILED``.
+
+    Files are grouped by their stored layout (from the footers, read on the
+    executors); each group is scanned with its own layout, time units taken
+    from the footer, conformed, and the groups are unioned.  Unreadable files
+    are left out; :func:`tapekit.sources.footers.unreadable_files` lists them.
+    """
+    from tapekit.sources import footers
+    from tapekit.sources.tables import scan_stored_layout
+
+    files = [(p.rsplit("/", 1)[-1], p) for p in footers.list_files(spark, folder)]
+    stored = (footers.file_schemas(spark, files).where(F.col("ERROR").isNull())
+              .groupBy("PATH").agg(F.sort_array(F.collect_list(
+                  F.struct("COLUMN", "STORED"))).alias("LAYOUT")))
+    # One row per file: file metadata, not data.
+    groups: dict[tuple, list[str]] = {}
+    for row in stored.collect():
+        groups.setdefault(tuple((c.COLUMN, c.STORED) for c in row.LAYOUT), []).append(row.PATH)
+    parts = [conform_with_rejects(scan_stored_layout(spark, sorted(paths)), schema, lenient)
+             .withColumn("FILE", F.col("_metadata.file_name"))
+             for _, paths in sorted(groups.items())]
+    if not parts:
+        raise ValueError(f"no readable Parquet file in {folder}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOOTER_SCHEMA = "FILE string, PATH string, COLUMN string, DTYPE string, ERROR string"
+FOOTER_SCHEMA = "FILE string, PATH string, COLUMN string, DTYPE string, STORED string, ERROR string"
 
 
 def _footer_reader():
@@ -57,7 +57,8 @@ def _footer_reader():
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        out_schema = pa.schema([(k, pa.string()) for k in ("FILE", "PATH", "COLUMN", "DTYPE", "ERROR")])
+        out_schema = pa.schema([(k, pa.string())
+                                for k in ("FILE", "PATH", "COLUMN", "DTYPE", "STORED", "ERROR")])
         for batch in batches:
             rows = {k: [] for k in out_schema.names}
             for name, path in zip(batch.column("FILE").to_pylist(), batch.column("PATH").to_pylist()):
@@ -69,10 +70,11 @@ def _footer_reader():
                     schema = pq.read_schema(inner, filesystem=fs)
                     for field in schema:
                         for k, v in zip(out_schema.names, (name, path, field.name.upper(),
-                                                           spark_type_name(field.type), None)):
+                                                           spark_type_name(field.type),
+                                                           str(field.type), None)):
                             rows[k].append(v)
                 except Exception as exc:  # an unreadable file is reported, not raised
-                    for k, v in zip(out_schema.names, (name, path, None, None,
+                    for k, v in zip(out_schema.names, (name, path, None, None, None,
                                                        f"{type(exc).__name__}: {exc}")):
                         rows[k].append(v)
             yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
@@ -98,9 +100,10 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def file_schemas(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(FILE, PATH, COLUMN, DTYPE, ERROR)`` for every ``(name, path)``:
-    one row per stored column, or one row with the error for a file whose
-    footer cannot be read."""
+    """``(FILE, PATH, COLUMN, DTYPE, STORED, ERROR)`` for every ``(name, path)``:
+    one row per stored column with the Spark type it reads as and the stored
+    Arrow type (which keeps time units), or one row with the error for a file
+    whose footer cannot be read."""
     paths = spark.createDataFrame(list(files), "FILE string, PATH string")
     n = max(1, min(len(files), spark.sparkContext.defaultParallelism))
     return paths.repartition(n).mapInArrow(_footer_reader(), FOOTER_SCHEMA)

@@ -81,14 +81,27 @@ def _spark_type(t) -> T.DataType:
     raise TypeError(f"no Spark type for stored type {t}")
 
 
-def scan_stored_layout(spark: SparkSession, path: str, time_unit: str = "us") -> DataFrame:
-    """Scan a file (or a folder of files sharing one layout) with the layout
-    its footer stores, reading Parquet ``TIME`` columns as ``long``
-    microseconds.  Only the footer of one file is read on the driver."""
+def scan_stored_layout(spark: SparkSession, path: str | Sequence[str],
+                       time_unit: str | None = None) -> DataFrame:
+    """Scan files sharing one stored layout with that layout, reading Parquet
+    ``TIME`` columns as ``long`` microseconds.
+
+    The layout and the time unit come from the footer of the first file (read
+    on the driver; metadata only) unless ``time_unit`` is given.
+    """
     import pyarrow.parquet as pq
 
-    local = path.replace("file://", "", 1).replace("file:", "", 1)
+    paths = [path] if isinstance(path, str) else list(path)
+    local = paths[0].replace("file://", "", 1).replace("file:", "", 1)
     stored = pq.read_schema(local)
     schema = T.StructType([T.StructField(f.name, _spark_type(f.type)) for f in stored])
-    times = [f.name for f in stored if str(f.type).startswith("time")]
-    return scan_with_schema(spark, path, schema, time_unit=time_unit, time_columns=times)
+    df = spark.read.schema(schema).parquet(*paths)
+    to_micros = {}
+    for f in stored:
+        if str(f.type).startswith("time"):
+            unit = time_unit or getattr(f.type, "unit", "us")
+            if unit == "ns":
+                to_micros[f.name] = F.floor(F.col(f.name) / F.lit(1000)).cast("long")
+            elif unit in ("s", "ms"):
+                to_micros[f.name] = F.col(f.name) * F.lit(1_000_000 if unit == "s" else 1000)
+    return df.withColumns(to_micros) if to_micros else df

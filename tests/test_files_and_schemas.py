@@ -126,3 +126,17 @@ def test_day_reload_replaces_only_delivered_days_and_survives_a_stray_partial_wr
     load_trade_days(day12, target)
     got = spark.read.parquet(target).groupBy("DATE").count().collect()
     assert {r.DATE: r["count"] for r in got} == {dt.date(2024, 3, 11): 1, dt.date(2024, 3, 12): 2}
+
+
+def test_folder_conformance_groups_files_by_layout(spark, drift_dir):
+    from tapekit.operators.conform import FAILED, conform_trade_folder
+
+    rows = conform_trade_folder(spark, drift_dir).collect()
+    by_file = {r.FILE: r for r in rows}
+    assert set(by_file) == {"clean.parquet", "nanos.parquet", "int32.parquet", "missing.parquet",
+                            "bad_number.parquet", "bad_date.parquet", "wide.parquet"}
+    assert by_file["nanos.parquet"].TIME_M == by_file["clean.parquet"].TIME_M
+    assert by_file["wide.parquet"].TR_ID == 7 and by_file["int32.parquet"].SIZE == 100
+    assert by_file["bad_number.parquet"].TR_ID is None
+    assert getattr(by_file["bad_date.parquet"], FAILED) == "DATE"
+    assert all(getattr(r, FAILED) is None for f, r in by_file.items() if f != "bad_date.parquet")
