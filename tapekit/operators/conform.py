@@ -121,6 +121,7 @@ def conform_trade_folder(spark, folder: str, schema: T.StructType = TRADE_SCHEMA
     from the footer, conformed, and the groups are unioned.  Unreadable files
     are left out; :func:`tapekit.sources.footers.unreadable_files` lists them.
     """
+    from tapekit.operators.selection import union_results
     from tapekit.sources import footers
     from tapekit.sources.tables import scan_stored_layout
 
@@ -137,7 +138,4 @@ def conform_trade_folder(spark, folder: str, schema: T.StructType = TRADE_SCHEMA
              for _, paths in sorted(groups.items())]
     if not parts:
         raise ValueError(f"no readable Parquet file in {folder}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_results(*parts)

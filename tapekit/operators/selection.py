@@ -132,6 +132,18 @@ def union_results(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def count_by_stage(stages: Sequence[tuple[str, DataFrame]], null_column: str | None = None) -> DataFrame:
+    """One row per ``(name, frame)`` with ``STAGE`` and ``ROWS``, plus
+    ``NULL_<column>`` counting nulls of ``null_column`` when given."""
+    parts = []
+    for name, df in stages:
+        aggs = [F.count(F.lit(1)).alias("ROWS")]
+        if null_column:
+            aggs.append(F.count_if(F.col(null_column).isNull()).alias(f"NULL_{null_column}"))
+        parts.append(df.agg(*aggs).select(F.lit(name).alias("STAGE"), "*"))
+    return union_results(*parts)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row with ``ROWS``, the number of rows (no column is read)."""
     return df.agg(F.count(F.lit(1)).alias("ROWS"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.clock import hour_of
 from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_label, ticker_of
-from tapekit.operators import activity
+from tapekit.operators import activity, selection
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.schemas import SYMBOL
 from tapekit.sources.tables import quotes, read_table, trades
@@ -119,7 +119,7 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(read_table(spark, data_dir, name).agg(
             F.min(col).alias("FIRST_DATE"), F.max(col).alias("LAST_DATE"),
             F.count(F.lit(1)).alias("ROWS")).select(F.lit(name).alias("TABLE_NAME"), "*"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return selection.union_results(*parts)
 
 
 def symbol_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +238,6 @@ def repeated_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("DISTINCT_ROWS"))
             .select(F.lit(name).alias("TABLE_NAME"), "ROWS", "DISTINCT_ROWS",
                     (F.col("ROWS") - F.col("DISTINCT_ROWS")).alias("EXTRA_COPIES")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return selection.union_results(*parts)
 
 

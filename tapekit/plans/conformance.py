@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.symbols import normalize_symbols
 from tapekit.operators.conform import FAILED, conform_with_rejects, rejected_rows, uppercase_columns
+from tapekit.operators.selection import union_results
 from tapekit.schemas import (QUOTE_COLUMNS, ROWS_PER_FILE, TRADE_COLUMNS, TRADE_SCHEMA,
                              WIDE_TRADE_SCHEMA)
 from tapekit.session import output_path, scratch_path, table_path
@@ -70,10 +71,7 @@ def _checked_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three deliveries in the canonical layout with ``SOURCE`` and ``FAILED``."""
     parts = [conform_with_rejects(df).withColumn("SOURCE", F.lit(name))
              for name, df in _sources(spark, data_dir).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_results(*parts)
 
 
 def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.clock import event_micros
 from tapekit.functions.symbols import normalized_root
-from tapekit.operators import activity
+from tapekit.operators import activity, selection
 from tapekit.operators.matching import match_trades_to_quotes
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
@@ -217,12 +217,5 @@ def null_seqnum_by_stage(spark: SparkSession, data_dir: str, ticker: str = "VXQ"
         ("subset", ut.where(F.col("SYM_ROOT") == F.lit(ticker))),
         ("merged", merged_hourly(spark, data_dir).where(F.col("SYM_ROOT") == F.lit(ticker))),
     ]
-    counts = [df.agg(F.count(F.lit(1)).alias("ROWS"),
-                     F.count_if(F.col("TR_SEQNUM").isNull()).alias("NULL_TR_SEQNUM"))
-              .select(F.lit(name).alias("STAGE"), "ROWS", "NULL_TR_SEQNUM")
-              for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return selection.count_by_stage(stages, null_column="TR_SEQNUM")
 
