@@ -71,6 +71,11 @@ def asof_join(
     renamed through ``rename``.  ``gap_column`` adds the signed left minus
     right time, null when unmatched.  Right rows with a null key or time
     never match; left rows with one keep null payload.
+
+    ``bucket_us=0`` partitions by ``by`` alone (no time buckets, no copies),
+    for keys that already bound a partition, such as a symbol-hour.
+    ``drop_left_without_right`` then drops left rows whose key has no right
+    row at all, inside the same window pass.
     """
     if direction not in ("backward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
@@ -150,5 +155,3 @@ def asof_join(
     if gap_column:
         out.append((t - F.col(f"{_Q}.{_QT}")).alias(gap_column))
     return matched.select(*out)
-
-

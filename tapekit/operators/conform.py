@@ -111,6 +111,14 @@ def rejected_rows(df: DataFrame, schema: T.StructType = TRADE_SCHEMA,
     return df.withColumn(FAILED, failed).where(F.col(FAILED).isNotNull())
 
 
+def reconcile_row_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``ROWS_IN``, ``ROWS_OUT`` and ``DIFF = ROWS_OUT - ROWS_IN``.
+    Counting reads no columns."""
+    n_in = before.agg(F.count(F.lit(1)).alias("ROWS_IN"))
+    n_out = after.agg(F.count(F.lit(1)).alias("ROWS_OUT"))
+    return n_in.crossJoin(n_out).withColumn("DIFF", F.col("ROWS_OUT") - F.col("ROWS_IN"))
+
+
 def conform_trade_folder(spark, folder: str, schema: T.StructType = TRADE_SCHEMA,
                          lenient: Iterable[str] = LENIENT) -> DataFrame:
     """Every readable file of a folder of drifting deliveries in the target

@@ -25,6 +25,20 @@ def valid_matches(merged: DataFrame) -> DataFrame:
         & (F.col("BID") != 0) & (F.col("ASK") != 0))
 
 
+def match_quality_counts(merged: DataFrame) -> DataFrame:
+    """Cascading counts of unusable merged rows: ``NULL_TR_SEQNUM``; of the
+    rest ``NULL_QU_SEQNUM`` (unmatched included); of the rest ``ZERO_QUOTE``
+    (bid and ask both 0); and ``TOTAL``."""
+    tr_ok = F.col("TR_SEQNUM").isNotNull()
+    qu_ok = F.col("QU_SEQNUM").isNotNull()
+    return merged.agg(
+        F.count(F.lit(1)).alias("TOTAL"),
+        F.count_if(~tr_ok).alias("NULL_TR_SEQNUM"),
+        F.count_if(tr_ok & ~qu_ok).alias("NULL_QU_SEQNUM"),
+        F.count_if(tr_ok & qu_ok & (F.col("BID") == 0) & (F.col("ASK") == 0)).alias("ZERO_QUOTE"),
+    )
+
+
 def metric_order():
     """Trade order within a ticker: time, sequence number, share class, then
     the remaining fields so repeated keys still order deterministically."""

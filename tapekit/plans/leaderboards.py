@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapekit.operators import activity
-from tapekit.session import output_path
+from tapekit.session import output_path, stage
 from tapekit.sources.sinks import sink_csv, sink_parquet
 from tapekit.sources.tables import quotes, scan_csv, trades
 from tapekit.schemas import SYMBOL, TOP_N
@@ -111,7 +111,8 @@ def extract_universe(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     ``DATE``) and ``summary/`` (CSV ordered by ``TRADES_VOL`` descending).
     """
     t, q = trades(spark, data_dir), quotes(spark, data_dir)
-    board = activity.top_symbols_by_volume(t, n)
+    # The board (at most n rows) feeds three write jobs: compute it once.
+    board = stage(activity.top_symbols_by_volume(t, n), "board")
     universe = activity.symbol_universe(board)
     out = output_path(spark, "extract_universe")
     sink_parquet(activity.semi_join_universe(t, universe), f"{out}/trades", partition_by=["DATE"])

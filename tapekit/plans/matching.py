@@ -10,6 +10,7 @@ from tapekit.functions.clock import event_micros
 from tapekit.functions.symbols import normalized_root
 from tapekit.operators import activity, selection
 from tapekit.operators.matching import match_trades_to_quotes
+from tapekit.operators.measures import match_quality_counts as quality_counts
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.schemas import SYMBOL, TOLERANCE_US, TOP_N
@@ -165,15 +166,7 @@ def nearest_quote_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cascading counts of unusable merged rows."""
-    m = merged_hourly(spark, data_dir)
-    tr_ok = F.col("TR_SEQNUM").isNotNull()
-    qu_ok = F.col("QU_SEQNUM").isNotNull()
-    return m.agg(
-        F.count(F.lit(1)).alias("TOTAL"),
-        F.count_if(~tr_ok).alias("NULL_TR_SEQNUM"),
-        F.count_if(tr_ok & ~qu_ok).alias("NULL_QU_SEQNUM"),
-        F.count_if(tr_ok & qu_ok & (F.col("BID") == 0) & (F.col("ASK") == 0)).alias("ZERO_QUOTE"),
-    )
+    return quality_counts(merged_hourly(spark, data_dir))
 
 
 def hourly_match_loss(spark: SparkSession, data_dir: str) -> DataFrame:
