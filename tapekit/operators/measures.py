@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tapekit.functions.metrics import (implementation_shortfall, market_impact,
                                        mean_reversion, trade_side)
-from tapekit.operators.ordered import shift_within_groups
+from tapekit.operators.ordered import positions_within_groups, shift_within_groups
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.schemas import LOOKAHEAD, MICROS_PER_HOUR, SUMMARY_COLUMNS
+from tapekit.session import stage
 
 METRICS = ("IS", "MI", "MR")
 
@@ -94,10 +95,43 @@ def trade_metrics(
     return v.select(*cols)
 
 
+def metrics_for_lookaheads(
+    merged: DataFrame,
+    lookaheads: DataFrame,
+    *,
+    ticker_column: str = "TICKER",
+    k_column: str = "k",
+) -> DataFrame:
+    """Trade metrics for several lookaheads in one pass.
+
+    ``lookaheads`` lists ``(ticker, k)`` pairs (a request table: small).  Each
+    valid trade of a listed ticker gets its position in the ticker's order;
+    ``MID_FWD`` for lookahead ``k`` is found by an equi-join on
+    ``(ticker, position + k)``, hash-partitioned by position, so a hot ticker
+    is spread over many tasks.  The output carries ``k``.
+    """
+    wanted = lookaheads.select(F.col(ticker_column).alias("SYM_ROOT"),
+                               F.col(k_column).cast("int").alias("k")).dropna().distinct()
+    v = valid_matches(merged).join(F.broadcast(wanted.select("SYM_ROOT").distinct()), "SYM_ROOT",
+                                   "left_semi")
+    v = positions_within_groups(v, group_by=["SYM_ROOT"], order_by=metric_order(),
+                                bucket=_hour_bucket(), out="__pos")
+    v = stage(v.withColumns({"SIDE": trade_side(), "ARR_MID": F.col("MID")}), "positions")
+    fwd = v.select(F.col("SYM_ROOT").alias("__fr"), F.col("__pos").alias("__fp"),
+                   F.col("MID").alias("MID_FWD"))
+    m = (v.join(F.broadcast(wanted), "SYM_ROOT")
+         .join(fwd, (F.col("SYM_ROOT") == F.col("__fr")) & (F.col("__fp") == F.col("__pos") + F.col("k")))
+         .where(F.col("MID_FWD") > 0)
+         .withColumns({"IS_BPS": implementation_shortfall(), "MI_BPS": market_impact()})
+         .withColumn("MR_BPS", mean_reversion()))
+    cols = list(merged.columns) + ["SIDE", "ARR_MID", "IS_BPS", "MI_BPS", "MID_FWD", "MR_BPS", "k"]
+    return m.select(*cols)
+
+
 def microstructure_summary(
     metrics: DataFrame,
     *,
-    k: int = LOOKAHEAD,
+    k: int | None = LOOKAHEAD,
     group_by: Sequence[str] = ("SYM_ROOT",),
     ticker_alias: str = "TICKER",
 ) -> DataFrame:
@@ -105,7 +139,8 @@ def microstructure_summary(
     the mean, exact median, min and max of ``IS_BPS``, ``MI_BPS``, ``MR_BPS``.
 
     ``AVG_SPREAD_BPS`` is ``10000 * mean(SPREAD)`` in price units, not
-    relative to the mid.  ``VWAP`` uses rows with both price and size and
+    relative to the mid.  ``k=None`` takes the lookahead from a ``k`` column
+    that must be among ``group_by``.  ``VWAP`` uses rows with both price and size and
     is null when their size sums to 0.
     """
     group_by = list(group_by)
@@ -124,6 +159,7 @@ def microstructure_summary(
                  F.max(c).alias(f"{m}_MAX_BPS")]
     stats = metrics.groupBy(*group_by).agg(*aggs)
     medians = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS})
-    out = stats.join(medians, group_by, "left").withColumn("FWD_TRADES_FOR_MR", F.lit(k).cast("int"))
+    fwd = F.col("k") if k is None else F.lit(k)
+    out = stats.join(medians, group_by, "left").withColumn("FWD_TRADES_FOR_MR", fwd.cast("int"))
     keys = [F.col(c) for c in group_by if c != "SYM_ROOT"]
     return out.select(*keys, F.col("SYM_ROOT").alias(ticker_alias), *SUMMARY_COLUMNS[1:])

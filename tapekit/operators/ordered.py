@@ -88,3 +88,32 @@ def shift_within_groups(
     return (near.unionByName(far)
             .withColumn(out, F.col(_FETCH))
             .drop(b, _RN, _NB, _LOCAL, _FETCH))
+
+
+def positions_within_groups(
+    df: DataFrame,
+    *,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    out: str = "POS",
+) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in ``order_by`` within
+    ``group_by``, computed from ``row_number`` inside ``(group, bucket)``
+    windows plus each bucket's starting offset, so no task holds a whole
+    group.  ``bucket`` must not decrease along ``order_by``."""
+    group_by = list(group_by)
+    b = "__b"
+    in_bucket = Window.partitionBy(*group_by, b).orderBy(*order_by)
+    x = df.withColumn(b, bucket).withColumn(_RN, F.row_number().over(in_bucket))
+    sizes = x.groupBy(*group_by, b).agg(F.count(F.lit(1)).alias(_NB))
+    starts = sizes.select(
+        *group_by, b,
+        F.coalesce(
+            F.sum(_NB).over(Window.partitionBy(*group_by).orderBy(F.col(b).asc_nulls_first())
+                            .rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias(_START),
+    )
+    return (x.join(starts, [*group_by, b])
+            .withColumn(out, F.col(_START) + F.col(_RN))
+            .drop(b, _RN, _START))

@@ -106,3 +106,17 @@ def test_exact_median_with_a_hot_group_and_few_distinct_values(spark):
     df = spark.createDataFrame([("hot", x) for x in xs], "g string, v double")
     got = exact_quantiles(df, ["g"], {"v": "m"}, accuracy=100).collect()[0].m
     assert got == pytest.approx(float(np.median(xs)))
+
+
+@SETTINGS
+@given(rows=groups, width=st.sampled_from([3, 7, 100]))
+def test_positions_equal_row_number_over_whole_groups(spark, rows, width):
+    from tapekit.operators.ordered import positions_within_groups
+
+    df = spark.createDataFrame([(i, g, t, v) for i, (g, t, v) in enumerate(rows)],
+                               "id long, g string, t long, v double")
+    order = [F.col("t"), F.col("id")]
+    got = positions_within_groups(df, group_by=["g"], order_by=order,
+                                  bucket=F.floor(F.col("t") / width), out="p")
+    want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(got.select("id", "p").collect()) == sorted(want.select("id", "p").collect())
