@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tapekit.functions.clock import hour_of
 from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_label, ticker_of
 from tapekit.operators import activity, selection
+from tapekit.operators.ordered import shift_within_groups
+from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
-from tapekit.schemas import SYMBOL
+from tapekit.schemas import SYMBOL, TOLERANCE_US
+from tapekit.session import stage
 from tapekit.sources.tables import quotes, read_table, trades
 
 SYMBOL_TRADE_ACTIVITY_SQL = "WITH" + NORMALIZED_TICKS_SQL + "\nSELECT * FROM trade_act"
@@ -95,6 +98,18 @@ REPEATED_TICK_ROWS_SQL = ("SELECT TABLE_NAME, ROWS, DISTINCT_ROWS, (ROWS - DISTI
                           + REPEATED_TICK_ROWS_SQL + ")")
 
 
+# How long each quote stood: the gap to the next quote of the same symbol on
+# the same day, summarised by the clock hour of the quote.
+QUOTE_INTERVALS_SQL = "WITH" + NORMALIZED_TICKS_SQL + """,
+gaps AS (SELECT SYM_ROOT, SYM_SUFFIX, DATE, (TIME_M // 3600000000)::INTEGER AS HOUR,
+                lead(TIME_M) OVER (PARTITION BY SYM_ROOT, SYM_SUFFIX, DATE ORDER BY TIME_M) - TIME_M AS GAP_US
+         FROM qn WHERE DATE IS NOT NULL AND TIME_M IS NOT NULL)
+SELECT SYM_ROOT, SYM_SUFFIX, DATE, HOUR, count(*)::BIGINT AS QUOTES, count(GAP_US)::BIGINT AS INTERVALS,
+       avg(GAP_US) AS MEAN_GAP_US, median(GAP_US)::DOUBLE AS MEDIAN_GAP_US, max(GAP_US)::BIGINT AS MAX_GAP_US,
+       (count(*) FILTER (WHERE GAP_US <= 1000000))::BIGINT AS WITHIN_TOLERANCE
+FROM gaps GROUP BY ALL"""
+
+
 def symbol_trade_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade rows and traded shares for every normalised symbol."""
     return activity.trade_activity(trades(spark, data_dir))
@@ -241,3 +256,41 @@ def repeated_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.union_results(*parts)
 
 
+
+
+def quote_intervals(spark: SparkSession, data_dir: str, tolerance_us: int = TOLERANCE_US,
+                    bucket_us: int = 300_000_000) -> DataFrame:
+    """Per symbol, day and clock hour: how long quotes stood before the next
+    quote of the same symbol that day.
+
+    ``GAP_US`` of a quote is the time to the next quote (0 for quotes sharing
+    a microsecond; none for the day's last quote).  The summary gives the
+    count, mean, exact median and maximum gap and how many gaps are within
+    ``tolerance_us``: the share of trades an as-of match of that tolerance
+    can reach, which is what the tolerance should be sized from.
+
+    The next quote is found by :func:`shift_within_groups` over
+    ``bucket_us``-wide time buckets, so a heavily quoted symbol is spread
+    over many tasks instead of one window over its whole day.
+    """
+    keys = [*SYMBOL, "DATE"]
+    q = (normalize_symbols(quotes(spark, data_dir).select(*SYMBOL, "DATE", "TIME_M"))
+         .where(F.col("DATE").isNotNull() & F.col("TIME_M").isNotNull()))
+    q = shift_within_groups(
+        q, group_by=keys, order_by=[F.col("TIME_M").asc()],
+        bucket=F.floor(F.col("TIME_M") / F.lit(bucket_us)).cast("long"),
+        value="TIME_M", offset=1, out="__next", stage_name="quote_next")
+    gaps = stage(q.select(*keys, hour_of("TIME_M").alias("HOUR"),
+                          (F.col("__next") - F.col("TIME_M")).alias("GAP_US")), "quote_gaps")
+    group = [*keys, "HOUR"]
+    gap = F.col("GAP_US")
+    stats = gaps.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("QUOTES"),
+        F.count(gap).alias("INTERVALS"),
+        F.avg(gap).alias("MEAN_GAP_US"),
+        F.max(gap).alias("MAX_GAP_US"),
+        F.count_if(gap <= F.lit(tolerance_us)).alias("WITHIN_TOLERANCE"))
+    medians = exact_quantiles(gaps, group, {"GAP_US": "MEDIAN_GAP_US"})
+    return stats.join(medians, group, "left").select(
+        *group, "QUOTES", "INTERVALS", "MEAN_GAP_US", "MEDIAN_GAP_US", "MAX_GAP_US",
+        "WITHIN_TOLERANCE")
