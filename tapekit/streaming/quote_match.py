@@ -54,6 +54,10 @@ class IncrementalQuoteMatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds two landing writes, the touched keys and the day
+        # list; cached once, its files are read once.  A lost executor's
+        # blocks are recomputed from the source files.
+        batch = batch.persist()
         new_trades = batch.where(F.col(_KIND) == "trade").select(*TRADE_COLUMNS)
         new_quotes = batch.where(F.col(_KIND) == "quote").select(*QUOTE_COLUMNS)
         # Landed rows are laid out by batch, then day: a replayed batch
@@ -91,6 +95,7 @@ class IncrementalQuoteMatch:
         matched = matched.withColumn("__bucket", _bucket(event_micros()))
         matched.write.mode("overwrite").parquet(f"{self.matches_path}/{BATCH}={batch_id}")
         touched.unpersist()
+        batch.unpersist()
 
     @staticmethod
     def _landed(spark: SparkSession, path: str, schema, days) -> DataFrame:
