@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapekit.functions.metrics import (implementation_shortfall, market_impact,
@@ -55,6 +55,30 @@ def _hour_bucket():
             + F.floor(F.col("TIME_M") / F.lit(MICROS_PER_HOUR)).cast("long"))
 
 
+def forward_mid(df: DataFrame, *, k: int = LOOKAHEAD, group_by: Sequence[str] = ("SYM_ROOT",),
+                out: str = "MID_FWD") -> DataFrame:
+    """Add ``out``: the ``MID`` of the row ``k`` places later in the metric
+    order within ``group_by``, null for a group's last ``k`` rows.
+
+    Computed over hour buckets (see :func:`shift_within_groups`), so a hot
+    ticker is not one task.  The metric chain then keeps ``MID_FWD > 0``.
+    """
+    return shift_within_groups(df, group_by=list(group_by), order_by=metric_order(),
+                               bucket=_hour_bucket(), value="MID", offset=k, out=out,
+                               stage_name="lookahead")
+
+
+def arrival_mid(df: DataFrame, *, lag: int = 0, group_by: Sequence[str] = ("SYM_ROOT",),
+                out: str = "ARR_MID") -> DataFrame:
+    """Add ``out``: the ``MID`` of the row ``lag`` places earlier in the
+    metric order within ``group_by``; ``lag=0`` is the row's own mid."""
+    if not lag:
+        return df.withColumn(out, F.col("MID"))
+    return shift_within_groups(df, group_by=list(group_by), order_by=metric_order(),
+                               bucket=_hour_bucket(), value="MID", offset=-lag, out=out,
+                               stage_name="arrival")
+
+
 def trade_metrics(
     merged: DataFrame,
     *,
@@ -62,7 +86,6 @@ def trade_metrics(
     k: int = LOOKAHEAD,
     arrival_lag: int = 0,
     per_day: bool = False,
-    keep_first_without_arrival: bool = True,
 ) -> DataFrame:
     """Side, shortfall, impact and ``k``-trade mean reversion per valid trade.
 
@@ -76,16 +99,9 @@ def trade_metrics(
     if tickers is not None:
         v = v.where(F.col("SYM_ROOT").isin([t.upper() for t in tickers]))
     group = ["DATE", "SYM_ROOT"] if per_day else ["SYM_ROOT"]
-    order = metric_order()
     v = v.withColumn("SIDE", trade_side())
-    v = shift_within_groups(v, group_by=group, order_by=order, bucket=_hour_bucket(),
-                            value="MID", offset=k, out="MID_FWD", stage_name="lookahead")
-    if arrival_lag:
-        v = shift_within_groups(v, group_by=group, order_by=order, bucket=_hour_bucket(),
-                                value="MID", offset=-arrival_lag, out="ARR_MID",
-                                stage_name="arrival")
-    else:
-        v = v.withColumn("ARR_MID", F.col("MID"))
+    v = forward_mid(v, k=k, group_by=group)
+    v = arrival_mid(v, lag=arrival_lag, group_by=group)
     v = v.withColumns({
         "IS_BPS": implementation_shortfall(),
         "MI_BPS": market_impact(),
@@ -128,6 +144,55 @@ def metrics_for_lookaheads(
     return m.select(*cols)
 
 
+def vwap_aggs() -> list[Column]:
+    """``N_ROWS``, ``TOTAL_SIZE`` (0 when every size is null) and ``VWAP``
+    over rows with both price and size, null when their size sums to 0."""
+    has_both = F.col("PRICE").isNotNull() & F.col("SIZE").isNotNull()
+    return [
+        F.count(F.lit(1)).alias("N_ROWS"),
+        F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long").alias("TOTAL_SIZE"),
+        F.try_divide(F.sum(F.when(has_both, F.col("PRICE") * F.col("SIZE"))),
+                     F.sum(F.when(has_both, F.col("SIZE"))).cast("double")).alias("VWAP"),
+    ]
+
+
+def liquidity_aggs() -> list[Column]:
+    """``AVG_SPREAD_BPS`` (``10000 * mean(SPREAD)``, in price units) and
+    ``AVG_DEPTH_TOB``, averaged over trades."""
+    return [
+        (F.avg("SPREAD") * F.lit(10_000.0)).alias("AVG_SPREAD_BPS"),
+        F.avg("DEPTH_TOB").cast("double").alias("AVG_DEPTH_TOB"),
+    ]
+
+
+def metric_range_aggs() -> list[Column]:
+    """Mean, min and max of ``IS_BPS``, ``MI_BPS`` and ``MR_BPS``."""
+    aggs = []
+    for m in METRICS:
+        c = F.col(f"{m}_BPS")
+        aggs += [F.avg(c).alias(f"{m}_MEAN_BPS"), F.min(c).alias(f"{m}_MIN_BPS"),
+                 F.max(c).alias(f"{m}_MAX_BPS")]
+    return aggs
+
+
+def vwap(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
+    """Trade count, traded size and VWAP per group."""
+    return metrics.groupBy(*group_by).agg(*vwap_aggs())
+
+
+def liquidity_stats(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
+    """Mean quoted spread (in basis points of price units) and top-of-book depth per group."""
+    return metrics.groupBy(*group_by).agg(*liquidity_aggs())
+
+
+def metric_distribution(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
+    """Mean, exact median, min and max of ``IS_BPS``, ``MI_BPS`` and ``MR_BPS`` per group."""
+    group_by = list(group_by)
+    stats = metrics.groupBy(*group_by).agg(*metric_range_aggs())
+    medians = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS})
+    return stats.join(medians, group_by, "left")
+
+
 def microstructure_summary(
     metrics: DataFrame,
     *,
@@ -144,20 +209,7 @@ def microstructure_summary(
     is null when their size sums to 0.
     """
     group_by = list(group_by)
-    has_both = F.col("PRICE").isNotNull() & F.col("SIZE").isNotNull()
-    aggs = [
-        F.count(F.lit(1)).alias("N_ROWS"),
-        F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long").alias("TOTAL_SIZE"),
-        F.try_divide(F.sum(F.when(has_both, F.col("PRICE") * F.col("SIZE"))),
-                     F.sum(F.when(has_both, F.col("SIZE"))).cast("double")).alias("VWAP"),
-        (F.avg("SPREAD") * F.lit(10_000.0)).alias("AVG_SPREAD_BPS"),
-        F.avg("DEPTH_TOB").cast("double").alias("AVG_DEPTH_TOB"),
-    ]
-    for m in METRICS:
-        c = F.col(f"{m}_BPS")
-        aggs += [F.avg(c).alias(f"{m}_MEAN_BPS"), F.min(c).alias(f"{m}_MIN_BPS"),
-                 F.max(c).alias(f"{m}_MAX_BPS")]
-    stats = metrics.groupBy(*group_by).agg(*aggs)
+    stats = metrics.groupBy(*group_by).agg(*vwap_aggs(), *liquidity_aggs(), *metric_range_aggs())
     medians = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS})
     fwd = F.col("k") if k is None else F.lit(k)
     out = stats.join(medians, group_by, "left").withColumn("FWD_TRADES_FOR_MR", fwd.cast("int"))

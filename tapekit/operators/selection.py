@@ -144,6 +144,11 @@ def count_by_stage(stages: Sequence[tuple[str, DataFrame]], null_column: str | N
     return union_results(*parts)
 
 
+def null_count_by_stage(stages: Sequence[tuple[str, DataFrame]], column: str = "TR_SEQNUM") -> DataFrame:
+    """Rows and nulls of ``column`` at each named stage (``NULL_<column>``)."""
+    return count_by_stage(stages, null_column=column)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row with ``ROWS``, the number of rows (no column is read)."""
     return df.agg(F.count(F.lit(1)).alias("ROWS"))

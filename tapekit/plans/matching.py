@@ -210,5 +210,5 @@ def null_seqnum_by_stage(spark: SparkSession, data_dir: str, ticker: str = "VXQ"
         ("subset", ut.where(F.col("SYM_ROOT") == F.lit(ticker))),
         ("merged", merged_hourly(spark, data_dir).where(F.col("SYM_ROOT") == F.lit(ticker))),
     ]
-    return selection.count_by_stage(stages, null_column="TR_SEQNUM")
+    return selection.null_count_by_stage(stages, "TR_SEQNUM")
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tapekit.functions.clock import event_ts, strict_date, strict_time_micros, time_parts
 from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_label
 from tapekit.operators.conform import reconcile_row_counts
-from tapekit.operators.selection import count_by_stage, filter_tickers, union_results
+from tapekit.operators.measures import (arrival_mid, forward_mid, liquidity_stats, metric_distribution,
+                                        microstructure_summary, vwap)
+from tapekit.operators.selection import count_by_stage, filter_tickers, null_count_by_stage, union_results
 
 
 def test_symbol_forms(spark):
@@ -46,3 +48,47 @@ def test_counts_and_unions(spark):
     assert union_results(a, b, a).count() == 5
     r = reconcile_row_counts(union_results(a, b), a.where(F.col("x").isNotNull())).first()
     assert (r.ROWS_IN, r.ROWS_OUT, r.DIFF) == (3, 1, -2)
+
+
+def test_summary_aggregations(spark):
+    cols = ("SYM_ROOT string, PRICE double, SIZE long, SPREAD double, DEPTH_TOB long, "
+            "IS_BPS double, MI_BPS double, MR_BPS double")
+    rows = [("A", 10.0, 100, 0.02, 500, 1.0, 0.0, -2.0), ("A", 12.0, 300, 0.04, 700, 3.0, 0.0, 4.0),
+            ("A", None, 50, 0.06, 900, None, None, None),
+            ("B", 5.0, None, 0.01, 10, 2.0, 0.0, 1.0),
+            ("C", 7.0, 0, 0.01, 10, 2.0, 0.0, 1.0)]
+    m = spark.createDataFrame(rows, cols)
+    v = {r.SYM_ROOT: (r.N_ROWS, r.TOTAL_SIZE, r.VWAP) for r in vwap(m).collect()}
+    assert v == {"A": (3, 450, 11.5), "B": (1, 0, None), "C": (1, 0, None)}
+    liq = {r.SYM_ROOT: (round(r.AVG_SPREAD_BPS, 9), r.AVG_DEPTH_TOB) for r in liquidity_stats(m).collect()}
+    assert liq["A"] == (400.0, 700.0)
+    d = {r.SYM_ROOT: r for r in metric_distribution(m).collect()}
+    a = d["A"]
+    assert (a.IS_MEAN_BPS, a.IS_MEDIAN_BPS, a.IS_MIN_BPS, a.IS_MAX_BPS) == (2.0, 2.0, 1.0, 3.0)
+    assert (a.MR_MEAN_BPS, a.MR_MEDIAN_BPS, a.MR_MIN_BPS, a.MR_MAX_BPS) == (1.0, 1.0, -2.0, 4.0)
+    s = microstructure_summary(m, k=10).where(F.col("TICKER") == "A").first()
+    assert (s.N_ROWS, s.VWAP, s.IS_MEDIAN_BPS, s.FWD_TRADES_FOR_MR) == (3, 11.5, 2.0, 10)
+
+
+def test_forward_and_arrival_mid_cross_hours(spark):
+    hour = 3_600_000_000
+    times = [10 * hour - 1, 10 * hour, 10 * hour + 1, 11 * hour + hour // 2, 13 * hour]
+    rows = [("X", i + 1, t, float(i + 1)) for i, t in enumerate(times)]
+    rows.append(("Y", 1, 10 * hour, 9.0))
+    df = (spark.createDataFrame(rows, "SYM_ROOT string, TR_SEQNUM long, TIME_M long, MID double")
+          .withColumn("DATE", F.lit(dt.date(2024, 3, 15)))
+          .withColumns({"SYM_SUFFIX": F.lit(""), "TR_ID": F.lit(None).cast("long"),
+                        "PRICE": F.col("MID"), "SIZE": F.lit(1).cast("long"), "EX": F.lit("N"),
+                        "QU_SEQNUM": F.col("TR_SEQNUM")})
+          .withColumn("TS", event_ts()))
+    out = arrival_mid(forward_mid(df, k=2), lag=1)
+    got = {(r.SYM_ROOT, r.TR_SEQNUM): (r.MID_FWD, r.ARR_MID) for r in out.collect()}
+    assert got == {("X", 1): (3.0, None), ("X", 2): (4.0, 1.0), ("X", 3): (5.0, 2.0),
+                   ("X", 4): (None, 3.0), ("X", 5): (None, 4.0), ("Y", 1): (None, None)}
+    assert arrival_mid(df).where(F.col("ARR_MID") != F.col("MID")).count() == 0
+
+
+def test_null_count_by_stage(spark):
+    a = spark.createDataFrame([(1,), (None,), (None,)], "TR_SEQNUM long")
+    got = {r.STAGE: (r.ROWS, r.NULL_TR_SEQNUM) for r in null_count_by_stage([("a", a), ("b", a.dropna())]).collect()}
+    assert got == {"a": (3, 2), "b": (1, 0)}
