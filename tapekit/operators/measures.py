@@ -144,53 +144,54 @@ def metrics_for_lookaheads(
     return m.select(*cols)
 
 
-def vwap_aggs() -> list[Column]:
+def vwap_aggs() -> dict[str, Column]:
     """``N_ROWS``, ``TOTAL_SIZE`` (0 when every size is null) and ``VWAP``
     over rows with both price and size, null when their size sums to 0."""
     has_both = F.col("PRICE").isNotNull() & F.col("SIZE").isNotNull()
-    return [
-        F.count(F.lit(1)).alias("N_ROWS"),
-        F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long").alias("TOTAL_SIZE"),
-        F.try_divide(F.sum(F.when(has_both, F.col("PRICE") * F.col("SIZE"))),
-                     F.sum(F.when(has_both, F.col("SIZE"))).cast("double")).alias("VWAP"),
-    ]
+    return {
+        "N_ROWS": F.count(F.lit(1)),
+        "TOTAL_SIZE": F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long"),
+        "VWAP": F.try_divide(F.sum(F.when(has_both, F.col("PRICE") * F.col("SIZE"))),
+                             F.sum(F.when(has_both, F.col("SIZE"))).cast("double")),
+    }
 
 
-def liquidity_aggs() -> list[Column]:
+def liquidity_aggs() -> dict[str, Column]:
     """``AVG_SPREAD_BPS`` (``10000 * mean(SPREAD)``, in price units) and
     ``AVG_DEPTH_TOB``, averaged over trades."""
-    return [
-        (F.avg("SPREAD") * F.lit(10_000.0)).alias("AVG_SPREAD_BPS"),
-        F.avg("DEPTH_TOB").cast("double").alias("AVG_DEPTH_TOB"),
-    ]
+    return {
+        "AVG_SPREAD_BPS": F.avg("SPREAD") * F.lit(10_000.0),
+        "AVG_DEPTH_TOB": F.avg("DEPTH_TOB").cast("double"),
+    }
 
 
-def metric_range_aggs() -> list[Column]:
+def metric_range_aggs() -> dict[str, Column]:
     """Mean, min and max of ``IS_BPS``, ``MI_BPS`` and ``MR_BPS``."""
-    aggs = []
+    aggs = {}
     for m in METRICS:
         c = F.col(f"{m}_BPS")
-        aggs += [F.avg(c).alias(f"{m}_MEAN_BPS"), F.min(c).alias(f"{m}_MIN_BPS"),
-                 F.max(c).alias(f"{m}_MAX_BPS")]
+        aggs |= {f"{m}_MEAN_BPS": F.avg(c), f"{m}_MIN_BPS": F.min(c), f"{m}_MAX_BPS": F.max(c)}
     return aggs
 
 
+def _named(aggs: dict[str, Column]) -> list[Column]:
+    return [e.alias(name) for name, e in aggs.items()]
+
+
 def vwap(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
     """Trade count, traded size and VWAP per group."""
-    return metrics.groupBy(*group_by).agg(*vwap_aggs())
+    return metrics.groupBy(*group_by).agg(*_named(vwap_aggs()))
 
 
 def liquidity_stats(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
     """Mean quoted spread (in basis points of price units) and top-of-book depth per group."""
-    return metrics.groupBy(*group_by).agg(*liquidity_aggs())
+    return metrics.groupBy(*group_by).agg(*_named(liquidity_aggs()))
 
 
 def metric_distribution(metrics: DataFrame, group_by: Sequence[str] = ("SYM_ROOT",)) -> DataFrame:
     """Mean, exact median, min and max of ``IS_BPS``, ``MI_BPS`` and ``MR_BPS`` per group."""
-    group_by = list(group_by)
-    stats = metrics.groupBy(*group_by).agg(*metric_range_aggs())
-    medians = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS})
-    return stats.join(medians, group_by, "left")
+    return exact_quantiles(metrics, list(group_by), {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS},
+                           carry=metric_range_aggs())
 
 
 def microstructure_summary(
@@ -209,9 +210,11 @@ def microstructure_summary(
     is null when their size sums to 0.
     """
     group_by = list(group_by)
-    stats = metrics.groupBy(*group_by).agg(*vwap_aggs(), *liquidity_aggs(), *metric_range_aggs())
-    medians = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS})
+    # The plain aggregates ride along with the medians' first pass.
+    carry = vwap_aggs() | liquidity_aggs() | metric_range_aggs()
+    stats = exact_quantiles(metrics, group_by, {f"{m}_BPS": f"{m}_MEDIAN_BPS" for m in METRICS},
+                            carry=carry)
     fwd = F.col("k") if k is None else F.lit(k)
-    out = stats.join(medians, group_by, "left").withColumn("FWD_TRADES_FOR_MR", fwd.cast("int"))
+    out = stats.withColumn("FWD_TRADES_FOR_MR", fwd.cast("int"))
     keys = [F.col(c) for c in group_by if c != "SYM_ROOT"]
     return out.select(*keys, F.col("SYM_ROOT").alias(ticker_alias), *SUMMARY_COLUMNS[1:])

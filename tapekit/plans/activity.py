@@ -284,13 +284,12 @@ def quote_intervals(spark: SparkSession, data_dir: str, tolerance_us: int = TOLE
                           (F.col("__next") - F.col("TIME_M")).alias("GAP_US")), "quote_gaps")
     group = [*keys, "HOUR"]
     gap = F.col("GAP_US")
-    stats = gaps.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("QUOTES"),
-        F.count(gap).alias("INTERVALS"),
-        F.avg(gap).alias("MEAN_GAP_US"),
-        F.max(gap).alias("MAX_GAP_US"),
-        F.count_if(gap <= F.lit(tolerance_us)).alias("WITHIN_TOLERANCE"))
-    medians = exact_quantiles(gaps, group, {"GAP_US": "MEDIAN_GAP_US"})
-    return stats.join(medians, group, "left").select(
+    stats = exact_quantiles(gaps, group, {"GAP_US": "MEDIAN_GAP_US"}, carry={
+        "QUOTES": F.count(F.lit(1)),
+        "INTERVALS": F.count(gap),
+        "MEAN_GAP_US": F.avg(gap),
+        "MAX_GAP_US": F.max(gap),
+        "WITHIN_TOLERANCE": F.count_if(gap <= F.lit(tolerance_us))})
+    return stats.select(
         *group, "QUOTES", "INTERVALS", "MEAN_GAP_US", "MEDIAN_GAP_US", "MAX_GAP_US",
         "WITHIN_TOLERANCE")

@@ -189,13 +189,12 @@ def quote_age_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the matched quote is at each trade, summarised per ticker."""
     m = merged_hourly(spark, data_dir).where(F.col("DATE_right").isNotNull())
     m = m.withColumn("AGE_US", event_micros("DATE", "TIME_M") - event_micros("DATE_right", "TIME_M_right"))
-    stats = m.groupBy("SYM_ROOT").agg(
-        F.count(F.lit(1)).alias("MATCHED"),
-        F.avg("AGE_US").alias("MEAN_AGE_US"),
-        F.max("AGE_US").alias("MAX_AGE_US"),
-        F.count_if(F.col("AGE_US") == 0).alias("SAME_INSTANT"))
-    med = exact_quantiles(m, ["SYM_ROOT"], {"AGE_US": "MEDIAN_AGE_US"})
-    return (stats.join(med, "SYM_ROOT", "left")
+    stats = exact_quantiles(m, ["SYM_ROOT"], {"AGE_US": "MEDIAN_AGE_US"}, carry={
+        "MATCHED": F.count(F.lit(1)),
+        "MEAN_AGE_US": F.avg("AGE_US"),
+        "MAX_AGE_US": F.max("AGE_US"),
+        "SAME_INSTANT": F.count_if(F.col("AGE_US") == 0)})
+    return (stats
             .select(F.col("SYM_ROOT").alias("TICKER"), "MATCHED", "MEAN_AGE_US",
                     F.col("MEDIAN_AGE_US").cast("double"), "MAX_AGE_US", "SAME_INSTANT"))
 

@@ -92,3 +92,13 @@ def test_null_count_by_stage(spark):
     a = spark.createDataFrame([(1,), (None,), (None,)], "TR_SEQNUM long")
     got = {r.STAGE: (r.ROWS, r.NULL_TR_SEQNUM) for r in null_count_by_stage([("a", a), ("b", a.dropna())]).collect()}
     assert got == {"a": (3, 2), "b": (1, 0)}
+
+
+def test_quantiles_carry_plain_aggregates(spark):
+    from tapekit.operators.quantiles import exact_quantiles
+    rows = [("a", float(v)) for v in (5, 1, 4, 2, 3)] + [("b", None), ("b", None), ("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    out = exact_quantiles(df, ["g"], {"x": "MED"},
+                          carry={"ROWS": F.count(F.lit(1)), "TOTAL": F.sum("x")})
+    got = {r.g: (r.MED, r.ROWS, r.TOTAL) for r in out.collect()}
+    assert got == {"a": (3.0, 5, 15.0), "b": (None, 2, None), "c": (7.0, 1, 7.0)}
