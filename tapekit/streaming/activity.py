@@ -46,15 +46,28 @@ def hourly_volume(trade_stream: DataFrame, watermark: str | None = None) -> Data
             .select("TICKER", F.col("window.start").alias("WINDOW_START"), "TRADES", "VOLUME"))
 
 
-def _replay_in_two_waves(spark: SparkSession, data_dir: str, build, keys, name: str) -> DataFrame:
+def _replay_in_two_waves(spark: SparkSession, data_dir: str, build, keys, name: str,
+                         in_file_order: bool = False) -> DataFrame:
     """Deliver the trade table as files in two waves and run the stream after
-    each; the second run restarts from the first run's checkpoint."""
+    each; the second run restarts from the first run's checkpoint.
+
+    Waves are a random half each, or with ``in_file_order`` the first and
+    second half of the table in file order, so rows reported late (at the
+    end of the table) arrive after the rest of their hour.
+    """
     root = scratch_path(spark, name)
     incoming, checkpoint, table = f"{root}/incoming", f"{root}/checkpoint", f"{root}/table"
     src = trades(spark, data_dir).select(*TRADE_COLUMNS)
-    first, second = src.randomSplit([0.5, 0.5], seed=7)
-    for wave in (first, second):
-        write_files(wave, incoming, n_files=4)
+    if in_file_order:
+        src = src.withColumn("__pos", F.monotonically_increasing_id())
+        cut = src.approxQuantile("__pos", [0.5], 0.01)[0]
+        waves = (src.where(F.col("__pos") <= cut), src.where(F.col("__pos") > cut))
+        order = ["__pos"]
+    else:
+        waves = tuple(src.randomSplit([0.5, 0.5], seed=7))
+        order = []
+    for wave in waves:
+        write_files(wave, incoming, n_files=4, order_by=order)
         stream = build(file_stream(spark, incoming, TRADE_SCHEMA))
         run_until_drained(stream, checkpoint=checkpoint, foreach_batch=batch_writer(table))
     return read_latest(spark, table, keys)
@@ -71,7 +84,7 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, traded shares in one-hour event-time windows over a trade
     stream whose late reports arrive last."""
     out = _replay_in_two_waves(spark, data_dir, hourly_volume, ["TICKER", "WINDOW_START"],
-                               "stream_hourly")
+                               "stream_hourly", in_file_order=True)
     return out.select("TICKER", "WINDOW_START", "TRADES", "VOLUME")
 
 
