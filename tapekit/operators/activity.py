@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapekit.functions.clock import hour_of
 from tapekit.functions.symbols import normalize_symbols
-from tapekit.schemas import QUOTE_COLUMNS, SYMBOL, TOP_N
+from tapekit.operators.ordered import shift_within_groups
+from tapekit.operators.quantiles import exact_quantiles
+from tapekit.schemas import QUOTE_COLUMNS, SYMBOL, TOLERANCE_US, TOP_N
+from tapekit.session import stage
 
 
 def trade_activity(trades: DataFrame) -> DataFrame:
@@ -105,3 +109,41 @@ def leaderboard_totals(by_volume: DataFrame, by_quotes: DataFrame) -> DataFrame:
     t = by_volume.agg(F.coalesce(F.sum("TRADES_ROWS"), F.lit(0)).cast("long").alias("TOTAL_TRADE_ROWS"))
     q = by_quotes.agg(F.coalesce(F.sum("QUOTES_ROWS"), F.lit(0)).cast("long").alias("TOTAL_QUOTE_ROWS"))
     return t.crossJoin(q)
+
+
+def quote_interval_summary(quotes: DataFrame, *, tolerance_us: int = TOLERANCE_US,
+                           bucket_us: int = 300_000_000) -> DataFrame:
+    """Per normalised symbol, day and clock hour: how long quotes stood
+    before the next quote of the same symbol that day.
+
+    ``GAP_US`` of a quote is the time to the next quote (0 for quotes sharing
+    a microsecond; none for the day's last quote), counted in the hour of
+    the quote that stood.  Output: ``QUOTES``, ``INTERVALS`` (gaps),
+    ``MEAN_GAP_US``, exact ``MEDIAN_GAP_US``, ``MAX_GAP_US`` and
+    ``WITHIN_TOLERANCE`` (gaps of at most ``tolerance_us``): how far apart
+    quotes are where an as-of match of that tolerance has to find one.
+
+    The next quote is found by :func:`shift_within_groups` over
+    ``bucket_us``-wide time buckets, so a heavily quoted symbol is spread
+    over many tasks instead of one window over its whole day.
+    """
+    keys = [*SYMBOL, "DATE"]
+    q = (normalize_symbols(quotes.select(*SYMBOL, "DATE", "TIME_M"))
+         .where(F.col("DATE").isNotNull() & F.col("TIME_M").isNotNull()))
+    q = shift_within_groups(
+        q, group_by=keys, order_by=[F.col("TIME_M").asc()],
+        bucket=F.floor(F.col("TIME_M") / F.lit(bucket_us)).cast("long"),
+        value="TIME_M", offset=1, out="__next", stage_name="quote_next")
+    gaps = stage(q.select(*keys, hour_of("TIME_M").alias("HOUR"),
+                          (F.col("__next") - F.col("TIME_M")).alias("GAP_US")), "quote_gaps")
+    group = [*keys, "HOUR"]
+    gap = F.col("GAP_US")
+    stats = exact_quantiles(gaps, group, {"GAP_US": "MEDIAN_GAP_US"}, carry={
+        "QUOTES": F.count(F.lit(1)),
+        "INTERVALS": F.count(gap),
+        "MEAN_GAP_US": F.avg(gap),
+        "MAX_GAP_US": F.max(gap),
+        "WITHIN_TOLERANCE": F.count_if(gap <= F.lit(tolerance_us))})
+    return stats.select(
+        *group, "QUOTES", "INTERVALS", "MEAN_GAP_US", "MEDIAN_GAP_US", "MAX_GAP_US",
+        "WITHIN_TOLERANCE")

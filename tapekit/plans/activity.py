@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from tapekit.functions.clock import hour_of
 from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_label, ticker_of
 from tapekit.operators import activity, selection
-from tapekit.operators.ordered import shift_within_groups
-from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.schemas import SYMBOL, TOLERANCE_US
-from tapekit.session import stage
 from tapekit.sources.tables import quotes, read_table, trades
 
 SYMBOL_TRADE_ACTIVITY_SQL = "WITH" + NORMALIZED_TICKS_SQL + "\nSELECT * FROM trade_act"
@@ -258,38 +255,9 @@ def repeated_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def quote_intervals(spark: SparkSession, data_dir: str, tolerance_us: int = TOLERANCE_US,
-                    bucket_us: int = 300_000_000) -> DataFrame:
+def quote_intervals(spark: SparkSession, data_dir: str, tolerance_us: int = TOLERANCE_US) -> DataFrame:
     """Per symbol, day and clock hour: how long quotes stood before the next
-    quote of the same symbol that day.
-
-    ``GAP_US`` of a quote is the time to the next quote (0 for quotes sharing
-    a microsecond; none for the day's last quote).  The summary gives the
-    count, mean, exact median and maximum gap and how many gaps are within
-    ``tolerance_us``: the share of trades an as-of match of that tolerance
-    can reach, which is what the tolerance should be sized from.
-
-    The next quote is found by :func:`shift_within_groups` over
-    ``bucket_us``-wide time buckets, so a heavily quoted symbol is spread
-    over many tasks instead of one window over its whole day.
-    """
-    keys = [*SYMBOL, "DATE"]
-    q = (normalize_symbols(quotes(spark, data_dir).select(*SYMBOL, "DATE", "TIME_M"))
-         .where(F.col("DATE").isNotNull() & F.col("TIME_M").isNotNull()))
-    q = shift_within_groups(
-        q, group_by=keys, order_by=[F.col("TIME_M").asc()],
-        bucket=F.floor(F.col("TIME_M") / F.lit(bucket_us)).cast("long"),
-        value="TIME_M", offset=1, out="__next", stage_name="quote_next")
-    gaps = stage(q.select(*keys, hour_of("TIME_M").alias("HOUR"),
-                          (F.col("__next") - F.col("TIME_M")).alias("GAP_US")), "quote_gaps")
-    group = [*keys, "HOUR"]
-    gap = F.col("GAP_US")
-    stats = exact_quantiles(gaps, group, {"GAP_US": "MEDIAN_GAP_US"}, carry={
-        "QUOTES": F.count(F.lit(1)),
-        "INTERVALS": F.count(gap),
-        "MEAN_GAP_US": F.avg(gap),
-        "MAX_GAP_US": F.max(gap),
-        "WITHIN_TOLERANCE": F.count_if(gap <= F.lit(tolerance_us))})
-    return stats.select(
-        *group, "QUOTES", "INTERVALS", "MEAN_GAP_US", "MEDIAN_GAP_US", "MAX_GAP_US",
-        "WITHIN_TOLERANCE")
+    quote of the same symbol that day (see
+    :func:`tapekit.operators.activity.quote_interval_summary`), with the
+    matching tolerance as the threshold."""
+    return activity.quote_interval_summary(quotes(spark, data_dir), tolerance_us=tolerance_us)

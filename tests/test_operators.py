@@ -102,3 +102,24 @@ def test_quantiles_carry_plain_aggregates(spark):
                           carry={"ROWS": F.count(F.lit(1)), "TOTAL": F.sum("x")})
     got = {r.g: (r.MED, r.ROWS, r.TOTAL) for r in out.collect()}
     assert got == {"a": (3.0, 5, 15.0), "b": (None, 2, None), "c": (7.0, 1, 7.0)}
+
+
+
+def test_quote_interval_summary_edges(spark):
+    from tapekit.operators.activity import quote_interval_summary
+    hour = 3_600_000_000
+    d1, d2 = dt.date(2024, 3, 15), dt.date(2024, 3, 18)
+    rows = [("A", None, d1, 11 * hour - 500_000),          # stands 0.7 s, into the next hour
+            ("a", "", d1, 11 * hour + 200_000),            # same symbol once normalised
+            ("A", "", d1, 11 * hour + 200_000),            # same microsecond: gap 0
+            ("A", "", d1, 11 * hour + hour // 2),          # the day's last quote
+            ("A", "", d2, 10 * hour),                      # alone on its day
+            ("A", "", None, 10 * hour)]                    # no day: left out
+    q = spark.createDataFrame(rows, "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long")
+    got = {(r.DATE, r.HOUR): (r.QUOTES, r.INTERVALS, r.MEAN_GAP_US, r.MEDIAN_GAP_US, r.MAX_GAP_US,
+                              r.WITHIN_TOLERANCE)
+           for r in quote_interval_summary(q, bucket_us=60_000_000).collect()}
+    long_gap = hour // 2 - 200_000
+    assert got == {(d1, 10): (1, 1, 700_000.0, 700_000.0, 700_000, 1),
+                   (d1, 11): (3, 2, long_gap / 2, long_gap / 2, long_gap, 1),
+                   (d2, 10): (1, 0, None, None, None, 0)}
