@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tapekit.operators import activity
 from tapekit.session import output_path, stage
-from tapekit.sources.sinks import sink_csv, sink_parquet
+from tapekit.sources.sinks import read_back, sink_csv, sink_parquet
 from tapekit.sources.tables import quotes, scan_csv, trades
 from tapekit.schemas import SYMBOL, TOP_N
 
@@ -116,8 +116,11 @@ def extract_universe(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     universe = activity.symbol_universe(board)
     out = output_path(spark, "extract_universe")
     sink_parquet(activity.semi_join_universe(t, universe), f"{out}/trades", partition_by=["DATE"])
-    sink_parquet(activity.semi_join_universe(q, universe), f"{out}/quotes", partition_by=["DATE"])
-    summary = activity.universe_summary(board, q)
+    kept_quotes = activity.semi_join_universe(q, universe)
+    sink_parquet(kept_quotes, f"{out}/quotes", partition_by=["DATE"])
+    # Quote counts come from the kept quotes just written (two columns of the
+    # subset), not from a second scan of the whole quote table.
+    summary = activity.universe_summary(board, read_back(kept_quotes, f"{out}/quotes"))
     sink_csv(summary, f"{out}/summary", _rank_order("TRADES_VOL"))
     return summary
 
