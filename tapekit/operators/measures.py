@@ -120,7 +120,8 @@ def metrics_for_lookaheads(
 ) -> DataFrame:
     """Trade metrics for several lookaheads in one pass.
 
-    ``lookaheads`` lists ``(ticker, k)`` pairs (a request table: small).  Each
+    ``lookaheads`` lists ``(ticker, k)`` pairs (a request table; Spark
+    broadcasts it when its measured size allows, else shuffles).  Each
     valid trade of a listed ticker gets its position in the ticker's order;
     ``MID_FWD`` for lookahead ``k`` is found by an equi-join on
     ``(ticker, position + k)``, hash-partitioned by position, so a hot ticker
@@ -128,14 +129,13 @@ def metrics_for_lookaheads(
     """
     wanted = lookaheads.select(F.col(ticker_column).alias("SYM_ROOT"),
                                F.col(k_column).cast("int").alias("k")).dropna().distinct()
-    v = valid_matches(merged).join(F.broadcast(wanted.select("SYM_ROOT").distinct()), "SYM_ROOT",
-                                   "left_semi")
+    v = valid_matches(merged).join(wanted.select("SYM_ROOT").distinct(), "SYM_ROOT", "left_semi")
     v = positions_within_groups(v, group_by=["SYM_ROOT"], order_by=metric_order(),
                                 bucket=_hour_bucket(), out="__pos")
     v = stage(v.withColumns({"SIDE": trade_side(), "ARR_MID": F.col("MID")}), "positions")
     fwd = v.select(F.col("SYM_ROOT").alias("__fr"), F.col("__pos").alias("__fp"),
                    F.col("MID").alias("MID_FWD"))
-    m = (v.join(F.broadcast(wanted), "SYM_ROOT")
+    m = (v.join(wanted, "SYM_ROOT")
          .join(fwd, (F.col("SYM_ROOT") == F.col("__fr")) & (F.col("__fp") == F.col("__pos") + F.col("k")))
          .where(F.col("MID_FWD") > 0)
          .withColumns({"IS_BPS": implementation_shortfall(), "MI_BPS": market_impact()})

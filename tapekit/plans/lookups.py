@@ -76,9 +76,11 @@ def requested_ticker_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trades of the tickers users requested, every share class included."""
     wanted = (read_table(spark, data_dir, "ticker_requests")
               .select(F.upper(F.col("ticker")).alias("__ticker")).dropna().distinct())
-    # The request table is a short user list: broadcast its distinct tickers.
+    # A request list is usually short, and Spark broadcasts it when its
+    # measured size is under the broadcast threshold; a long one falls back to
+    # a shuffle join whose hot partitions adaptive execution splits.
     return (trades(spark, data_dir)
-            .join(F.broadcast(wanted), normalized_root("SYM_ROOT") == F.col("__ticker"), "left_semi")
+            .join(wanted, normalized_root("SYM_ROOT") == F.col("__ticker"), "left_semi")
             .select(*TRADE_COLUMNS))
 
 
