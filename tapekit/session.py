@@ -58,8 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the shared folder, for outputs a rerun replaces."""
-    return "/".join([checkpoint_root(spark), "tapekit-out", *parts])
+    """The path of a job's output for this Spark application:
+    ``<shared folder>/tapekit-out/<application id>/<job>``.
+
+    Rerunning a job in the same application replaces its output; outputs of
+    other applications are never touched."""
+    app = spark.sparkContext.applicationId
+    return "/".join([checkpoint_root(spark), "tapekit-out", app, *parts])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
