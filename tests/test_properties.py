@@ -120,3 +120,37 @@ def test_positions_equal_row_number_over_whole_groups(spark, rows, width):
                                   bucket=F.floor(F.col("t") / width), out="p")
     want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.select("id", "p").collect()) == sorted(want.select("id", "p").collect())
+
+
+quote_times = st.lists(
+    st.tuples(st.sampled_from(["A", "b", "B"]), st.sampled_from([0, 1]), st.integers(0, 4 * 3_600_000)),
+    min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(rows=quote_times, bucket_us=st.sampled_from([1_000_000, 600_000_000, 7_200_000_000]))
+def test_quote_intervals_equal_brute_force(spark, rows, bucket_us):
+    import datetime as dt
+    from tapekit.operators.activity import quote_interval_summary
+    # Times are in milliseconds of the generator, scaled to microseconds.
+    days = [dt.date(2024, 3, 14), dt.date(2024, 3, 15)]
+    data = [(s, None, days[d], t * 1000) for s, d, t in rows]
+    q = spark.createDataFrame(data, "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long")
+    got = {(r.SYM_ROOT, r.DATE, r.HOUR): (r.QUOTES, r.INTERVALS, r.MEDIAN_GAP_US, r.MAX_GAP_US,
+                                          r.WITHIN_TOLERANCE)
+           for r in quote_interval_summary(q, tolerance_us=TOL * 1000, bucket_us=bucket_us).collect()}
+    series = {}
+    for s, _, d, t in data:
+        series.setdefault((s.upper(), d), []).append(t)
+    want_gaps = {}
+    for (s, d), ts in series.items():
+        ts.sort()
+        for i, t in enumerate(ts):
+            gap = ts[i + 1] - t if i + 1 < len(ts) else None
+            want_gaps.setdefault((s, d, t // 3_600_000_000), []).append(gap)
+    want = {}
+    for key, gaps in want_gaps.items():
+        real = [g for g in gaps if g is not None]
+        want[key] = (len(gaps), len(real), float(np.median(real)) if real else None,
+                     max(real) if real else None, sum(1 for g in real if g <= TOL * 1000))
+    assert got == want
