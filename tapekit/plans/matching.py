@@ -139,7 +139,7 @@ def merge_trades_quotes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     ``DATE`` (a rerun replaces it) and return what was written."""
     merged = merged_hourly(spark, data_dir)
     path = output_path(spark, "merge_trades_quotes_hourly")
-    sink_parquet(merged, path, partition_by=["DATE"])
+    sink_parquet(merged, path, partition_by=["DATE"], cluster_by=["SYM_ROOT", "SYM_SUFFIX", "TS"])
     return read_back(merged, path)
 
 
@@ -148,7 +148,7 @@ def merge_trades_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     match and no trade is dropped."""
     merged = merged_any_hour(spark, data_dir)
     path = output_path(spark, "merge_trades_quotes")
-    sink_parquet(merged, path, partition_by=["DATE"])
+    sink_parquet(merged, path, partition_by=["DATE"], cluster_by=["SYM_ROOT", "SYM_SUFFIX", "TS"])
     return read_back(merged, path)
 
 

@@ -22,12 +22,21 @@ def _refuse_input_path(df: DataFrame, path: str) -> None:
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                  dictionary: bool = True, rows_per_file: int | None = None,
-                 dynamic_partitions: bool = False) -> None:
+                 dynamic_partitions: bool = False, cluster_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with zstd Parquet carrying column statistics.
 
     ``dynamic_partitions`` replaces only the partitions present in ``df``.
+    ``cluster_by`` range-partitions the rows by ``partition_by`` then
+    ``cluster_by`` and sorts each task's rows so: a task holds a contiguous
+    slice of one or a few partition values, so each partition folder gets a
+    few large files (instead of one file per task per value) with tight
+    per-file statistics on the cluster keys.  Adaptive execution sizes the
+    range partitions.
     """
     _refuse_input_path(df, path)
+    if cluster_by:
+        keys = [*partition_by, *cluster_by]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     w = (df.write.mode("overwrite").option("compression", "zstd")
          .option("parquet.enable.dictionary", str(dictionary).lower()))
     if rows_per_file:
