@@ -140,3 +140,26 @@ def test_folder_conformance_groups_files_by_layout(spark, drift_dir):
     assert by_file["bad_number.parquet"].TR_ID is None
     assert getattr(by_file["bad_date.parquet"], FAILED) == "DATE"
     assert all(getattr(r, FAILED) is None for f, r in by_file.items() if f != "bad_date.parquet")
+
+
+def test_clustered_partitioned_write_keeps_rows_and_sorts_files(spark):
+    from tapekit.sources.sinks import sink_parquet
+    days = [dt.date(2024, 3, 13), dt.date(2024, 3, 14), dt.date(2024, 3, 15)]
+    df = (spark.range(3000)
+          .select(F.element_at(F.array(*[F.lit(d) for d in days]), (F.col("id") % 3 + 1).cast("int")).alias("DATE"),
+                  F.concat(F.lit("S"), (F.col("id") % 17).cast("string")).alias("SYM"),
+                  (F.col("id") * 7919 % 1000).alias("T"))
+          .repartition(8))
+    plain, clustered = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink_parquet(df, plain + "/t", partition_by=["DATE"])
+    sink_parquet(df, clustered + "/t", partition_by=["DATE"], cluster_by=["SYM", "T"])
+    back = spark.read.parquet(clustered + "/t")
+    assert back.count() == 3000 and back.exceptAll(spark.read.parquet(plain + "/t")).count() == 0
+    for day in days:
+        folder = f"{clustered}/t/DATE={day}"
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert len(files) <= len([f for f in os.listdir(f"{plain}/t/DATE={day}") if f.endswith(".parquet")])
+        for f in files:
+            keys = pq.read_table(os.path.join(folder, f), columns=["SYM", "T"]).to_pylist()
+            pairs = [(r["SYM"], r["T"]) for r in keys]
+            assert pairs == sorted(pairs)
