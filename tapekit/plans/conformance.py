@@ -160,10 +160,10 @@ def sorted_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics let later scans skip files."""
     q = normalize_symbols(quotes(spark, data_dir).select(*QUOTE_COLUMNS))
     order = [F.col(c).asc_nulls_first() for c in SORT_KEYS]
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid_out = q.repartitionByRange(n, *order[:4]).sortWithinPartitions(*order)
     path = output_path(spark, "sorted_tick_files")
-    sink_parquet(laid_out, path, partition_by=["DATE"])
+    # Range partitions sized by adaptive execution; a hot symbol's day is
+    # split on time, and every file covers a narrow symbol and time range.
+    sink_parquet(q, path, partition_by=["DATE"], cluster_by=list(SORT_KEYS[1:]))
     return read_back(q, path).orderBy(*order)
 
 
