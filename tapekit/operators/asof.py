@@ -60,7 +60,6 @@ def asof_join(
     rename: dict[str, str] | None = None,
     bucket_us: int | None = None,
     gap_column: str | None = None,
-    drop_left_without_right: bool = False,
 ) -> DataFrame:
     """Join each ``left`` row to one ``right`` row of the same ``by`` key.
 
@@ -73,16 +72,12 @@ def asof_join(
     never match; left rows with one keep null payload.
 
     ``bucket_us=0`` partitions by ``by`` alone (no time buckets, no copies),
-    for keys that already bound a partition, such as a symbol-hour.
-    ``drop_left_without_right`` then drops left rows whose key has no right
-    row at all, inside the same window pass.
+    for keys that already bound a partition.
     """
     if direction not in ("backward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
     rename = rename or {}
     by = list(by)
-    if drop_left_without_right and bucket_us != 0:
-        raise ValueError("drop_left_without_right needs bucket_us=0")
     width = _bucket_width(tolerance_us, bucket_us) if bucket_us != 0 else 0
     left_cols = left.columns
 
@@ -131,12 +126,7 @@ def asof_join(
                    .orderBy(F.col(_T).desc(), F.col(_TAG).asc(), *ties)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         cols[_FW] = F.last(F.col(_Q), ignorenulls=True).over(forward)
-    if drop_left_without_right:
-        whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        cols["__has_right"] = F.min(F.col(_TAG)).over(whole) == 0
     matched = unioned.withColumns(cols).where(F.col(_TAG) == 1)
-    if drop_left_without_right:
-        matched = matched.where(F.col("__has_right"))
 
     t = F.col(_T)
     back_gap = t - F.col(f"{_Q}.{_QT}")

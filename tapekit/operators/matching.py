@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapekit.functions.clock import event_micros, event_ts, hour_of
 from tapekit.functions.quotes import quote_feature_columns
@@ -42,7 +43,9 @@ def match_trades_to_quotes(
     hour and drops trades of a symbol-hour without any quote;
     ``hourly=False`` lets a quote of any earlier hour or day match and keeps
     every trade.  ``direction="nearest"`` looks both ways.  ``extra_keys``
-    adds keys to the symbol (``DATE`` for per-day runs).  Output: the merged
+    adds keys to the symbol (``DATE`` for per-day runs).  ``bucket_us`` is the
+    width of the time buckets that split a busy symbol (default 5 minutes).
+    Output: the merged
     layout (trade columns, ``TS``, quote columns with ``_right`` on clashes,
     ``MID``, ``SPREAD``, ``DEPTH_TOB``).
     """
@@ -50,19 +53,22 @@ def match_trades_to_quotes(
     q = prepare_quotes(quotes)
     by = [*SYMBOL, *extra_keys]
     if hourly:
-        # The symbol-hour is the partition: a quote never matches across an
-        # hour boundary, and a symbol-hour with no quote loses its trades,
-        # decided in the same window pass.
+        # The clock hour joins the key, so a quote never matches across an
+        # hour boundary.  Trades of a symbol-hour without any quote are
+        # dropped first, by a semi-join with the quoted symbol-hours (one row
+        # each, aggregated before the shuffle); the match itself then splits
+        # a busy hour into time buckets like the any-hour match.
         t = t.withColumn("__hour", hour_of("TIME_M"))
         q = q.withColumn("__hour", hour_of("TIME_M"))
         by = [*by, "DATE", "__hour"] if "DATE" not in by else [*by, "__hour"]
-        bucket_us, drop = 0, True
-    else:
-        drop = False
+        quoted = q.where(F.col("TS_US").isNotNull())
+        for k in by:
+            quoted = quoted.where(F.col(k).isNotNull())
+        t = t.join(quoted.select(*by).distinct(), by, "left_semi")
     merged = asof_join(
         t, q, by=by, payload=QUOTE_PAYLOAD, tolerance_us=tolerance_us,
         direction=direction, sequence="QU_SEQNUM", rename=RIGHT_NAMES,
-        bucket_us=bucket_us, gap_column=gap_column, drop_left_without_right=drop,
+        bucket_us=bucket_us, gap_column=gap_column,
     )
     merged = merged.withColumns(quote_feature_columns())
     cols = MERGED_COLUMNS + ([gap_column] if gap_column else [])

@@ -24,9 +24,18 @@ def test_asof_is_one_exchange_without_python_or_nested_loops(spark, data_dir, jo
         assert bad not in plan
 
 
-def test_hourly_match_reads_quotes_once(spark, data_dir):
+def test_hourly_match_splits_hours_into_buckets(spark, data_dir):
     plan = plan_text(matching.merged_hourly(spark, data_dir))
-    assert plan.count("quote_ticks.parquet") == 1
+    # The window is partitioned by a time bucket, not by whole symbol-hours.
+    assert any("hashpartitioning(" in line and "__bucket" in line for line in plan.split("\n"))
+    # One scan reads the quote payload; the quoted-hours filter reads keys only.
+    schemas = [line[line.index("ReadSchema"):] for line in plan.split("\n")
+               if "quote_ticks.parquet" in line and "ReadSchema" in line]
+    assert sum("BID" in schema for schema in schemas) == 1
+    for schema in schemas:
+        if "BID" not in schema:
+            fields = schema.split("struct<", 1)[1].rstrip(">").split(",")
+            assert {f.split(":")[0] for f in fields} <= {"SYM_ROOT", "SYM_SUFFIX", "DATE", "TIME_M"}
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
