@@ -154,3 +154,38 @@ def test_quote_intervals_equal_brute_force(spark, rows, bucket_us):
         want[key] = (len(gaps), len(real), float(np.median(real)) if real else None,
                      max(real) if real else None, sum(1 for g in real if g <= TOL * 1000))
     assert got == want
+
+
+HOUR_US = 3_600_000_000
+# Offsets in tenths of a second around 10:00, so hour boundaries are crossed.
+near_ten = st.integers(-30, 30).map(lambda d: 10 * HOUR_US + d * 100_000)
+hour_trades = st.lists(st.tuples(st.sampled_from(["A", "B"]), near_ten), min_size=1, max_size=20)
+hour_quotes = st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), near_ten), min_size=0, max_size=25)
+
+
+@SETTINGS
+@given(trades=hour_trades, quotes=hour_quotes,
+       bucket_us=st.sampled_from([None, 1_000_000, 2_500_000]))
+def test_hourly_match_equals_brute_force(spark, trades, quotes, bucket_us):
+    import datetime as dt
+    from tapekit.operators.matching import match_trades_to_quotes
+    from tapekit.schemas import QUOTE_SCHEMA, TRADE_SCHEMA
+    day = dt.date(2024, 3, 15)
+    # Made-up ticks: every quote has its own sequence number.
+    q = spark.createDataFrame(
+        [(day, t, "Z", 10.0, 1, 11.0, 1, "R", j, None, " ", "C", s, None)
+         for j, (s, t) in enumerate(quotes)] or [(day, 0, "Z", 1.0, 1, 1.0, 1, "R", 0, None, " ", "C", "Z", None)],
+        QUOTE_SCHEMA).where(F.col("SYM_ROOT") != "Z")
+    t = spark.createDataFrame(
+        [(day, tm, "D", s, None, "@", 1, 10.5, "N", "00", i, i, "C", None) for i, (s, tm) in enumerate(trades)],
+        TRADE_SCHEMA)
+    got = {r.TR_SEQNUM: r.QU_SEQNUM for r in
+           match_trades_to_quotes(t, q, hourly=True, bucket_us=bucket_us).select("TR_SEQNUM", "QU_SEQNUM").collect()}
+    want = {}
+    for i, (s, tm) in enumerate(trades):
+        same_hour = [(qt, j) for j, (qs, qt) in enumerate(quotes) if qs == s and qt // HOUR_US == tm // HOUR_US]
+        if not same_hour:
+            continue
+        ok = [(qt, j) for qt, j in same_hour if 0 <= tm - qt <= 1_000_000]
+        want[i] = max(ok)[1] if ok else None
+    assert got == want
