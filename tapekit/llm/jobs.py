@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.llm import byte_shards, jaccard_groups, language_bits, line_runs, phrase_index, url_rules
+from tapekit.llm import byte_shards, jaccard_groups, language_bits, line_runs, phrase_index, piece_lattice, url_rules
 from tapekit.session import table_path
 
 
@@ -61,3 +63,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = language_bits.fit_languages(docs.where(~held_out()))
     return docs.select("doc_id", held_out().alias("held_out"), language_bits.language_of(F.col("text"), filters).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document cut into SentencePiece ids, sampled by its id, with a check that decoding restores it."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_lattice.encode_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), model_file)

@@ -84,12 +84,21 @@ def words(block: Block, separator: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray
     return starts, ends, np.searchsorted(starts, block.bounds)
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of a block's bytes; equal bytes give equal hashes in every block."""
+
+    def __init__(self, block: Block):
+        up, self.down = _power_tables(len(block.data))
+        self.total = np.zeros(len(block.data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[block.data] * up[: len(block.data)], out=self.total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.down[starts])
+
+
 def span_hashes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes give equal hashes in every block."""
-    up, down = _power_tables(len(block.data))
-    total = np.zeros(len(block.data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[block.data] * up[: len(block.data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """The hash of the bytes of each span."""
+    return SpanHashes(block)(starts, ends)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
