@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.llm import byte_shards, jaccard_groups, language_bits, line_runs, phrase_index, piece_lattice, url_rules
+from tapekit.llm import byte_shards, jaccard_groups, labelled_neighbours, language_bits, layered_graphs, line_runs, phrase_index, piece_lattice, url_rules
 from tapekit.session import table_path
 
 
@@ -69,3 +69,16 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """Every document cut into SentencePiece ids, sampled by its id, with a check that decoding restores it."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_lattice.encode_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), model_file)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    return layered_graphs.nearest_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, judged by its nearest labelled examples outside the held-out documents."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    labels = _table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out())
+    scored = labelled_neighbours.score_toxicity(docs, labelled_neighbours.fit_examples(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")

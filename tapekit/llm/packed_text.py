@@ -16,6 +16,9 @@ import pyarrow as pa
 BLOCK_BYTES = 2 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Anything but digits, lower-case letters and non-ASCII characters.
+NOT_WORD = np.zeros(256, bool)
+NOT_WORD[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tapekit.llm.packed_text import blocks, span_hashes, words
+from tapekit.llm.packed_text import NOT_WORD, blocks, span_hashes, words
 from tapekit.session import stage
 
 SLOT_BITS = 24
-SEPARATOR = np.zeros(256, bool)
-SEPARATOR[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
 
 def _slots(terms: DataFrame) -> np.ndarray:
@@ -34,7 +32,7 @@ def _marked(terms: np.ndarray, bits: np.ndarray) -> np.ndarray:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for rows, block in blocks(batch, "text"):
-            starts, ends, bounds = words(block.lower(), SEPARATOR)
+            starts, ends, bounds = words(block.lower(), NOT_WORD)
             yield rows, span_hashes(block, starts, ends), bounds
 
 
