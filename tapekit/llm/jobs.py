@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.llm import byte_shards, jaccard_groups, labelled_neighbours, language_bits, layered_graphs, line_runs, phrase_index, piece_lattice, url_rules
+from tapekit.llm import byte_shards, jaccard_groups, labelled_neighbours, language_bits, layered_graphs, line_runs, phrase_index, piece_lattice, private_data, url_rules
 from tapekit.session import table_path
 
 
@@ -82,3 +82,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out())
     scored = labelled_neighbours.score_toxicity(docs, labelled_neighbours.fit_examples(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers and other identifiers of people."""
+    found = private_data.find_private_data(_table(spark, data_dir, "documents", "doc_id", "text"))
+    counts = [private_data.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
+                        private_data.span_list(F.col("spans")).alias("spans"))
