@@ -59,12 +59,13 @@ class LineRuns:
     def add(self, keys: DataFrame, min_docs: int) -> None:
         """Add a batch of ``keys(a, b)``, one row per document and distinct line.
 
-        Hashes already known to be common are merge-anti-joined away first;
-        the rest becomes the batch's own run.
+        The batch is counted first, so a line of very many documents is one
+        row. Hashes already known to be common are then merge-anti-joined away,
+        and the rest becomes the batch's own run.
         """
         known = self.common(min_docs)
-        fresh = keys if known is None else keys.join(known.hint("merge"), ["a", "b"], "left_anti")
-        self._write(fresh.groupBy("a", "b").agg(F.count("*").alias("n_docs")), 0)
+        counts = keys.groupBy("a", "b").agg(F.count("*").alias("n_docs"))
+        self._write(counts if known is None else counts.join(known.hint("merge"), ["a", "b"], "left_anti"), 0)
         level = 0
         while len(self.levels[level]) >= self.fan_in:
             runs, self.levels[level] = self.levels[level], []
