@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapekit.session import stage
 
+BROADCAST_RULES = 100_000
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -61,19 +62,25 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + UNWANTED
 
     Every rule is filed under the one of its words that the fewest URLs hold.
     A URL's words fetch the rules filed there, and only their expressions run.
-    A rule without a whole literal word is tried on every URL.
+    A rule without a whole literal word is tried on every URL. Up to
+    ``BROADCAST_RULES`` rules are sent to all executors; more are joined.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("place", F.concat("host", "path"))
-    distinct = stage(urls.select("place").distinct(), "urls").withColumn(
-        "word", F.explode(F.array_distinct(F.concat(F.regexp_extract_all("place", F.lit(f"({WORD})")), F.array(F.lit(""))))))
+    found = F.regexp_extract_all("place", F.lit(f"({WORD})"))
+    found = found if all(rule.words for rule in rules) else F.array_append(found, F.lit(""))
+    distinct = stage(urls.select("place").distinct(), "urls").withColumn("word", F.explode(F.array_distinct(found)))
 
     spark = pages.sparkSession
-    words = spark.createDataFrame([(w,) for w in sorted({w for rule in rules for w in rule.words})] or [("",)], "word string")
-    held = {word: n for word, n in distinct.join(words, "word").groupBy("word").count().collect()}
-    filed = spark.createDataFrame(
-        [(min(rule.words, key=lambda w: (held.get(w, 0), w), default=""), rule.name, rule.verdict, rule.pattern, rule.site, len(rule.name))
-         for rule in rules], "word string, name string, verdict string, pattern string, site boolean, length int")
+
+    def sent(rows: list[tuple], schema: str) -> DataFrame:
+        frame = spark.createDataFrame(rows, schema)
+        return F.broadcast(frame) if len(rules) <= BROADCAST_RULES else frame
+
+    words = sent([(w,) for w in sorted({w for rule in rules for w in rule.words})], "word string")
+    held = dict(distinct.groupBy("word").count().join(words, "word").collect())
+    filed = sent([(min(rule.words, key=lambda w: (held.get(w, 0), w), default=""), rule.name, rule.verdict, rule.pattern, rule.site, len(rule.name))
+                  for rule in rules], "word string, name string, verdict string, pattern string, site boolean, length int")
     fitting = distinct.join(filed, "word").where(F.regexp_like("place", F.col("pattern")))
     best = fitting.groupBy("place").agg(F.min(F.struct(
         (~F.col("site")).alias("other"), F.when(F.col("site"), -F.col("length")).otherwise(0).alias("rank"),
