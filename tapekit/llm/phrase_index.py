@@ -11,22 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tapekit.llm.packed_text import NOT_WORD, blocks, span_hashes, words
+from tapekit.llm.slot_map import marked, slot_map
 from tapekit.session import stage
 
-SLOT_BITS = 24
-
-
-def _slots(terms: DataFrame) -> np.ndarray:
-    """A bit map of fixed size (2 MB) in which every term's slot is set; it only saves work, joins decide."""
-    used = terms.select(F.expr(f"term & {(1 << SLOT_BITS) - 1}").alias("slot")).distinct().toPandas()
-    bits = np.zeros(1 << SLOT_BITS, bool)
-    bits[used["slot"].to_numpy(np.int64)] = True
-    return np.packbits(bits, bitorder="little")
-
-
-def _marked(terms: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slot = terms & np.uint64((1 << SLOT_BITS) - 1)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+ROW = ["doc_id", "text_key"]
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -36,69 +24,81 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield rows, span_hashes(block, starts, ends), bounds
 
 
-def _around(terms: np.ndarray, bounds: np.ndarray, at: np.ndarray, reach: int, outside: int) -> np.ndarray:
-    """For each word index in ``at`` the terms up to ``reach`` words around it; ``outside`` beyond its row."""
-    row = np.searchsorted(bounds, at, "right") - 1
-    index = at[:, None] + np.arange(-reach, reach + 1)
-    inside = (index >= bounds[row][:, None]) & (index < bounds[row + 1][:, None])
-    return np.where(inside, terms[np.clip(index, 0, len(terms) - 1)] if len(terms) else np.uint64(0), np.uint64(outside))
+def _lists(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def _nested(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+def _schema(frame: DataFrame, columns: list[str]) -> str:
+    kind = dict(frame.dtypes)
+    return ", ".join(f"{c} {kind[c]}" for c in columns)
 
 
-def _postings(texts: DataFrame, key: str, reach: int, outside: int, bits: np.ndarray | None) -> DataFrame:
-    """Per row its word count and, for marked words, term, position and the terms around."""
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+def _word_lists(texts: DataFrame) -> DataFrame:
+    """The hashes of all words of each text, in order; the other columns stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, terms, bounds in _hashed(batches):
-            at = np.arange(len(terms)) if shared.value is None else np.flatnonzero(_marked(terms, shared.value))
-            near = _around(terms, bounds, at, reach, outside).view(np.int64)
-            start = bounds[np.searchsorted(bounds, at, "right") - 1]
-            posting = pa.StructArray.from_arrays([
-                pa.array(terms[at].view(np.int64)), pa.array((at - start).astype(np.int64)),
-                _nested(pa.array(near.ravel()), np.arange(len(at) + 1) * (2 * reach + 1))], ["term", "at", "around"])
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(i) for i in range(rows.num_columns - 1)), pa.array(np.diff(bounds)),
-                 _nested(posting, np.searchsorted(at, bounds))],
-                [*rows.schema.names[:-1], "n_words", "postings"])
-
-    kind = dict(texts.dtypes)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], _lists(pa.array(terms.view(np.int64)), bounds)], [*rows.schema.names[:-1], "words"])
+
     carried = [c for c in texts.columns if c != "text"]
-    schema = ", ".join(f"{c} {kind[c]}" for c in carried)
-    return texts.select(*carried, "text").mapInArrow(
-        run, f"{schema}, n_words long, postings array<struct<term: long, at: long, around: array<long>>>")
+    return texts.select(*carried, "text").mapInArrow(run, f"{_schema(texts, carried)}, words array<long>")
 
 
 def _term_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """How often the corpus holds each of the marked terms."""
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, terms, _ in _hashed(batches):
-            term, count = np.unique(terms[_marked(terms, shared.value)], return_counts=True)
+            term, count = np.unique(terms[marked(terms, shared.value)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count)], ["term", "n"])
 
     return texts.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _runs(pairs: DataFrame, reach: int) -> DataFrame:
-    """How many words left and right of the shared term agree without a break."""
+def _postings(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Per text the number of its words, and the marked ones among them with their positions."""
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, terms, bounds in _hashed(batches):
+            at = np.flatnonzero(marked(terms, shared.value))
+            start = bounds[np.searchsorted(bounds, at, "right") - 1]
+            postings = pa.StructArray.from_arrays([pa.array(terms[at].view(np.int64)), pa.array((at - start).astype(np.int32))], ["term", "word"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(np.diff(bounds)), _lists(postings, np.searchsorted(at, bounds))],
+                                             [*ROW, "n_words", "postings"])
+
+    return texts.select(*ROW, "text").mapInArrow(run, f"{_schema(texts, ROW)}, n_words long, postings array<struct<term: long, word: int>>")
+
+
+def _agreeing_runs(pairs: DataFrame) -> DataFrame:
+    """The stretches of at least ``needed`` words in which two equally long word lists agree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours, theirs = (batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, 2 * reach + 1)
-                            for i in (batch.num_columns - 2, batch.num_columns - 1))
-            same = np.pad(ours == theirs, ((0, 0), (1, 1)))
-            left = np.argmin(same[:, reach::-1], axis=1)
-            right = np.argmin(same[:, reach + 2 :], axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(left), pa.array(right)], [*batch.schema.names[:-2], "n_left", "n_right"])
-
-    kind = dict(pairs.dtypes)
-    schema = ", ".join(f"{c} {kind[c]}" for c in pairs.columns[:-2])
-    return pairs.mapInArrow(run, f"{schema}, n_left long, n_right long")
+            ours, theirs = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
+            bounds = ours.offsets.to_numpy() - ours.offsets[0].as_py()
+            same = ours.flatten().to_numpy(zero_copy_only=False) == theirs.flatten().to_numpy(zero_copy_only=False)
+            padded = np.insert(same, bounds, False).astype(np.int8)
+            edges = np.diff(padded)
+            first, last = np.flatnonzero(edges == 1) + 1, np.flatnonzero(edges == -1)
+            row = np.searchsorted(bounds + np.arange(len(bounds)), first, "right") - 1
+            offset = bounds[row] + row + 1
+            long = last - first + 1 >= batch.column(4).to_numpy()[row]
+            row, start = row[long], batch.column(3).to_numpy()[row[long]]
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(i).take(pa.array(row)) for i in range(3)),
+                pa.array(start + first[long] - offset[long]), pa.array(start + last[long] - offset[long])], [*ROW, "item", "first", "last"])
+
+    return pairs.select(*ROW, "item", "start", "needed", "ours", "theirs").mapInArrow(
+        run, f"{_schema(pairs, [*ROW, 'item'])}, first long, last long")
+
+
+def _beside(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on document and text, a null id matching a null id."""
+    right = right.withColumnsRenamed({"doc_id": "right_id", "text_key": "right_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("right_id")) & (F.col("text_key") == F.col("right_key"))
+    return left.join(right, same, how).drop("right_id", "right_key")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 5) -> DataFrame:
@@ -115,56 +115,54 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     Null and empty texts have no words. Equal rows get equal results.
 
     The index holds the positions of the rarest item terms, two for each
-    window by their count in the whole corpus, with the words around them. Term
-    positions less their offset in the item must agree for both terms; the
-    words around then confirm the match, so texts are never shuffled.
+    window by their count in the whole corpus. Positions less their offset in
+    the item must agree for both terms. Only then are the words of a document
+    fetched and compared with the item's, so most texts are never shuffled.
     """
-    reach = window - 1
     items = items.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).where("item IS NOT NULL")
+    items = stage(_word_lists(items).where(F.size("words") > 0).distinct().withColumn("copy", F.xxhash64("words")), "item-words")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-    spread = _postings(items, "item", reach, 1, None).withColumn("copy", F.xxhash64("postings.term"))
-    spread = stage(spread.select("item", "copy", F.col("n_words").alias("n_item"), F.explode("postings").alias("p")).select(
-        "item", "copy", "n_item", "p.*").distinct(), "item-terms")
-    counts = _term_counts(texts, _slots(spread))
-    starts = F.sequence(F.greatest(F.lit(0), F.col("at") - reach), F.greatest(F.lit(0), F.least("at", F.col("n_item") - window)))
+
+    terms = items.select("item", "copy", F.size("words").alias("n_item"), F.posexplode("words").alias("at", "term"))
+    counts = _term_counts(texts, slot_map(terms, "term"))
+    starts = F.sequence(F.greatest(F.lit(0), F.col("at") - window + 1), F.greatest(F.lit(0), F.least("at", F.col("n_item") - window)))
     rarest = Window.partitionBy("item", "copy", "start").orderBy("n", "at")
-    anchors = stage(spread.join(counts, "term").withColumn("start", F.explode(starts)).withColumn(
-        "rank", F.row_number().over(rarest)).where("rank <= 2").drop("start", "rank", "n").distinct(), "rare-terms")
-
-    index = stage(_postings(texts, "doc_id", reach, 0, _slots(anchors)), "positional-index")
-    postings = index.where(F.size("postings") > 0).select("doc_id", "text_key", F.explode("postings").alias("p"))
-    met = postings.select("doc_id", "text_key", F.col("p.term").alias("term"), F.col("p.at").alias("word"), F.col("p.around").alias("words")).join(
-        anchors.withColumnRenamed("around", "item_words"), "term").withColumn("shift", F.col("word") - F.col("at"))
-    met = stage(met.select("doc_id", "text_key", "item", "copy", "n_item", "word", "at", "shift", "words", "item_words").distinct(), "term-matches")
-    pair = ["doc_id", "text_key", "item", "copy"]
-    places = met.select(*pair, "n_item", "at", "shift")
-    aligned = places.groupBy(*pair, "shift").agg(F.count("*").alias("n"), F.first("n_item").alias("n_item")).where(
-        (F.col("n") >= 2) | (F.col("n_item") == 1)).select(*(F.col(c).alias(f"r_{c}") for c in [*pair, "shift"]))
-    same = F.lit(True)
-    for c in [*pair, "shift"]:
-        same &= F.col(c).eqNullSafe(F.col(f"r_{c}"))
-    exact = _runs(met.join(aligned, same, "left_semi").select(
-        "doc_id", "text_key", "item", "n_item", "word", "words", "item_words"), reach).where(
-        F.col("n_left") + F.col("n_right") + 1 >= F.least(F.lit(window), F.col("n_item")))
-
-    row = ["doc_id", "text_key"]
-    before = Window.partitionBy(*row).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    hits = exact.select(*row, "item", (F.col("word") - F.col("n_left")).alias("first"), (F.col("word") + F.col("n_right")).alias("last"))
-    hits = hits.withColumn("done", F.coalesce(F.max("last").over(before), F.lit(-1))).groupBy(*row).agg(
+    anchors = stage(terms.join(counts, "term").withColumn("start", F.explode(starts)).withColumn(
+        "rank", F.row_number().over(rarest)).where("rank <= 2").select("item", "copy", "n_item", "term", "at").distinct(), "rare-terms")
+
+    index = stage(_postings(texts, slot_map(anchors, "term")), "positional-index")
+    met = index.where(F.size("postings") > 0).select(*ROW, F.explode("postings").alias("p")).select(*ROW, "p.*").join(anchors, "term")
+    met = stage(met.select(*ROW, "item", "copy", "n_item", "at", (F.col("word") - F.col("at")).alias("shift")), "term-matches")
+    pair = [*ROW, "item", "copy"]
+    aligned = met.groupBy(*pair, "shift").agg(F.count("*").alias("n"), F.first("n_item").alias("n_item")).where(
+        (F.col("n") >= 2) | (F.col("n_item") == 1))
+    aligned = stage(aligned.groupBy(*ROW).agg(F.collect_list(F.struct("item", "copy", "n_item", "shift")).alias("places")), "aligned-terms")
+
+    shared = docs.sparkSession.sparkContext.broadcast(slot_map(aligned, "text_key"))
+
+    @F.arrow_udf("boolean")
+    def wanted(keys: pa.Array) -> pa.Array:
+        return pa.array(marked(keys.to_numpy(zero_copy_only=False), shared.value))
+
+    fetched = _beside(_word_lists(texts.where(wanted("text_key"))), aligned, "inner").withColumn("place", F.explode("places"))
+    skipped, start = F.greatest(F.lit(0), -F.col("place.shift")), F.greatest(F.lit(0), F.col("place.shift"))
+    length = F.greatest(F.lit(0), F.least(F.col("place.n_item") - skipped, F.size("words") - start))
+    fetched = fetched.select(*ROW, "place.item", "place.copy", skipped.alias("skipped"), start.cast("long").alias("start"), length.alias("length"),
+                             F.slice("words", start + 1, length).alias("ours"))
+    pairs = fetched.join(items, ["item", "copy"]).withColumns({
+        "theirs": F.slice("words", F.col("skipped") + 1, F.col("length")), "needed": F.least(F.lit(window), F.size("words"))})
+
+    before = Window.partitionBy(*ROW).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    hits = _agreeing_runs(pairs).withColumn("done", F.coalesce(F.max("last").over(before), F.lit(-1))).groupBy(*ROW).agg(
         F.sum(F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, "done"))).alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("item_ids"))
     order = Window.partitionBy(*pair).orderBy("shift", "at")
-    near = places.withColumn("step", F.col("shift") - F.lag("shift").over(order)).withColumn(
+    near = met.withColumn("step", F.col("shift") - F.lag("shift").over(order)).withColumn(
         "apart", F.abs(F.col("at") - F.lag("at").over(order))).where(
-        (F.col("step") <= slack) & F.col("apart").between(1, reach)).groupBy(*row).agg(
+        (F.col("step") <= slack) & F.col("apart").between(1, window - 1)).groupBy(*ROW).agg(
         F.sort_array(F.collect_set("item")).alias("near_item_ids"))
 
-    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnsRenamed({"doc_id": "r_doc_id", "text_key": "r_text_key"})
-        return left.join(right, F.col("doc_id").eqNullSafe(F.col("r_doc_id")) & (F.col("text_key") == F.col("r_text_key")), "left").drop(
-            "r_doc_id", "r_text_key")
-
     nothing = F.array().cast("array<string>")
-    return beside(beside(index.drop("postings"), hits), near).select(
-        "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return _beside(_beside(index.drop("postings"), hits, "left"), near, "left").select(
+        *ROW, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", nothing).alias("item_ids"), F.coalesce("near_item_ids", nothing).alias("near_item_ids"))
