@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from tapekit.llm.components import connected_components
 from tapekit.llm.packed_text import blocks, mix, shingles, span_hashes, words
+from tapekit.llm.slot_map import marked, slot_map
 from tapekit.session import stage
 
 GROUP_SIZE = 256
@@ -103,12 +104,20 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, key_1 long, key_2 long, signatures array<long>")
 
 
-def _shingle_lists(docs: DataFrame, size: int) -> DataFrame:
+def _shingle_lists(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """The shingles of the documents in ``nodes``, and of a few others that share their slots."""
+    shared = docs.sparkSession.sparkContext.broadcast(slot_map(nodes.select(F.xxhash64("node").alias("slot")), "slot"))
+
+    @F.arrow_udf("boolean")
+    def wanted(keys: pa.Array) -> pa.Array:
+        return pa.array(marked(keys.to_numpy(zero_copy_only=False), shared.value))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found, bounds in _hashed(batches, size):
             yield pa.RecordBatch.from_arrays([rows.column(0), _lists(found, bounds)], ["node", "shingles"])
 
-    return docs.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    return texts.where("node IS NOT NULL").where(wanted(F.xxhash64("node"))).mapInArrow(run, "node long, shingles array<long>")
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,16 +127,24 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), sizes
 
 
+def _once(rows: pa.Table) -> pa.Table:
+    """One row for each node, also where the input repeats a document."""
+    first = np.unique(rows["node"].to_numpy(), return_index=True)[1]
+    return rows if len(first) == len(rows) else rows.take(pa.array(first))
+
+
 def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     """Hold queries against one group: bound by the union of its shingles, then compare where the bound allows.
 
     Returns ``(a, b, n_links)``: ``b`` is the smallest node to which links of
-    this group connect ``a``, ``n_links`` counts the documents linked to a query.
+    this group connect ``a``, ``n_links`` counts the documents linked to it.
+    Links with a query from outside count for both ends, since the group's
+    members are not held against the query's own group.
     """
+    queries, members = _once(queries), _once(members)
     asked, query_sizes = _flat(queries["shingles"])
     held, member_sizes = _flat(members["held"])
     query_ids, member_ids = queries["node"].to_numpy(), members["node"].to_numpy()
-    copies = members["copies"].to_numpy()
     member = np.repeat(np.arange(len(member_ids)), member_sizes)
     order = np.argsort(held, kind="stable")
     union, first = np.unique(held[order], return_index=True)
@@ -160,8 +177,9 @@ def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
         np.minimum.at(label, rows, reached[cols])
         if before == (label.sum(dtype=np.float64), reached.sum(dtype=np.float64)):
             break
-    return pa.table({"a": np.concatenate([query_ids, member_ids]), "b": np.concatenate([label, reached]),
-                     "n_links": np.concatenate([(linked * copies[None, :]).sum(1), np.zeros(len(member_ids), np.int64)])})
+    outside = ~np.isin(query_ids, member_ids)
+    return pa.table({"a": np.concatenate([query_ids, member_ids]), "b": np.concatenate([label, reached]), "n_links": np.concatenate(
+        [linked @ members["copies"].to_numpy(), linked[outside].T @ queries["copies"].to_numpy()[outside]])})
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,10 +208,10 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
 
     postings = firsts.select("node", "copies", F.explode("signatures").alias("signature"))
     same = Window.partitionBy("signature")
-    shared = stage(postings.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-                   .where("low < high").select("signature", "node", "copies"), "shared-signatures")
+    shared = stage(postings.withColumn("n", F.count("*").over(same)).where("n > 1"), "shared-signatures")
 
-    homes = shared.groupBy("node").agg(F.min("signature").alias("home"), F.first("copies").alias("copies"))
+    popular = F.max(F.struct("n", "signature"))["signature"]
+    homes = shared.groupBy("node").agg(popular.alias("home"), F.first("copies").alias("copies"))
     homes = stage(homes, "group-keys")
     n_groups = max(1, ceil(homes.count() / GROUP_SIZE))
     crowd = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("shares"))
@@ -203,13 +221,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     grouped = stage(grouped, "groups")
 
     reach = shared.select("signature", "node").join(grouped.select("node", "group"), "node").select("signature", "group").distinct()
-    asks = stage(shared.select("signature", "node").join(reach, "signature").select("node", "group").distinct(), "group-queries")
-    lists = stage(_shingle_lists(
-        docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(
-            grouped.select("node"), "node", "left_semi").dropDuplicates(["node"]), shingle_words), "shingle-lists")
+    own = shared.select("signature", "node").join(grouped.select("node", "copies", F.col("group").alias("own")), "node")
+    asks = stage(own.join(reach, "signature").where("own <= group").select("node", "copies", "group").distinct(), "group-queries")
+    lists = stage(_shingle_lists(docs, shingle_words, grouped), "shingle-lists")
 
     n_blocks = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
-    asked = asks.join(n_blocks, "group").select("node", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
+    asked = asks.join(n_blocks, "group").select("node", "copies", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
     held = grouped.join(n_blocks, "group").select(
         "node", "copies", "group", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
 
