@@ -33,11 +33,20 @@ def _schema(frame: DataFrame, columns: list[str]) -> str:
     return ", ".join(f"{c} {kind[c]}" for c in columns)
 
 
-def _word_lists(texts: DataFrame) -> DataFrame:
-    """The hashes of all words of each text, in order; the other columns stay."""
+def _word_lists(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
+    """The hashes of all words of each text, in order; the other columns stay.
+
+    With ``bits``, only texts whose ``text_key`` is marked there.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(batch.schema.get_field_index("text_key")).to_numpy()
+            yield batch.filter(pa.array(marked(keys, shared.value)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, terms, bounds in _hashed(batches):
+        for rows, terms, bounds in _hashed(batches if shared.value is None else chosen(batches)):
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], _lists(pa.array(terms.view(np.int64)), bounds)], [*rows.schema.names[:-1], "words"])
 
     carried = [c for c in texts.columns if c != "text"]
@@ -138,13 +147,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         (F.col("n") >= 2) | (F.col("n_item") == 1))
     aligned = stage(aligned.groupBy(*ROW).agg(F.collect_list(F.struct("item", "copy", "n_item", "shift")).alias("places")), "aligned-terms")
 
-    shared = docs.sparkSession.sparkContext.broadcast(slot_map(aligned, "text_key"))
-
-    @F.arrow_udf("boolean")
-    def wanted(keys: pa.Array) -> pa.Array:
-        return pa.array(marked(keys.to_numpy(zero_copy_only=False), shared.value))
-
-    fetched = _beside(_word_lists(texts.where(wanted("text_key"))), aligned, "inner").withColumn("place", F.explode("places"))
+    fetched = _beside(_word_lists(texts, slot_map(aligned, "text_key")), aligned, "inner").withColumn("place", F.explode("places"))
     skipped, start = F.greatest(F.lit(0), -F.col("place.shift")), F.greatest(F.lit(0), F.col("place.shift"))
     length = F.greatest(F.lit(0), F.least(F.col("place.n_item") - skipped, F.size("words") - start))
     fetched = fetched.select(*ROW, "place.item", "place.copy", skipped.alias("skipped"), start.cast("long").alias("start"), length.alias("length"),
