@@ -106,18 +106,19 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _shingle_lists(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
     """The shingles of the documents in ``nodes``, and of a few others that share their slots."""
-    shared = docs.sparkSession.sparkContext.broadcast(slot_map(nodes.select(F.xxhash64("node").alias("slot")), "slot"))
+    slot = F.xxhash64("node").alias("slot")
+    shared = docs.sparkSession.sparkContext.broadcast(slot_map(nodes.select(slot), "slot"))
 
-    @F.arrow_udf("boolean")
-    def wanted(keys: pa.Array) -> pa.Array:
-        return pa.array(marked(keys.to_numpy(zero_copy_only=False), shared.value))
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(batch.column(1).to_numpy(), shared.value)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, found, bounds in _hashed(batches, size):
+        for rows, found, bounds in _hashed(chosen(batches), size):
             yield pa.RecordBatch.from_arrays([rows.column(0), _lists(found, bounds)], ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    return texts.where("node IS NOT NULL").where(wanted(F.xxhash64("node"))).mapInArrow(run, "node long, shingles array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node IS NOT NULL")
+    return texts.select("node", slot, "text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,9 +140,13 @@ def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     Returns ``(a, b, n_links)``: ``b`` is the smallest node to which links of
     this group connect ``a``, ``n_links`` counts the documents linked to it.
     Links with a query from outside count for both ends, since the group's
-    members are not held against the query's own group.
+    members are not held against the query's own group. The members are held
+    against each other along with the first block of queries.
     """
-    queries, members = _once(queries), _once(members)
+    members = _once(members)
+    queries = _once(queries.select(["node", "copies", "shingles"]))
+    if members["block"][0].as_py() == 0:
+        queries = pa.concat_tables([queries, members.select(["node", "copies", "held"]).rename_columns(["node", "copies", "shingles"]).cast(queries.schema)])
     asked, query_sizes = _flat(queries["shingles"])
     held, member_sizes = _flat(members["held"])
     query_ids, member_ids = queries["node"].to_numpy(), members["node"].to_numpy()
@@ -182,6 +187,26 @@ def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
         [linked @ members["copies"].to_numpy(), linked[outside].T @ queries["copies"].to_numpy()[outside]])})
 
 
+def _groups(shared: DataFrame) -> DataFrame:
+    """Deal all nodes with a shared signature into groups; ``alone`` tells that nothing links a node to other groups.
+
+    Documents connected by shared parts form a family, and small families stay
+    whole. Only a family that exceeds a group is dealt out, by the part that a
+    document shares with the most others.
+    """
+    families = connected_components(shared.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    popular = F.max(F.struct("n", "signature"))["signature"]
+    homes = stage(shared.groupBy("node").agg(popular.alias("home"), F.first("copies").alias("copies")).join(families, "node"), "families")
+    sizes = homes.groupBy("component").agg(F.count("*").alias("size"))
+    crowds = homes.groupBy("component", "home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("shares"))
+    n_groups = max(1, ceil(homes.count() / GROUP_SIZE))
+    large = F.col("size") > GROUP_SIZE
+    part = F.when(F.col("shares") > 1, F.xxhash64("home", F.pmod(F.xxhash64("node"), "shares"))).otherwise(
+        F.xxhash64("component", F.pmod("home", F.ceil(F.col("size") / GROUP_SIZE))))
+    return homes.join(sizes, "component").join(crowds, ["component", "home"]).select(
+        "node", "copies", F.when(large, part).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_groups))).alias("group"), (~large).alias("alone"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -201,42 +226,39 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     sets = stage(_sets(docs, shingle_words, percent), "shingle-sets")
     key = ["key_1", "key_2", "n_shingles"]
-    nodes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    owned = sets.drop("signatures").join(nodes, key, "left")
-    firsts = nodes.join(sets.withColumnRenamed("doc_id", "node"), [*key, "node"])
+    nodes = stage(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
-    postings = firsts.select("node", "copies", F.explode("signatures").alias("signature"))
+    firsts = sets.withColumnRenamed("doc_id", "node").select("node", "signatures").join(nodes.select("node", "copies"), "node")
     same = Window.partitionBy("signature")
-    shared = stage(postings.withColumn("n", F.count("*").over(same)).where("n > 1"), "shared-signatures")
-
-    popular = F.max(F.struct("n", "signature"))["signature"]
-    homes = shared.groupBy("node").agg(popular.alias("home"), F.first("copies").alias("copies"))
-    homes = stage(homes, "group-keys")
-    n_groups = max(1, ceil(homes.count() / GROUP_SIZE))
-    crowd = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("shares"))
-    grouped = homes.join(crowd, "home").select("node", "copies", F.when(
-        F.col("shares") > 1, F.xxhash64("home", F.pmod(F.xxhash64("node"), "shares"))
-    ).otherwise(F.pmod("home", F.lit(n_groups))).alias("group"))
-    grouped = stage(grouped, "groups")
-
-    reach = shared.select("signature", "node").join(grouped.select("node", "group"), "node").select("signature", "group").distinct()
-    own = shared.select("signature", "node").join(grouped.select("node", "copies", F.col("group").alias("own")), "node")
-    asks = stage(own.join(reach, "signature").where("own <= group").select("node", "copies", "group").distinct(), "group-queries")
+    shared = firsts.select("node", "copies", F.explode("signatures").alias("signature")).withColumns(
+        {"n": F.count("*").over(same), "first": F.min("node").over(same)})
+    shared = stage(shared.where("n > 1"), "shared-signatures")
+    grouped = stage(_groups(shared), "groups")
+
+    members = grouped.select("node", "group", "copies", "alone")
+    open_parts = shared.select("signature", "node").join(members.where("NOT alone"), "node")
+    reach = open_parts.select("signature", F.col("group").alias("other")).distinct()
+    asks = stage(open_parts.join(reach, "signature").where("group < other").select(
+        "node", "copies", F.col("other").alias("group")).distinct(), "group-queries")
     lists = stage(_shingle_lists(docs, shingle_words, grouped), "shingle-lists")
 
-    n_blocks = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
-    asked = asks.join(n_blocks, "group").select("node", "copies", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
-    held = grouped.join(n_blocks, "group").select(
-        "node", "copies", "group", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
+    blocks_of = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
+    asked = asks.join(blocks_of, "group").select("node", "copies", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
+    held = members.join(blocks_of, "group", "left").select(
+        "node", "copies", "group", F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)).alias("block"))
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
         return open_groups(queries, members, percent)
 
     links = stage(asked.join(lists, "node").groupBy("group", "block").cogroup(
-        held.join(lists.select("node", F.col("shingles").alias("held")), "node").groupBy("group", "block")).applyInArrow(compare, "a long, b long, n_links long"), "group-links")
+        held.join(lists.select("node", F.col("shingles").alias("held")), "node").groupBy("group", "block")).applyInArrow(
+        compare, "a long, b long, n_links long"), "group-links")
     classes = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    return (owned.join(classes, "node", "left").join(counts, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links")))
+    found = nodes.join(classes, "node", "left").join(counts, "node", "left").select(
+        *key, F.coalesce("component", "node").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = stage(found, "set-classes")
+    return sets.drop("signatures").join(found, key, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).alias("n_links"))
