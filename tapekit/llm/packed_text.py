@@ -95,8 +95,12 @@ class SpanHashes:
         self.total = np.zeros(len(block.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[block.data] * up[: len(block.data)], out=self.total[1:])
 
+    def plain(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """As calling the object, but only the upper bits are well scrambled."""
+        return (self.total[ends] - self.total[starts]) * self.down[starts]
+
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.total[ends] - self.total[starts]) * self.down[starts])
+        return mix(self.plain(starts, ends))
 
 
 def span_hashes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tapekit.llm.packed_text import Block, SpanHashes, blocks, mix
 
 SHORT_WORD = 32
-WORD_BLOCK_BYTES = 1 << 20
+WORD_BLOCK_BYTES = 3 << 20
 BLANK = "▁"
 BYTE_WEIGHT = 1e-6
 _SCALE = 10.0
@@ -63,7 +63,7 @@ class Pieces:
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
         block = Block(pa.array([b"".join(texts[i] for i in plain).decode()]))
         ends = np.cumsum(self.lengths[plain])
-        hashes = SpanHashes(block)(ends - self.lengths[plain], ends)
+        hashes = SpanHashes(block).plain(ends - self.lengths[plain], ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], plain[order]
         self.weights = weight[order] ** sharpness * _SCALE ** self.lengths[self.ids]
@@ -71,32 +71,34 @@ class Pieces:
         self.needs_byte[[texts[i][0] for i in plain if len(texts[i]) == 1]] = False
         self.piece_lengths = np.unique(self.lengths[plain])
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes & np.uint64((1 << 20) - 1)] = True
+        self.maybe[self.hashes >> np.uint64(44)] = True
 
     def edges(self, block: Block, hashed: SpanHashes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """All lattice edges of some words, sorted by their end: (from state, to state, piece, weight).
 
         A word of n bytes has the n + 1 states that follow one another from its first state on.
         """
-        first = np.concatenate([[0], np.cumsum(lengths + 1)])[:-1]
-        word = np.repeat(np.arange(len(starts)), lengths)
-        offset = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        at, state, left = starts[word] + offset, first[word] + offset, lengths[word] - offset
+        before = np.cumsum(lengths) - lengths
+        offset = np.arange(lengths.sum()) - np.repeat(before, lengths)
+        at, left = np.repeat(starts, lengths) + offset, np.repeat(lengths, lengths) - offset
+        state = np.repeat(before + np.arange(len(starts)), lengths) + offset
         bare = self.needs_byte[block.data[at]]
         found = [(state[bare], state[bare] + 1, self.byte_ids[block.data[at[bare]]], np.full(bare.sum(), BYTE_WEIGHT * _SCALE))]
+        begin, scale = hashed.total[at], hashed.down[at]
         for n in self.piece_lengths:
-            fits = left >= n
-            at, state, left = at[fits], state[fits], left[fits]
-            if not len(at):
+            fits = np.flatnonzero(left >= n)
+            if not len(fits):
                 break
-            hashes = hashed(at, at + n)
-            hit = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 20) - 1)])
+            if len(fits) < len(left):
+                at, state, left, begin, scale = at[fits], state[fits], left[fits], begin[fits], scale[fits]
+            hashes = (hashed.total[at + n] - begin) * scale
+            hit = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
             place = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
             same = self.hashes[place] == hashes[hit]
             hit, place = hit[same], place[same]
             found.append((state[hit], state[hit] + n, self.ids[place], self.weights[place]))
         source, target, piece, weight = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(target, kind="stable")
+        order = np.argsort(target.astype(np.int32), kind="stable")
         return source[order], target[order], piece[order], weight[order]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +118,7 @@ def _forward(source: np.ndarray, target: np.ndarray, weight: np.ndarray, first:
     depth = target - np.repeat(first, lengths + 1)[target]
     long = np.repeat(lengths > SHORT_WORD, lengths + 1)[target]
     short = np.flatnonzero(~long)
-    order = short[np.argsort(depth[short], kind="stable")]
+    order = short[np.argsort(depth[short].astype(np.uint8), kind="stable")]
     cuts = np.searchsorted(depth[order], np.arange(1, SHORT_WORD + 2))
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         edges = order[lo:hi]
@@ -173,7 +175,7 @@ def segment(block: Block, seeds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray
 
     row = np.searchsorted(bounds, starts, "right") - 1
     draws = mix(seeds.view(np.uint64)[row] + mix((starts - bounds[row]).astype(np.uint64)))
-    active = np.argsort(kind, kind="stable")  # equal words side by side find their edges in the cache
+    active = np.argsort(kind.astype(np.int32))  # equal words side by side find their edges in the cache
     state, origin, draws = (first + sizes)[kind[active]], first[kind[active]], draws[active]
     taken, n_pieces = [], np.zeros(len(starts), np.int64)
     while len(active):
