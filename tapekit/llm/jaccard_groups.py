@@ -41,9 +41,15 @@ def _size_classes(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _parts(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """One more than the most shingles in which a set of up to ``sizes`` and a similar, no smaller one differ."""
-    return sizes * (100 - percent) // percent + 1
+def _parts(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Into how many parts sets of a class are dealt, and how many of them a set may leave out.
+
+    Without those spare ones, that is one more than the most shingles in which
+    a set of up to ``sizes`` and a similar, no smaller one differ.
+    """
+    differing = sizes * (100 - percent) // percent
+    spare = -(-differing // 10)
+    return differing + 1 + spare, spare
 
 
 def part_signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +57,9 @@ def part_signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
 
     The number of parts follows from the size class of the smaller set of a
     pair, so a row emits the parts of every class in which its partner can be.
+    Parts with very few shingles would bring unlike rows together. A row leaves
+    them out if it has no more of them than there are spare parts: then every
+    similar row still shares another part with it.
     """
     sizes = np.diff(bounds)
     classes = _size_classes(int(sizes.max(initial=1)))
@@ -60,7 +69,9 @@ def part_signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     for back in range(int((own - lowest).max(initial=0)) + 1):
         level = own - back
         used = (level >= lowest) & (sizes > 0)
-        parts = np.where(used, _parts(classes[np.minimum(level + 1, len(classes) - 1)] - 1, percent), 0)
+        parts, spare = _parts(classes[np.minimum(level + 1, len(classes) - 1)] - 1, percent)
+        few = classes[np.maximum(level, 0)] // (4 * parts)
+        parts = np.where(used, parts, 0)
         offset = np.concatenate([[0], np.cumsum(parts)])
         row = np.repeat(np.arange(len(sizes)), np.where(used, sizes, 0))
         values = found[np.repeat(used, sizes)]
@@ -70,8 +81,11 @@ def part_signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
                      for half in (values & np.uint64(0xFFFFFFFF), values >> np.uint64(32)))
         owner = np.repeat(np.arange(len(sizes)), parts)
         place = (np.arange(offset[-1]) - offset[owner]).astype(np.uint64)
-        signatures.append(mix(low + (high << np.uint64(32)) + mix(place * np.uint64(256) + level[owner].astype(np.uint64))))
-        rows.append(owner)
+        weak = np.bincount(slot, minlength=offset[-1]) <= few[owner]
+        kept = ~weak | (np.bincount(owner[weak], minlength=len(sizes)) > spare)[owner]
+        signature = mix(low + (high << np.uint64(32)) + mix(place * np.uint64(256) + level[owner].astype(np.uint64)))
+        signatures.append(signature[kept])
+        rows.append(owner[kept])
     signatures, rows = np.concatenate(signatures), np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
     return signatures[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
@@ -188,23 +202,26 @@ def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
 
 
 def _groups(shared: DataFrame) -> DataFrame:
-    """Deal all nodes with a shared signature into groups; ``alone`` tells that nothing links a node to other groups.
+    """Deal all nodes with a shared signature into groups of similar ones: ``node, copies, group``.
 
-    Documents connected by shared parts form a family, and small families stay
-    whole. Only a family that exceeds a group is dealt out, by the part that a
+    Every node follows the first node of the postings in which it meets it most
+    often, and those who end up together form a family. Small families stay
+    whole. A family that exceeds a group is dealt out, by the part that a
     document shares with the most others.
     """
-    families = connected_components(shared.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    met = shared.groupBy("node", "first").agg(F.count("*").alias("times"))
+    leaders = met.groupBy("node").agg(F.max(F.struct("times", (-F.col("first")).alias("minus")))["minus"].alias("leader"))
+    families = connected_components(leaders.select(F.col("node").alias("a"), (-F.col("leader")).alias("b")))
     popular = F.max(F.struct("n", "signature"))["signature"]
-    homes = stage(shared.groupBy("node").agg(popular.alias("home"), F.first("copies").alias("copies")).join(families, "node"), "families")
-    sizes = homes.groupBy("component").agg(F.count("*").alias("size"))
-    crowds = homes.groupBy("component", "home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("shares"))
+    homes = stage(shared.groupBy("node").agg(popular.alias("home"), F.first("copies").alias("copies")).join(
+        families, "node", "left").withColumn("family", F.coalesce("component", "node")), "families")
+    sizes = homes.groupBy("family").agg(F.count("*").alias("size"))
+    crowds = homes.groupBy("family", "home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("shares"))
     n_groups = max(1, ceil(homes.count() / GROUP_SIZE))
-    large = F.col("size") > GROUP_SIZE
     part = F.when(F.col("shares") > 1, F.xxhash64("home", F.pmod(F.xxhash64("node"), "shares"))).otherwise(
-        F.xxhash64("component", F.pmod("home", F.ceil(F.col("size") / GROUP_SIZE))))
-    return homes.join(sizes, "component").join(crowds, ["component", "home"]).select(
-        "node", "copies", F.when(large, part).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_groups))).alias("group"), (~large).alias("alone"))
+        F.xxhash64("family", F.pmod("home", F.ceil(F.col("size") / GROUP_SIZE))))
+    return homes.join(sizes, "family").join(crowds, ["family", "home"]).select("node", "copies", F.when(
+        F.col("size") > GROUP_SIZE, part).otherwise(F.pmod(F.xxhash64("family"), F.lit(n_groups))).alias("group"))
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -236,16 +253,17 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = stage(shared.where("n > 1"), "shared-signatures")
     grouped = stage(_groups(shared), "groups")
 
-    members = grouped.select("node", "group", "copies", "alone")
-    open_parts = shared.select("signature", "node").join(members.where("NOT alone"), "node")
-    reach = open_parts.select("signature", F.col("group").alias("other")).distinct()
-    asks = stage(open_parts.join(reach, "signature").where("group < other").select(
+    placed = shared.select("signature", "node").join(grouped, "node")
+    reach = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    crossing = stage(placed.join(reach.select("signature"), "signature"), "crossing-parts")
+    others = crossing.select("signature", F.col("group").alias("other")).distinct()
+    asks = stage(crossing.join(others, "signature").where("group < other").select(
         "node", "copies", F.col("other").alias("group")).distinct(), "group-queries")
     lists = stage(_shingle_lists(docs, shingle_words, grouped), "shingle-lists")
 
     blocks_of = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
     asked = asks.join(blocks_of, "group").select("node", "copies", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
-    held = members.join(blocks_of, "group", "left").select(
+    held = grouped.join(blocks_of, "group", "left").select(
         "node", "copies", "group", F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)).alias("block"))
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
