@@ -254,11 +254,11 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     grouped = stage(_groups(shared), "groups")
 
     placed = shared.select("signature", "node").join(grouped, "node")
-    reach = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    crossing = stage(placed.join(reach.select("signature"), "signature"), "crossing-parts")
-    others = crossing.select("signature", F.col("group").alias("other")).distinct()
-    asks = stage(crossing.join(others, "signature").where("group < other").select(
-        "node", "copies", F.col("other").alias("group")).distinct(), "group-queries")
+    reach = stage(placed.groupBy("signature").agg(F.collect_set("group").alias("others")).where(F.size("others") > 1), "crossing-parts")
+    met = placed.join(reach, "signature").groupBy("node", "copies", "group", "others").agg(F.lit(1)).drop("1")
+    others = F.array_distinct(F.flatten(F.collect_list(F.filter("others", lambda other: other > F.col("group")))))
+    asks = stage(met.groupBy("node", "copies").agg(others.alias("others")).select(
+        "node", "copies", F.explode("others").alias("group")), "group-queries")
     lists = stage(_shingle_lists(docs, shingle_words, grouped), "shingle-lists")
 
     blocks_of = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
