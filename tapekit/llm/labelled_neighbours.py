@@ -87,7 +87,7 @@ class ExampleIndex:
         return np.clip(scores, 0, 1), evidence
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, sample: int = 4000, n_terms: int = 4096, evidence: float = 30.0) -> ExampleIndex:
+def fit_examples(docs: DataFrame, labels: DataFrame, sample: int = 2000, n_terms: int = 4096, evidence: float = 30.0) -> ExampleIndex:
     """Index labelled examples by the terms that tell the labels apart.
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic`` (1 or 0);
