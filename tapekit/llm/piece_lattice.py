@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tapekit.llm.packed_text import Block, SpanHashes, blocks, mix
 
 SHORT_WORD = 32
-WORD_BLOCK_BYTES = 3 << 20
+WORD_BLOCK_BYTES = 1 << 19
 BLANK = "▁"
 BYTE_WEIGHT = 1e-6
 _SCALE = 10.0
