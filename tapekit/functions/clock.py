@@ -60,8 +60,8 @@ def parse_timestamp(text: Column | str) -> Column:
 
 
 # Strict text forms accepted for trade dates and times.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.([0-9]{1,9}))?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.([0-9]{1,9}))?\z"
 
 
 def strict_date(text: Column | str) -> Column:

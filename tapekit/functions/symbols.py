@@ -28,10 +28,11 @@ def normalize_symbols(df: DataFrame, root: str = "SYM_ROOT", suffix: str = "SYM_
 
 
 def census_symbols(df: DataFrame) -> DataFrame:
-    """A looser form for counting: both parts trimmed and upper-cased, null suffix as ""."""
+    """A looser form for counting: both parts without white space at their ends and upper-cased, null suffix as ""."""
+    white = F.lit(" \t\n\x0b\x0c\r")
     return df.withColumns({
-        "SYM_ROOT": F.upper(F.trim(F.col("SYM_ROOT").cast("string"))),
-        "SYM_SUFFIX": F.coalesce(F.upper(F.trim(F.col("SYM_SUFFIX").cast("string"))), F.lit("")),
+        "SYM_ROOT": F.upper(F.btrim(F.col("SYM_ROOT").cast("string"), white)),
+        "SYM_SUFFIX": F.coalesce(F.upper(F.btrim(F.col("SYM_SUFFIX").cast("string"), white)), F.lit("")),
     })
 
 

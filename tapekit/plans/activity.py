@@ -16,7 +16,8 @@ SYMBOL_TRADE_ACTIVITY_SQL = "WITH" + NORMALIZED_TICKS_SQL + "\nSELECT * FROM tra
 SYMBOL_QUOTE_ACTIVITY_SQL = "WITH" + NORMALIZED_TICKS_SQL + "\nSELECT * FROM quote_act"
 
 SYMBOL_CENSUS_SQL = """
-SELECT upper(trim(SYM_ROOT)) AS SYM_ROOT, coalesce(upper(trim(SYM_SUFFIX)), '') AS SYM_SUFFIX,
+SELECT upper(trim(SYM_ROOT, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS SYM_ROOT,
+       coalesce(upper(trim(SYM_SUFFIX, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '') AS SYM_SUFFIX,
        count(*)::BIGINT AS ROWS
 FROM trade_ticks GROUP BY 1, 2 ORDER BY ROWS DESC, SYM_ROOT, SYM_SUFFIX LIMIT 25"""
 
@@ -203,7 +204,7 @@ def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("PRICE").alias("LOW"), F.max("PRICE").alias("HIGH"))
 
 
-def approx_distinct_symbols(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_symbols(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols traded and quoted per day (HyperLogLog++,
     relative standard deviation ``rsd``)."""
     sym = F.concat_ws("\u0000", "SYM_ROOT", "SYM_SUFFIX")

@@ -88,7 +88,7 @@ def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     good = staged.where(F.col(FAILED).isNull()).select(*TRADE_COLUMNS)
-    sink_parquet(good, f"{out}/trades", partition_by=["DATE"])
+    sink_parquet(good, f"{out}/trades", partition_by=["DATE"], cluster_by=["SYM_ROOT"])
     sink_parquet(staged.where(F.col(FAILED).isNotNull()), f"{out}/quarantine")
     report = staged.groupBy("SOURCE").agg(
         F.count(F.lit(1)).alias("ROWS_IN"),

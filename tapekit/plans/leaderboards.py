@@ -115,9 +115,9 @@ def extract_universe(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     board = stage(activity.top_symbols_by_volume(t, n), "board")
     universe = activity.symbol_universe(board)
     out = output_path(spark, "extract_universe")
-    sink_parquet(activity.semi_join_universe(t, universe), f"{out}/trades", partition_by=["DATE"])
+    sink_parquet(activity.semi_join_universe(t, universe), f"{out}/trades", partition_by=["DATE"], cluster_by=SYMBOL)
     kept_quotes = activity.semi_join_universe(q, universe)
-    sink_parquet(kept_quotes, f"{out}/quotes", partition_by=["DATE"])
+    sink_parquet(kept_quotes, f"{out}/quotes", partition_by=["DATE"], cluster_by=SYMBOL)
     # Quote counts come from the kept quotes just written (two columns of the
     # subset), not from a second scan of the whole quote table.
     summary = activity.universe_summary(board, read_back(kept_quotes, f"{out}/quotes"))

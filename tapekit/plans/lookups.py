@@ -13,6 +13,7 @@ from tapekit.operators import selection
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.matching import MERGED_HOURLY_CTE_SQL, merged_hourly
 from tapekit.schemas import QUOTE_COLUMNS, TRADE_COLUMNS
+from tapekit.session import stage
 from tapekit.sources.tables import quotes, read_table, trades
 
 _TRADES = ", ".join(TRADE_COLUMNS)
@@ -141,7 +142,7 @@ def trades_near_quote(spark: SparkSession, data_dir: str, ticker: str = "VXQ",
     """Priced trades of a ticker matched to quotes within ``radius`` sequence
     numbers of the median matched quote (the lower middle for an even count)."""
     ticker = ticker.upper()
-    m = merged_hourly(spark, data_dir).where(F.col("SYM_ROOT") == F.lit(ticker))
+    m = stage(merged_hourly(spark, data_dir).where(F.col("SYM_ROOT") == F.lit(ticker)), "merged")
     centre = exact_quantiles(m.where(F.col("QU_SEQNUM").isNotNull()), ["SYM_ROOT"],
                              {"QU_SEQNUM": "__centre"}, interpolate=False)
     return selection.trades_near_quote(m.join(centre, "SYM_ROOT"), ticker, F.col("__centre"), radius)

@@ -14,7 +14,7 @@ from tapekit.operators.measures import match_quality_counts as quality_counts
 from tapekit.operators.quantiles import exact_quantiles
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.schemas import SYMBOL, TOLERANCE_US, TOP_N
-from tapekit.session import output_path
+from tapekit.session import output_path, stage
 from tapekit.sources.sinks import read_back, sink_parquet
 from tapekit.sources.tables import quotes, trades
 
@@ -137,7 +137,7 @@ def merge_trades_quotes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each universe trade to the latest quote at most 1 s old within its
     symbol, day and clock hour; write the merged table partitioned by
     ``DATE`` (a rerun replaces it) and return what was written."""
-    merged = merged_hourly(spark, data_dir)
+    merged = stage(merged_hourly(spark, data_dir), "merged")  # range clustering reads its input twice
     path = output_path(spark, "merge_trades_quotes_hourly")
     sink_parquet(merged, path, partition_by=["DATE"], cluster_by=["SYM_ROOT", "SYM_SUFFIX", "TS"])
     return read_back(merged, path)
@@ -146,7 +146,7 @@ def merge_trades_quotes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_trades_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like the hourly merge, but a quote of any earlier hour or day may
     match and no trade is dropped."""
-    merged = merged_any_hour(spark, data_dir)
+    merged = stage(merged_any_hour(spark, data_dir), "merged")
     path = output_path(spark, "merge_trades_quotes")
     sink_parquet(merged, path, partition_by=["DATE"], cluster_by=["SYM_ROOT", "SYM_SUFFIX", "TS"])
     return read_back(merged, path)
@@ -188,7 +188,8 @@ def hourly_match_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_age_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the matched quote is at each trade, summarised per ticker."""
     m = merged_hourly(spark, data_dir).where(F.col("DATE_right").isNotNull())
-    m = m.withColumn("AGE_US", event_micros("DATE", "TIME_M") - event_micros("DATE_right", "TIME_M_right"))
+    age = event_micros("DATE", "TIME_M") - event_micros("DATE_right", "TIME_M_right")
+    m = stage(m.select("SYM_ROOT", age.alias("AGE_US")), "quote-ages")
     stats = exact_quantiles(m, ["SYM_ROOT"], {"AGE_US": "MEDIAN_AGE_US"}, carry={
         "MATCHED": F.count(F.lit(1)),
         "MEAN_AGE_US": F.avg("AGE_US"),

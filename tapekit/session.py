@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PRIVATE_DIRS: dict[int, str] = {}
+_PRIVATE_DIRS: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "tapekit",
@@ -50,21 +50,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(sc)
+    key = sc.applicationId
     if key not in _PRIVATE_DIRS:
         _PRIVATE_DIRS[key] = tempfile.mkdtemp(prefix="tapekit-")
-        sc.setCheckpointDir(_PRIVATE_DIRS[key])
+    sc.setCheckpointDir(_PRIVATE_DIRS[key])
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """The path of a job's output for this Spark application:
-    ``<shared folder>/tapekit-out/<application id>/<job>``.
+def output_path(spark: SparkSession, job: str) -> str:
+    """A fresh path for the output of one run of a job:
+    ``<shared folder>/tapekit-out/<application id>/<job>-<run>``.
 
-    Rerunning a job in the same application replaces its output; outputs of
-    other applications are never touched."""
+    No run writes where another has written, so the result of an earlier run
+    can still be read, and a result never holds rows of another run."""
     app = spark.sparkContext.applicationId
-    return "/".join([checkpoint_root(spark), "tapekit-out", app, *parts])
+    return "/".join([checkpoint_root(spark), "tapekit-out", app, f"{job}-{uuid.uuid4().hex}"])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

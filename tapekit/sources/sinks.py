@@ -10,6 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spark trims text in CSV files unless told otherwise.
+_EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _refuse_input_path(df: DataFrame, path: str) -> None:
@@ -57,13 +61,17 @@ def sink_csv(df: DataFrame, path: str, order_by: Sequence = ()) -> None:
     """Write a bounded report as one CSV file with a header, in ``order_by`` order."""
     _refuse_input_path(df, path)
     out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("overwrite").options(**_EXACT_CSV).csv(path)
 
 
 def sink_csv_per_key(df: DataFrame, path: str, key: str) -> None:
-    """One CSV file with a header per value of ``key`` (``key=value`` folders)."""
+    """One CSV file with a header per value of ``key``, in folders ``OF_<key>=value``.
+
+    ``key`` stays a column of the files, so a file that is moved or stacked
+    with others still says what it is about."""
     _refuse_input_path(df, path)
-    df.repartition(key).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    folder = f"OF_{key}"
+    df.withColumn(folder, F.col(key)).repartition(key).write.mode("overwrite").partitionBy(folder).options(**_EXACT_CSV).csv(path)
 
 
 def read_back(df: DataFrame, path: str) -> DataFrame:
