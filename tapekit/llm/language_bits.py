@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,11 @@ class LanguageFilters:
     fallback: int
     masks: np.ndarray
 
+    @cached_property
+    def by_chance(self) -> np.ndarray:
+        """Share of unknown n-grams that each language's filter lets through."""
+        return np.array([np.mean(self.masks & np.uint64(1 << i) != 0) ** 2 for i in range(len(self.languages))])
+
     def predict(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language and its share of all languages' corrected hits, per text."""
         codes, bounds = letter_grams(block)
@@ -56,7 +62,7 @@ class LanguageFilters:
         for i in range(len(self.languages)):
             bit = np.uint64(1 << i)
             hits = np.concatenate([[0], np.cumsum(masks & bit != 0)])
-            by_chance = np.mean(self.masks & bit != 0) ** 2
+            by_chance = self.by_chance[i]
             shares[i] = np.maximum(0, ((hits[bounds[1:]] - hits[bounds[:-1]]) / count - by_chance) / max(1 - by_chance, 1e-9))
         total = shares.sum(axis=0)
         best = np.where(total > 0, shares.argmax(axis=0), self.fallback)
@@ -66,8 +72,8 @@ class LanguageFilters:
 def fit_languages(texts: DataFrame, sample: int = 2000, share: float = 0.25) -> LanguageFilters:
     """Learn the n-grams of every language from ``texts(text, lang)``.
 
-    At most ``sample`` texts of a language are used, those with the smallest
-    hash; null texts and languages are left out. A language contains an n-gram
+    At most ``sample`` different texts of a language are used, those with the
+    smallest hash; null texts and languages are left out. A language contains an n-gram
     if it uses it at least ``share`` times as often as the language that uses
     it most. The 64 languages with the most texts are told apart.
     """
@@ -76,9 +82,10 @@ def fit_languages(texts: DataFrame, sample: int = 2000, share: float = 0.25) ->
     languages = tuple(sorted(row["lang"] for row in sizes))
     if not languages:
         return LanguageFilters(("und",), 0, np.zeros(1 << SLOT_BITS, np.uint64))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    chosen = texts.where(F.col("lang").isin(*languages)).select(
-        "lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= sample).select("lang", "text")
+    hashes = texts.where(F.col("lang").isin(*languages)).select("lang", F.xxhash64("text").alias("hash")).distinct()
+    order = Window.partitionBy("lang").orderBy("hash")
+    last = hashes.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).groupBy("lang").agg(F.max("hash").alias("last"))
+    chosen = texts.join(F.broadcast(last), "lang").where(F.xxhash64("text") <= F.col("last")).select("lang", "text").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,6 +128,6 @@ def language_of(text: Column, filters: LanguageFilters) -> Column:
             [pa.array(filters.languages, pa.string()).take(pa.array(best)), pa.array(np.concatenate(scores) if scores else np.zeros(0))],
             ["lang", "score"])
 
-    found = predict(text)
+    found = predict.asNondeterministic()(text)  # keeps Spark from running it again for a filter on its result
     letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.struct(F.when(letters, found["lang"]).otherwise("und").alias("lang"), F.when(letters, found["score"]).otherwise(0.0).alias("score"))
