@@ -105,7 +105,7 @@ class Pieces:
         """Bytes and row bounds of the texts that rows of piece ids stand for, the leading blank still there."""
         lengths = self.lengths[ids]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat(self.starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])
+        source = np.repeat((self.starts[ids] - ends[:-1]).astype(np.int32), lengths) + np.arange(ends[-1], dtype=np.int32)
         return self.bytes[source], ends[bounds]
 
 
@@ -116,9 +116,10 @@ def _forward(source: np.ndarray, target: np.ndarray, weight: np.ndarray, first:
     total[first] = 1.0
     share = np.empty(len(source))
     depth = target - np.repeat(first, lengths + 1)[target]
-    long = np.repeat(lengths > SHORT_WORD, lengths + 1)[target]
-    short = np.flatnonzero(~long)
-    order = short[np.argsort(depth[short].astype(np.uint8), kind="stable")]
+    long = np.repeat(lengths > SHORT_WORD, lengths + 1)[target] if (lengths > SHORT_WORD).any() else np.zeros(1, bool)
+    short = np.flatnonzero(~long) if long.any() else slice(None)
+    order = np.argsort(depth[short].astype(np.uint8), kind="stable")
+    order = short[order] if long.any() else order
     cuts = np.searchsorted(depth[order], np.arange(1, SHORT_WORD + 2))
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         edges = order[lo:hi]
