@@ -11,11 +11,16 @@ its shingles are dealt into a number of parts by their hash, one part more than
 the number of shingles in which two similar sets can differ, so two similar
 documents always agree on one whole part. Several shingles make up a part, so
 common phrases alone bring no documents together, and no link is missed.
+
+Lists of shingles are large, so a small bit map of each set goes to the groups
+first. Two sets differ in at least as many shingles as their maps do in bits,
+which rules out nearly all pairs that are not similar, and never one that is.
+Shingles are only fetched for the documents that remain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -31,6 +36,8 @@ from tapekit.session import stage
 
 GROUP_SIZE = 256
 QUERY_BLOCK = 1024
+LARGEST_MAP = 1 << 15
+HOT_SETS = 10_000
 
 
 def _size_classes(largest: int) -> np.ndarray:
@@ -103,23 +110,41 @@ def _hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
             yield rows, *shingles(span_hashes(block, starts, ends), bounds, size)
 
 
-def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: the number of distinct shingles, a 128-bit key of the set, and the signatures."""
+def _set_key(found: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
+    """A 64-bit hash of each row's whole set."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(salt)))])
+    return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
+
+
+def parity_maps(found: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bit map of each row's set, one to two bits a shingle: set where an odd number of shingles fall.
+
+    Maps have a power of two of bits. Halves laid over each other with XOR are the map of half the size.
+    """
+    sizes = np.diff(bounds)
+    widths = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 64, LARGEST_MAP)
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    spots = np.repeat(starts[:-1], sizes) + (found & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(spots, minlength=starts[-1]) % 2 == 1
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd, bitorder="little"))])
+
+
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: the number of distinct shingles, a 128-bit key of the set, and its bit map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found, bounds in _hashed(batches, size):
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(salt)))]) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array(np.diff(bounds)),
-                *(pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)) for total in sums),
-                _lists(*part_signatures(found, bounds, percent))], ["doc_id", "n_shingles", "key_1", "key_2", "signatures"])
+                rows.column(0), pa.array(np.diff(bounds)), *(pa.array(_set_key(found, bounds, salt)) for salt in (1, 2)),
+                parity_maps(found, bounds)], ["doc_id", "n_shingles", "key_1", "key_2", "map"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, key_1 long, key_2 long, signatures array<long>")
+        run, "doc_id long, n_shingles long, key_1 long, key_2 long, map binary")
 
 
-def _shingle_lists(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
-    """The shingles of the documents in ``nodes``, and of a few others that share their slots."""
+def _hashed_nodes(docs: DataFrame, size: int, nodes: DataFrame, encode: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """``encode`` the shingles of the documents in ``nodes``, and of a few others that share their slots."""
     slot = F.xxhash64("node").alias("slot")
     shared = docs.sparkSession.sparkContext.broadcast(slot_map(nodes.select(slot), "slot"))
 
@@ -129,10 +154,43 @@ def _shingle_lists(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found, bounds in _hashed(chosen(batches), size):
-            yield pa.RecordBatch.from_arrays([rows.column(0), _lists(found, bounds)], ["node", "shingles"])
+            yield encode(rows.column(0), found, bounds)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node IS NOT NULL")
-    return texts.select("node", slot, "text").mapInArrow(run, "node long, shingles array<long>")
+    return texts.select("node", slot, "text").mapInArrow(run, schema)
+
+
+def _shingle_lists(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    def encode(node: pa.Array, found: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([node, _lists(found, bounds)], ["node", "shingles"])
+
+    return _hashed_nodes(docs, size, nodes, encode, "node long, shingles array<long>")
+
+
+def _signatures(docs: DataFrame, size: int, percent: int, nodes: DataFrame) -> DataFrame:
+    """``(node, signature)`` for all parts of the sets in ``nodes``.
+
+    Copies of a set can slip through the slots once these fill up. The sets
+    with more than one in ``HOT_SETS`` of all documents, of which there are
+    fewer than that, are therefore told by their key, so no signature grows hot
+    through copies.
+    """
+    total = nodes.agg(F.sum("copies")).first()[0] or 0
+    hot = nodes.where(F.col("copies") > F.lit(total / HOT_SETS)).where("copies > 1").select("key_1", "node").toPandas().sort_values("key_1")
+    hot_keys, hot_nodes = hot["key_1"].to_numpy(np.int64), hot["node"].to_numpy(np.int64)
+
+    def encode(node: pa.Array, found: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        ids, keep = node.to_numpy(), np.ones(len(node), bool)
+        if len(hot_keys):
+            keys = _set_key(found, bounds, 1)
+            place = np.minimum(np.searchsorted(hot_keys, keys), len(hot_keys) - 1)
+            keep = (hot_keys[place] != keys) | (hot_nodes[place] == ids)
+        signatures, ends = part_signatures(found, bounds, percent)
+        counts = np.diff(ends)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(ids[keep], counts[keep])), pa.array(signatures[np.repeat(keep, counts)].view(np.int64))], ["node", "signature"])
+
+    return _hashed_nodes(docs, size, nodes, encode, "node long, signature long")
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +206,40 @@ def _once(rows: pa.Table) -> pa.Table:
     return rows if len(first) == len(rows) else rows.take(pa.array(first))
 
 
+def possible_links(asked: pa.Table, held: pa.Table, percent: int) -> np.ndarray:
+    """Which pairs of an asking and a held document can be similar, going by the sizes and maps of their sets."""
+    maps = [[np.frombuffer(m, np.uint64) for m in side["map"].to_pylist()] for side in (asked, held)]
+    widths = [np.array([len(m) for m in side], np.int64) for side in maps]
+    sizes = [side["n_shingles"].to_numpy() for side in (asked, held)]
+    possible = np.zeros((len(asked), len(held)), bool)
+    for width in np.unique(np.concatenate(widths)):
+        rows, cols = (np.flatnonzero((own >= width) & (percent * own < 200 * width)) for own in widths)
+        if not (len(rows) and len(cols)):
+            continue
+        left, right = (np.array([np.bitwise_xor.reduce(side[i].reshape(-1, width)) for i in at]) for side, at in zip(maps, (rows, cols)))
+        differ = np.zeros((len(rows), len(cols)), np.int64)
+        for a, b in zip(left.T, right.T):
+            differ += np.bitwise_count(a[:, None] ^ b[None, :])
+        both = sizes[0][rows][:, None] + sizes[1][cols][None, :]
+        narrower = np.minimum(widths[0][rows][:, None], widths[1][cols][None, :]) == width
+        possible[np.ix_(rows, cols)] |= narrower & ((100 + percent) * differ <= (100 - percent) * both)
+    a, b = sizes[0][:, None], sizes[1][None, :]
+    return possible & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (
+        asked["node"].to_numpy()[:, None] != held["node"].to_numpy()[None, :])
+
+
+def screen_group(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
+    """The queries and members of one group that can have a link there; ``asks`` tells the queries."""
+    found = possible_links(queries, members, percent)
+    asks, held = found.any(axis=1), found.any(axis=0)
+    if members["block"][0].as_py() == 0:
+        held |= possible_links(members, members, percent).any(axis=1)
+    columns = ["node", "copies", "group", "block"]
+    sides = [side.select(columns).filter(pa.array(chosen)).append_column("asks", pa.array(np.full(chosen.sum(), flag)))
+             for side, chosen, flag in ((queries, asks, True), (members, held, False))]
+    return pa.concat_tables([sides[0].cast(sides[1].schema), sides[1]])
+
+
 def open_groups(queries: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     """Hold queries against one group: bound by the union of its shingles, then compare where the bound allows.
 
@@ -224,6 +316,11 @@ def _groups(shared: DataFrame) -> DataFrame:
         F.col("size") > GROUP_SIZE, part).otherwise(F.pmod(F.xxhash64("family"), F.lit(n_groups))).alias("group"))
 
 
+def _anew(frame: DataFrame) -> DataFrame:
+    """The same rows under columns of their own, so that they can be grouped together with ``frame``."""
+    return frame.select(*(F.col(c).alias(c) for c in frame.columns))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -241,16 +338,15 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     Equal sets are one node of the graph from the start, so copies cost
     nothing later. A crowded group key is dealt out over several groups.
     """
-    sets = stage(_sets(docs, shingle_words, percent), "shingle-sets")
+    sets = stage(_sets(docs, shingle_words), "shingle-sets")
     key = ["key_1", "key_2", "n_shingles"]
     nodes = stage(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-sets")
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("map").alias("map")), "distinct-sets")
 
-    firsts = sets.withColumnRenamed("doc_id", "node").select("node", "signatures").join(nodes.select("node", "copies"), "node")
     same = Window.partitionBy("signature")
-    shared = firsts.select("node", "copies", F.explode("signatures").alias("signature")).withColumns(
-        {"n": F.count("*").over(same), "first": F.min("node").over(same)})
-    shared = stage(shared.where("n > 1"), "shared-signatures")
+    shared = _signatures(docs, shingle_words, percent, nodes).withColumns(
+        {"n": F.count("*").over(same), "first": F.min("node").over(same)}).where("n > 1")
+    shared = stage(shared.join(nodes.select("node", "copies"), "node"), "shared-signatures")
     grouped = stage(_groups(shared), "groups")
 
     placed = shared.select("signature", "node").join(grouped, "node")
@@ -259,24 +355,31 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     others = F.array_distinct(F.flatten(F.collect_list(F.filter("others", lambda other: other > F.col("group")))))
     asks = stage(met.groupBy("node", "copies").agg(others.alias("others")).select(
         "node", "copies", F.explode("others").alias("group")), "group-queries")
-    lists = stage(_shingle_lists(docs, shingle_words, grouped), "shingle-lists")
 
     blocks_of = asks.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
     asked = asks.join(blocks_of, "group").select("node", "copies", "group", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
     held = grouped.join(blocks_of, "group", "left").select(
         "node", "copies", "group", F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)).alias("block"))
 
+    def screen(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return screen_group(queries, members, percent)
+
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
         return open_groups(queries, members, percent)
 
-    links = stage(asked.join(lists, "node").groupBy("group", "block").cogroup(
-        held.join(lists.select("node", F.col("shingles").alias("held")), "node").groupBy("group", "block")).applyInArrow(
+    maps = nodes.select("node", "n_shingles", "map")
+    opened = stage(asked.join(maps, "node").groupBy("group", "block").cogroup(
+        held.join(_anew(maps), "node").groupBy("group", "block")).applyInArrow(
+        screen, "node long, copies long, group long, block long, asks boolean"), "possible-links")
+    lists = stage(_shingle_lists(docs, shingle_words, opened), "shingle-lists")
+    links = stage(opened.where("asks").join(lists, "node").groupBy("group", "block").cogroup(
+        _anew(opened).where("NOT asks").join(lists.select("node", F.col("shingles").alias("held")), "node").groupBy("group", "block")).applyInArrow(
         compare, "a long, b long, n_links long"), "group-links")
     classes = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     found = nodes.join(classes, "node", "left").join(counts, "node", "left").select(
         *key, F.coalesce("component", "node").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     found = stage(found, "set-classes")
-    return sets.drop("signatures").join(found, key, "left").select(
+    return sets.drop("map").join(found, key, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).alias("n_links"))
