@@ -152,8 +152,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     length = F.greatest(F.lit(0), F.least(F.col("place.n_item") - skipped, F.size("words") - start))
     fetched = fetched.select(*ROW, "place.item", "place.copy", skipped.alias("skipped"), start.cast("long").alias("start"), length.alias("length"),
                              F.slice("words", start + 1, length).alias("ours"))
-    pairs = fetched.join(items, ["item", "copy"]).withColumns({
-        "theirs": F.slice("words", F.col("skipped") + 1, F.col("length")), "needed": F.least(F.lit(window), F.size("words"))})
+    pairs = stage(fetched.join(items, ["item", "copy"]).select(
+        *ROW, "item", "start", F.least(F.lit(window), F.size("words")).alias("needed"), "ours",
+        F.slice("words", F.col("skipped") + 1, F.col("length")).alias("theirs")), "aligned-words")  # one Python process per task
 
     before = Window.partitionBy(*ROW).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     hits = _agreeing_runs(pairs).withColumn("done", F.coalesce(F.max("last").over(before), F.lit(-1))).groupBy(*ROW).agg(
