@@ -84,14 +84,15 @@ class Pieces:
         state = np.repeat(before + np.arange(len(starts)), lengths) + offset
         bare = self.needs_byte[block.data[at]]
         found = [(state[bare], state[bare] + 1, self.byte_ids[block.data[at[bare]]], np.full(bare.sum(), BYTE_WEIGHT * _SCALE))]
-        begin, scale = hashed.total[at], hashed.down[at]
+        room = -np.minimum(left, self.piece_lengths.max(initial=0)).astype(np.int16)
+        order = np.argsort(room, kind="stable")  # places with the most room first: those with enough of it are a slice
+        at, state, room = at.take(order), state.take(order), room.take(order)
+        begin, scale = hashed.total.take(at), hashed.down.take(at)
         for n in self.piece_lengths:
-            fits = np.flatnonzero(left >= n)
-            if not len(fits):
+            fits = np.searchsorted(room, -n, "right")
+            if not fits:
                 break
-            if len(fits) < len(left):
-                at, state, left, begin, scale = at[fits], state[fits], left[fits], begin[fits], scale[fits]
-            hashes = (hashed.total[at + n] - begin) * scale
+            hashes = (hashed.total.take(at[:fits] + n) - begin[:fits]) * scale[:fits]
             hit = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
             place = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
             same = self.hashes[place] == hashes[hit]
