@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.llm import byte_shards, jaccard_groups, labelled_neighbours, language_bits, layered_graphs, line_runs, phrase_index, piece_lattice, private_data, url_rules
+from tapekit.llm import byte_buckets, byte_shards, hash_tree, jaccard_groups, labelled_neighbours, language_bits, layered_graphs, line_runs, phrase_index, piece_lattice, private_data, sign_codes, url_rules
 from tapekit.session import table_path
 
 
@@ -90,3 +90,42 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [private_data.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         private_data.span_list(F.col("spans")).alias("spans"))
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document against the root of a hash tree over all documents, one subtree for each source.
+
+    As a drill, one document in five is checked with its text in lower case:
+    only those whose text that leaves alone may still lead to the root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, data_dir, "documents", *fields, "text")
+    head, drilled = [F.col(c) for c in fields], F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", hash_tree.leaf_digest([*head, F.col("text")]).alias("leaf"),
+                         F.when(drilled, hash_tree.leaf_digest([*head, _lower_ascii(F.col("text"))])).alias("altered"))
+    proven = hash_tree.prove_rows(leaves, "source", ["doc_id"])
+    folded = proven.withColumn("folded_root", hash_tree.root_from(F.coalesce("altered", "leaf"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", hash_tree.path_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector and its five best partners, three rows of other labels that are nearly as close.
+
+    One label in seven is moved on by one, as if it had been mistaken.
+    """
+    rows = _table(spark, data_dir, "embeddings", "vec_id", "embedding", "label").where(
+        "label IS NOT NULL AND embedding IS NOT NULL AND forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return sign_codes.mine_hard_negatives(rows.select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every string of 200 bytes that occurs twice is gone."""
+    left = byte_buckets.drop_repeated_bytes(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
