@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapekit.llm.packed_text import Block, SpanHashes, blocks, mix
-from tapekit.llm.slot_map import marked, slot_map
+from tapekit.llm.slot_map import SLOT_BITS, marked
 from tapekit.session import stage
 
 LENGTH = 200
@@ -88,31 +88,28 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray) -> I
             keep = np.flatnonzero(marked(found.gram, bits))
             row = np.searchsorted(block.bounds, found.first[keep], "right") - 1
             start = block.bounds[row]
-            out = part.select(["doc_id", "text_key"]).take(pa.array(row))
-            for name, values in (("first", found.first[keep] - start), ("last", found.last[keep] - start),
-                                 ("gram", found.gram[keep].view(np.int64)), ("around", found.around[keep].view(np.int64))):
-                out = out.append_column(name, pa.array(values, pa.int64()))
-            yield out
+            yield pa.record_batch({
+                "text_id": part.column("text_id").take(pa.array(row)), "first": found.first[keep] - start, "last": found.last[keep] - start,
+                "gram": found.gram[keep].view(np.int64), "around": found.around[keep].view(np.int64)})
 
 
 def _singly(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each string of the runs listed with a text, as the buckets at its start and before its end."""
+    """Each string of the runs listed with a text, told by the buckets at its start and before its end."""
+    size = length * 5 // 8 + 1
     for batch in batches:
         for part, block in blocks(batch, "text"):
-            size = length * 5 // 8 + 1
             runs = part.column("runs")
-            row = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
-            first, last, times = (runs.flatten().field(i).to_numpy() for i in range(3))
+            row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+            first, last = (runs.flatten().field(i).to_numpy() for i in range(2))
             count = last - first + 1
             own = np.repeat(np.arange(len(first)), count)
             offset = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
             at = offset + block.bounds[row[own]]
             ids = SpanHashes(block)
-            out = part.select(["doc_id", "text_key"]).take(pa.array(row[own]))
-            for name, values in (("first", offset), ("times", times[own]), ("head", ids(at, at + size).view(np.int64)),
-                                 ("tail", ids(at + length - size, at + length).view(np.int64))):
-                out = out.append_column(name, pa.array(values, pa.int64()))
-            yield out
+            head, tail = ids(at, at + size), ids(at + length - size, at + length)
+            yield pa.record_batch({
+                "text_id": part.column("text_id").take(pa.array(row[own])), "first": offset,
+                "head": mix(head * _ODD + tail).view(np.int64), "tail": tail.astype(np.uint32).view(np.int32)})
 
 
 def _cut(length: int):
@@ -139,6 +136,26 @@ def _cut(length: int):
     return cut
 
 
+def _slots(ids: DataFrame, column: str) -> np.ndarray:
+    """A bit map with the slots of some numbers set, put together by Spark in words of 64 bits."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
+    words = ids.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({column} & 63 AS int)))").alias("bits")).toArrow()
+    out = np.zeros(1 << SLOT_BITS - 6, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out.view(np.uint8)
+
+
+def _known(ids: DataFrame, column: str):
+    """Whether a number may be one of ``ids``; a few others pass too."""
+    bits = _slots(ids, column)
+
+    @F.arrow_udf("boolean")
+    def known(values: pa.Array) -> pa.Array:
+        return pa.array(marked(values.to_numpy(), bits))
+
+    return known
+
+
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """All rows of ``docs`` with the bytes that are left once repeated strings are gone.
 
@@ -150,36 +167,34 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A null text counts as empty. Texts shorter than ``length`` stay whole. Repeated
     rows are copies of each other. An empty table gives no rows. ``doc_id`` may be
-    null or repeated.
+    null or repeated. Strings and texts are told apart by hashes.
     """
-    fields = dict(docs.dtypes)
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
+    texts = docs.select(F.xxhash64("doc_id", text).alias("text_id"), text.alias("text"))
     grams = texts.select("text").mapInArrow(lambda b: _grams(b, length), "gram long, times long")
     again = stage(grams.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram"), "grams")
-    bits = slot_map(again, "gram")
-    key = f"doc_id {fields['doc_id']}, text_key long"
-    runs = stage(texts.mapInArrow(lambda b: _runs(b, length, bits), f"{key}, first long, last long, gram long, around long"), "runs")
+    bits = _slots(again, "gram")
+    runs = stage(texts.mapInArrow(lambda b: _runs(b, length, bits), "text_id long, first long, last long, gram long, around long"), "runs")
 
-    places = stage(runs.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "text_key", "first", "last")).alias("one")), "places")
+    places = stage(runs.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("text_id", "first", "last")).alias("one")), "places")
     unlike = places.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 AND least = 1").select("gram")
-    edges = places.join(unlike, "gram", "left_semi").select("one.*", F.least("times", F.lit(2)).alias("times"))
-    edges = edges.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", "times")).alias("runs"))
-    singly = stage(_with(texts, edges, "inner").mapInArrow(lambda b: _singly(b, length), f"{key}, first long, times long, head long, tail long"), "strings")
-    equal = singly.groupBy("head", "tail").agg(F.sum("times").alias("all")).where("all > 1").select("head", "tail")
-    equal = singly.where("times = 1").join(equal, ["head", "tail"], "left_semi")
+    edges = places.join(unlike, "gram", "left_semi").select("one.*")
+    edges = stage(edges.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "edges")
+    near = texts.where(_known(edges, "text_id")(F.col("text_id"))).join(edges, "text_id")
+    singly = stage(near.mapInArrow(lambda b: _singly(b, length), "text_id long, first long, head long, tail int"), "strings")
+    equal = stage(singly.groupBy("head", "tail").agg(F.count("*").alias("times")).where("times > 1").select("head", "tail"), "equal-strings")
+    equal = singly.where(_known(equal, "head")(F.col("head"))).join(equal, ["head", "tail"], "left_semi")
 
     alone = places.where("times = 1").select("one.*", F.lit(-1).alias("sign"))
-    found = runs.select("doc_id", "text_key", "first", "last", F.lit(1).alias("sign")).union(alone).union(
-        equal.select("doc_id", "text_key", "first", F.col("first").alias("last"), F.lit(1)))
-    found = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", F.col("sign").cast("long").alias("sign"))).alias("runs"))
-    own = docs.select(F.struct(*(c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans"))).alias("row"),
-                      "doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
-    left = _with(own, found, "left").select("row", F.octet_length("text").cast("long").alias("n_bytes"), _cut(length)(F.col("text"), F.col("runs")).alias("left"))
-    return left.select("row.*", "left.kept", "n_bytes", (F.col("n_bytes") - F.octet_length("left.kept")).alias("n_removed"), "left.n_spans")
-
-
-def _with(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join what was found in a text to it; ids may be null."""
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    return texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")), how).drop("found_id", "found_key")
+    found = runs.select("text_id", "first", "last", F.lit(1).alias("sign")).union(alone).union(
+        equal.select("text_id", "first", F.col("first").alias("last"), F.lit(1)))
+    found = found.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", F.col("sign").cast("long").alias("sign"))).alias("runs"),
+                                         F.sum(F.col("sign") * (F.col("last") - F.col("first") + 1)).alias("strings"))
+    found = stage(found.where("strings > 0").drop("strings"), "repeats")
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    own = docs.select(F.struct(*(c for c in docs.columns if c not in added)).alias("row"), F.xxhash64("doc_id", text).alias("text_id"), text.alias("text"))
+    own = own.withColumn("known", _known(found, "text_id")(F.col("text_id")))
+    left = own.where("known").join(found, "text_id", "left").select("row", F.octet_length("text").alias("size"), _cut(length)(F.col("text"), F.col("runs")).alias("left"))
+    whole = own.where("NOT known").select("row", F.octet_length("text").alias("size"), F.struct(F.col("text").cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_spans")))
+    return left.union(whole).select("row.*", "left.kept", F.col("size").cast("long").alias("n_bytes"),
+                                    (F.col("size") - F.octet_length("left.kept")).cast("long").alias("n_removed"), "left.n_spans")
