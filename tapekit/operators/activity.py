@@ -50,8 +50,15 @@ def top_symbols_by_quotes(quotes: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def symbol_universe(leaderboard: DataFrame) -> DataFrame:
-    """Distinct normalised symbols of a leaderboard."""
-    return normalize_symbols(leaderboard.select(*SYMBOL)).distinct()
+    """Distinct normalised symbols of a leaderboard.
+
+    An empty leaderboard is an error when the universe is read: what follows
+    would be empty as well, and look like a quiet day.
+    """
+    symbols = normalize_symbols(leaderboard.select(*SYMBOL)).distinct().withColumn("__listed", F.lit(True))
+    one = leaderboard.sparkSession.range(1).select()
+    empty = F.raise_error(F.lit("the volume leaderboard is empty")).cast("string")
+    return one.join(symbols, how="left", on=F.lit(True)).select(*(F.when(F.col("__listed"), F.col(c)).otherwise(empty).alias(c) for c in SYMBOL))
 
 
 def semi_join_universe(df: DataFrame, universe: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:

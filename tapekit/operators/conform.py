@@ -131,19 +131,18 @@ def conform_trade_folder(spark, folder: str, schema: T.StructType = TRADE_SCHEMA
     """
     from tapekit.operators.selection import union_results
     from tapekit.sources import footers
-    from tapekit.sources.tables import scan_stored_layout
+    from tapekit.sources.tables import scan_layout
 
     files = [(p.rsplit("/", 1)[-1], p) for p in footers.list_files(spark, folder)]
-    stored = (footers.file_schemas(spark, files).where(F.col("ERROR").isNull())
-              .groupBy("PATH").agg(F.sort_array(F.collect_list(
-                  F.struct("COLUMN", "STORED"))).alias("LAYOUT")))
+    layout = F.sort_array(F.collect_list(F.struct("COLUMN", "DTYPE", "STORED"))).alias("LAYOUT")
+    stored = footers.file_schemas(spark, files).where(F.col("ERROR").isNull()).groupBy("PATH").agg(layout) if files else None
     # One row per file: file metadata, not data.
     groups: dict[tuple, list[str]] = {}
-    for row in stored.collect():
-        groups.setdefault(tuple((c.COLUMN, c.STORED) for c in row.LAYOUT), []).append(row.PATH)
-    parts = [conform_with_rejects(scan_stored_layout(spark, sorted(paths)), schema, lenient)
+    for row in stored.collect() if files else ():
+        groups.setdefault(tuple(map(tuple, row.LAYOUT)), []).append(row.PATH)
+    parts = [conform_with_rejects(scan_layout(spark, sorted(paths), layout), schema, lenient)
              .withColumn("FILE", F.col("_metadata.file_name"))
-             for _, paths in sorted(groups.items())]
+             for layout, paths in sorted(groups.items())]
     if not parts:
         raise ValueError(f"no readable Parquet file in {folder}")
     return union_results(*parts)

@@ -88,7 +88,7 @@ def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     good = staged.where(F.col(FAILED).isNull()).select(*TRADE_COLUMNS)
-    sink_parquet(good, f"{out}/trades", partition_by=["DATE"], cluster_by=["SYM_ROOT"])
+    sink_parquet(good, f"{out}/trades", partition_by=["DATE"], cluster_by=["SYM_ROOT", "TIME_M"])
     sink_parquet(staged.where(F.col(FAILED).isNotNull()), f"{out}/quarantine")
     report = staged.groupBy("SOURCE").agg(
         F.count(F.lit(1)).alias("ROWS_IN"),
@@ -138,7 +138,7 @@ def load_trade_days(df: DataFrame, target: str) -> None:
     """Load trades into a ``DATE``-partitioned table, replacing only the days
     present in ``df``.  Spark stages the new files and swaps whole day
     folders at commit, so rerunning a load after a stop leaves each day once."""
-    sink_parquet(df.select(*TRADE_COLUMNS), target, partition_by=["DATE"], dynamic_partitions=True)
+    sink_parquet(df.select(*TRADE_COLUMNS), target, partition_by=["DATE"], dynamic_partitions=True, cluster_by=["SYM_ROOT", "TIME_M"])
 
 
 def reload_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:

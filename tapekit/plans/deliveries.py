@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapekit.operators.cleaning import REASONS, judge_trades
+from tapekit.operators.conform import FAILED, conform_trade_folder
 from tapekit.schemas import TRADE_COLUMNS
 from tapekit.session import output_path, stage
 from tapekit.sources.sinks import read_back, sink_parquet
@@ -36,3 +37,22 @@ def removal_report(judged: DataFrame) -> DataFrame:
     """Per day: rows in, rows kept and rows removed for each reason."""
     return judged.groupBy("DATE").agg(F.count("*").alias("ROWS_IN"), F.count_if(F.col("REMOVED").isNull()).alias("KEPT"),
                                       *(F.count_if(F.col("REMOVED").eqNullSafe(reason)).alias(reason) for reason in REASONS))
+
+
+def load_raw_trades(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load a folder of raw trade files into one canonical table at ``target``, replacing what was there.
+
+    Each file's layout and time unit are told from its footer, on the executors;
+    files of one layout are scanned together. Rows whose date or time can't be read
+    go to ``<target>-rejected`` with the failing columns. The load fails if rows
+    read and rows written differ. Returns the table as written.
+    """
+    checked = conform_trade_folder(spark, folder)
+    good = checked.where(F.col(FAILED).isNull()).select(*TRADE_COLUMNS)
+    sink_parquet(good, target)
+    sink_parquet(checked.where(F.col(FAILED).isNotNull()), f"{target}-rejected")
+    written = read_back(good, target)
+    rows = checked.count(), written.count() + spark.read.schema(checked.schema).parquet(f"{target}-rejected").count()
+    if rows[0] != rows[1]:
+        raise RuntimeError(f"read {rows[0]} raw trades but wrote {rows[1]}")
+    return written

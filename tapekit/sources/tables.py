@@ -61,47 +61,32 @@ def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_ticks")
 
 
-def _spark_type(t) -> T.DataType:
-    import pyarrow as pa
-
-    if pa.types.is_time(t) or pa.types.is_int64(t):
-        return T.LongType()
-    mapping = [
-        (pa.types.is_int32, T.IntegerType()), (pa.types.is_int16, T.ShortType()),
-        (pa.types.is_int8, T.ByteType()), (pa.types.is_float64, T.DoubleType()),
-        (pa.types.is_float32, T.FloatType()), (pa.types.is_boolean, T.BooleanType()),
-        (pa.types.is_date, T.DateType()), (pa.types.is_string, T.StringType()),
-        (pa.types.is_large_string, T.StringType()), (pa.types.is_binary, T.BinaryType()),
-    ]
-    for test, spark_type in mapping:
-        if test(t):
-            return spark_type
-    if pa.types.is_timestamp(t):
-        return T.TimestampType() if t.tz else T.TimestampNTZType()
-    raise TypeError(f"no Spark type for stored type {t}")
-
-
 def scan_stored_layout(spark: SparkSession, path: str | Sequence[str],
                        time_unit: str | None = None) -> DataFrame:
     """Scan files sharing one stored layout with that layout, reading Parquet
-    ``TIME`` columns as ``long`` microseconds.
+    ``TIME`` columns as ``long`` microseconds.  Names come back in upper case.
 
     The layout and the time unit come from the footer of the first file (read
-    on the driver; metadata only) unless ``time_unit`` is given.
+    on an executor; metadata only) unless ``time_unit`` is given.
     """
-    import pyarrow.parquet as pq
+    from tapekit.sources.footers import file_schemas
 
     paths = [path] if isinstance(path, str) else list(path)
-    local = paths[0].replace("file://", "", 1).replace("file:", "", 1)
-    stored = pq.read_schema(local)
-    schema = T.StructType([T.StructField(f.name, _spark_type(f.type)) for f in stored])
+    stored = file_schemas(spark, [(paths[0], paths[0])]).collect()
+    if stored and stored[0].ERROR:
+        raise ValueError(f"no layout in {paths[0]}: {stored[0].ERROR}")
+    unit = time_unit and f"time{64 if time_unit in ('us', 'ns') else 32}[{time_unit}]"
+    times = ("time32[", "time64[")
+    return scan_layout(spark, paths, [(c.COLUMN, c.DTYPE, unit if unit and c.STORED.startswith(times) else c.STORED) for c in stored])
+
+
+def scan_layout(spark: SparkSession, paths: Sequence[str], layout: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Scan files that share a layout: column name, Spark type and stored type, as the footer audit gives them.
+
+    Times of day come back as ``long`` microseconds, further digits cut off.
+    The files are opened by Spark alone, so they may lie on any storage it reads.
+    """
+    schema = T.StructType.fromDDL(", ".join(f"`{name}` {dtype}" for name, dtype, _ in layout))
     df = spark.read.schema(schema).parquet(*paths)
-    to_micros = {}
-    for f in stored:
-        if str(f.type).startswith("time"):
-            unit = time_unit or getattr(f.type, "unit", "us")
-            if unit == "ns":
-                to_micros[f.name] = F.floor(F.col(f.name) / F.lit(1000)).cast("long")
-            elif unit in ("s", "ms"):
-                to_micros[f.name] = F.col(f.name) * F.lit(1_000_000 if unit == "s" else 1000)
-    return df.withColumns(to_micros) if to_micros else df
+    scale = {"time32[s]": lambda c: c * 1_000_000, "time32[ms]": lambda c: c * 1000, "time64[ns]": lambda c: F.floor(c / 1000)}
+    return df.withColumns({name: scale[stored](F.col(name)).cast("long") for name, _, stored in layout if stored in scale})

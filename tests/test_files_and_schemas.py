@@ -163,3 +163,11 @@ def test_clustered_partitioned_write_keeps_rows_and_sorts_files(spark):
             keys = pq.read_table(os.path.join(folder, f), columns=["SYM", "T"]).to_pylist()
             pairs = [(r["SYM"], r["T"]) for r in keys]
             assert pairs == sorted(pairs)
+
+
+def test_rewritten_files_hold_a_bounded_number_of_rows(spark):
+    from tapekit.sources.sinks import rechunk_parquet
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rechunk_parquet(spark.range(1000).coalesce(2), target, rows_per_file=70)
+    sizes = [pq.read_metadata(os.path.join(target, f)).num_rows for f in os.listdir(target) if f.endswith(".parquet")]
+    assert sum(sizes) == 1000 and max(sizes) == 70

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapekit.functions.clock import event_ts, strict_date, strict_time_micros, time_parts
@@ -9,7 +10,8 @@ from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_
 from tapekit.operators.conform import reconcile_row_counts
 from tapekit.operators.measures import (arrival_mid, forward_mid, liquidity_stats, metric_distribution,
                                         microstructure_summary, vwap)
-from tapekit.operators.selection import count_by_stage, filter_tickers, null_count_by_stage, union_results
+from tapekit.operators.activity import semi_join_universe, symbol_universe, top_symbols_by_volume
+from tapekit.operators.selection import count_by_stage, filter_tickers, null_count_by_stage, trades_for_quotes, union_results
 
 
 def test_symbol_forms(spark):
@@ -123,3 +125,18 @@ def test_quote_interval_summary_edges(spark):
     assert got == {(d1, 10): (1, 1, 700_000.0, 700_000.0, 700_000, 1),
                    (d1, 11): (3, 2, long_gap / 2, long_gap / 2, long_gap, 1),
                    (d2, 10): (1, 0, None, None, None, 0)}
+
+
+def test_trades_of_listed_quotes_come_newest_quote_first(spark):
+    rows = [("AA", "", None, i, None if i == 3 else 1.0, i // 2, 1.0, 2.0) for i in range(10)] + [("BB", "", None, 99, 1.0, 4, 1.0, 2.0)]
+    merged = spark.createDataFrame(rows, "SYM_ROOT string, SYM_SUFFIX string, TS timestamp_ntz, TR_SEQNUM long, PRICE double, QU_SEQNUM long, BID double, ASK double")
+    listed = spark.createDataFrame([(1,), (4,), (4,), (77,)], "QU_SEQNUM long")
+    got = [(r.RANK, r.TR_SEQNUM) for r in trades_for_quotes(merged, "aa", listed, n=3).collect()]
+    assert got == [(1, 8), (2, 9), (3, 2)]
+
+
+def test_an_empty_leaderboard_is_an_error(spark):
+    trades = spark.createDataFrame([("aa", None, 5)], "SYM_ROOT string, SYM_SUFFIX string, SIZE long")
+    assert semi_join_universe(trades, symbol_universe(top_symbols_by_volume(trades))).count() == 1
+    with pytest.raises(Exception, match="leaderboard is empty"):
+        semi_join_universe(trades, symbol_universe(top_symbols_by_volume(trades.where("SIZE > 9")))).count()

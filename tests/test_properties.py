@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapekit.operators.asof import asof_join
 from tapekit.operators.ordered import shift_within_groups
+from tapekit.operators import quantiles
 from tapekit.operators.quantiles import exact_quantiles
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -108,6 +109,19 @@ def test_exact_median_with_a_hot_group_and_few_distinct_values(spark):
     assert got == pytest.approx(float(np.median(xs)))
 
 
+@settings(SETTINGS, max_examples=5)
+@given(xs=st.lists(st.integers(-4, 40).map(float), min_size=30, max_size=200), q=st.sampled_from([0.1, 0.5, 0.9]))
+def test_exact_quantile_when_brackets_miss_or_groups_are_large(spark, monkeypatch, xs, q):
+    df = spark.createDataFrame([(g, x) for x in xs for g in "gh"] + [("one", 1.0)], "g string, v double")
+    narrow = {r.g: r.m for r in exact_quantiles(df, ["g"], {"v": "m"}, q=q, accuracy=10, gather=5).collect()}
+    with monkeypatch.context() as patch:
+        first = F.percentile_approx  # brackets that lie at the wrong end
+        patch.setattr(quantiles.F, "percentile_approx", lambda v, at, accuracy: first(v, [0.97, 0.99] if len(at) == 2 else at, accuracy))
+        missed = {r.g: r.m for r in exact_quantiles(df, ["g"], {"v": "m"}, q=q).collect()}
+    want = float(np.quantile(xs, q))
+    assert narrow == missed == {"g": pytest.approx(want), "h": pytest.approx(want), "one": 1.0}
+
+
 @SETTINGS
 @given(rows=groups, width=st.sampled_from([3, 7, 100]))
 def test_positions_equal_row_number_over_whole_groups(spark, rows, width):
