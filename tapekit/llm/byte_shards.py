@@ -17,6 +17,8 @@ from tapekit.session import stage
 LOW_BITS = 24
 PROBES = 4096
 BLOCK_BYTES = 512 << 20
+#: Equal texts stay together up to this share of a part, or if they are this few.
+WHOLE_SHARE, WHOLE_ROWS = 0.05, 4
 
 
 def sort_key(text: Column, doc_id: Column) -> Column:
@@ -36,17 +38,18 @@ class Bracket:
     def nearest(self) -> tuple[int, int, int]:
         return min(self.low, self.high, key=lambda end: abs(end[1] - self.target))
 
-    def settled(self, tolerance: float) -> bool:
-        return (abs(self.nearest()[1] - self.target) <= tolerance or self.high[2] - self.low[2] <= 1
-                or self.high[0] - self.low[0] <= 1)
+    def settled(self, tolerance: float, whole: float) -> bool:
+        n_bytes, n_rows = self.high[1] - self.low[1], self.high[2] - self.low[2]
+        one_text = self.high[0] - self.low[0] == 1 << LOW_BITS
+        return (abs(self.nearest()[1] - self.target) <= tolerance or n_rows <= 1 or self.high[0] - self.low[0] <= 1
+                or one_text and (n_bytes <= whole or n_rows <= WHOLE_ROWS))
 
     def probes(self, count: int) -> Iterator[int]:
-        """Keys inside the bracket, between groups of equal texts while it spans many of them."""
-        step = max(1, (self.high[0] - self.low[0]) // (count + 1))
+        """Keys inside the bracket, between groups of equal texts until only one group is left in it."""
+        unit = 1 << LOW_BITS if self.high[0] - self.low[0] > 1 << LOW_BITS else 1
+        step = max(1, (self.high[0] - self.low[0]) // unit // (count + 1))
         for i in range(1, count + 1):
-            key = self.low[0] + i * step
-            key = key >> LOW_BITS << LOW_BITS if step >> LOW_BITS else key
-            if self.low[0] < key < self.high[0]:
+            if (key := self.low[0] + i * step * unit) < self.high[0]:
                 yield key
 
 
@@ -78,8 +81,8 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[
     n_bytes, n_rows = _below(keys, np.zeros(0, np.int64))
     total, rows = int(n_bytes[-1]), int(n_rows[-1])
     brackets = [Bracket(total * i / parts, high=(1 << 63, total, rows)) for i in range(1, parts)]
-    allowed = tolerance * total / parts
-    while unsettled := [b for b in brackets if not b.settled(allowed)]:
+    allowed, whole = tolerance * total / parts, WHOLE_SHARE * total / parts
+    while unsettled := [b for b in brackets if not b.settled(allowed, whole)]:
         probes = sorted({key for b in unsettled for key in b.probes(max(3, PROBES // len(unsettled)))})
         n_bytes, n_rows = _below(keys, np.array(probes, np.int64))
         known = list(zip(probes, n_bytes.tolist(), n_rows.tolist()))
@@ -95,8 +98,8 @@ def shard_by_bytes(docs: DataFrame, size: Column, shards: int = 16, tolerance: f
 
     ``docs`` needs ``doc_id`` and ``text``; columns named ``shard`` and ``slot``
     are replaced. Rows are ordered by a hash of their text, so equal texts meet
-    in one shard unless they are so many that a shard's end has to fall among
-    them. Null texts and ids are values like others, exact repeats of a row
+    in one shard unless they are more than a few and fill so much of a shard that
+    its end has to fall among them. Null texts and ids are values like others, exact repeats of a row
     stay separate rows. With fewer documents than shards some shards are empty.
 
     Large shards are cut into blocks of about ``BLOCK_BYTES``, so no task sorts
@@ -106,7 +109,7 @@ def shard_by_bytes(docs: DataFrame, size: Column, shards: int = 16, tolerance: f
     keys = stage(docs.select(key.alias("key"), size.cast("long").alias("size")), "shard-keys")
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     blocks = min(4096, max(1, -(-total // shards // BLOCK_BYTES)))
-    ends = find_splitters(keys, shards * blocks, tolerance * blocks)
+    ends = find_splitters(keys, shards * blocks, min(tolerance * blocks, 0.5))  # a share of a block
     starts = np.array([0, *(x[2] for x in ends)])
     cuts = np.array([min(x[0], (1 << 63) - 1) for x in ends], np.int64)
 

@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 from tapekit.llm.packed_text import BLOCK_BYTES, Block, blocks, mix
 
 SLOT_BITS = 21
-MAX_LANGUAGES = 64
+#: Languages that share a 64-bit word of a slot.
+WORD = 64
 
 _LETTER = np.full(256, 0x20, np.uint8)
 _LETTER[0x80:] = np.arange(0x80, 0x100)
@@ -41,7 +42,10 @@ def _slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """One Bloom filter per language, sliced so that a slot holds the bits of all languages."""
+    """One Bloom filter per language, sliced so that a slot holds the bits of all languages.
+
+    ``masks`` has a row of slots for every 64 languages.
+    """
 
     languages: tuple[str, ...]
     fallback: int
@@ -50,17 +54,18 @@ class LanguageFilters:
     @cached_property
     def by_chance(self) -> np.ndarray:
         """Share of unknown n-grams that each language's filter lets through."""
-        return np.array([np.mean(self.masks & np.uint64(1 << i) != 0) ** 2 for i in range(len(self.languages))])
+        return np.array([np.mean(self.masks[i // WORD] & np.uint64(1 << i % WORD) != 0) ** 2 for i in range(len(self.languages))])
 
     def predict(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language and its share of all languages' corrected hits, per text."""
         codes, bounds = letter_grams(block)
         first, second = _slots(codes)
-        masks = self.masks[first] & self.masks[second]
         count = np.maximum(np.diff(bounds), 1)
         shares = np.zeros((len(self.languages), len(count)))
         for i in range(len(self.languages)):
-            bit = np.uint64(1 << i)
+            if i % WORD == 0:
+                masks = self.masks[i // WORD][first] & self.masks[i // WORD][second]
+            bit = np.uint64(1 << i % WORD)
             hits = np.concatenate([[0], np.cumsum(masks & bit != 0)])
             by_chance = self.by_chance[i]
             shares[i] = np.maximum(0, ((hits[bounds[1:]] - hits[bounds[:-1]]) / count - by_chance) / max(1 - by_chance, 1e-9))
@@ -75,14 +80,14 @@ def fit_languages(texts: DataFrame, sample: int = 2000, share: float = 0.25) ->
     At most ``sample`` different texts of a language are used, those with the
     smallest hash; null texts and languages are left out. A language contains an n-gram
     if it uses it at least ``share`` times as often as the language that uses
-    it most. The 64 languages with the most texts are told apart.
+    it most. Other columns are ignored.
     """
-    texts = texts.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    texts = texts.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = tuple(sorted(row["lang"] for row in sizes))
     if not languages:
-        return LanguageFilters(("und",), 0, np.zeros(1 << SLOT_BITS, np.uint64))
-    hashes = texts.where(F.col("lang").isin(*languages)).select("lang", F.xxhash64("text").alias("hash")).distinct()
+        return LanguageFilters(("und",), 0, np.zeros((1, 1 << SLOT_BITS), np.uint64))
+    hashes = texts.select("lang", F.xxhash64("text").alias("hash")).distinct()
     order = Window.partitionBy("lang").orderBy("hash")
     last = hashes.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).groupBy("lang").agg(F.max("hash").alias("last"))
     chosen = texts.join(F.broadcast(last), "lang").where(F.xxhash64("text") <= F.col("last")).select("lang", "text").distinct()
@@ -92,19 +97,20 @@ def fit_languages(texts: DataFrame, sample: int = 2000, share: float = 0.25) ->
             for rows, block in blocks(batch, "text"):
                 codes, bounds = letter_grams(block)
                 lang = np.searchsorted(languages, rows.column(0).to_numpy(zero_copy_only=False).astype(str))
-                pairs, count = np.unique(codes.astype(np.int64) << 6 | np.repeat(lang, np.diff(bounds)), return_counts=True)
+                pairs, count = np.unique(codes.astype(np.int64) << 24 | np.repeat(lang, np.diff(bounds)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(count)], ["pair", "n"])
 
     counts = chosen.repartition("lang", F.xxhash64("text") % 16).mapInArrow(run, "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")).where("n > 1")
-    counts = counts.select(F.shiftright("pair", 6).alias("gram"), F.col("pair").bitwiseAND(F.lit(63)).alias("lang"), "n")
+    counts = counts.select(F.shiftright("pair", 24).alias("gram"), F.col("pair").bitwiseAND(F.lit((1 << 24) - 1)).alias("lang"), "n")
     rates = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("all")), "lang").withColumn("rate", F.col("n") / F.col("all"))
     most = rates.groupBy("gram").agg(F.max("rate").alias("most"))
     members = rates.join(most, "gram").where(F.col("rate") >= share * F.col("most"))
     slots = members.select("gram", "lang").toPandas()
-    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+    masks = np.zeros((-(-len(languages) // WORD), 1 << SLOT_BITS), np.uint64)
+    word, bit = np.divmod(slots["lang"].to_numpy(np.int64), WORD)
     for at in _slots(slots["gram"].to_numpy(np.int64).astype(np.uint64)):
-        np.bitwise_or.at(masks, at, np.uint64(1) << slots["lang"].to_numpy(np.int64).astype(np.uint64))
+        np.bitwise_or.at(masks, (word, at), np.uint64(1) << bit.astype(np.uint64))
     return LanguageFilters(languages, languages.index(sizes[0]["lang"]), masks)
 
 

@@ -182,7 +182,9 @@ def segment(block: Block, seeds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray
     taken, n_pieces = [], np.zeros(len(starts), np.int64)
     while len(active):
         draws = mix(draws + np.uint64(0x9E3779B97F4A7C15))
-        edge = np.searchsorted(steps, state + (draws >> np.uint64(12)) * 2.0**-52, "right")
+        # Far along a block the sum may round up to the next place, whose edges are others.
+        at = np.minimum(state + (draws >> np.uint64(12)) * 2.0**-52, np.nextafter(state + 1.0, 0.0))
+        edge = np.searchsorted(steps, at, "right")
         taken.append((active, piece[edge]))
         n_pieces[active] += 1
         state = source[edge]
@@ -236,14 +238,15 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, sharpness: fl
 
 
 def _restored(block: Block, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each text came back byte for byte; ``data`` has one more byte in front of each filled text."""
     filled = np.diff(bounds) > 0
     body = np.ones(len(data), bool)
     body[bounds[:-1][filled]] = False
-    right = (np.diff(bounds) - filled) == np.diff(block.bounds)
-    if right.all():
-        wrong = np.concatenate([[0], np.cumsum(data[body] != block.data)])
-        right = wrong[block.bounds[1:]] == wrong[block.bounds[:-1]]
-    return right
+    sizes, ours = np.diff(bounds) - filled, np.diff(block.bounds)
+    right = sizes == ours
+    wrong = np.insert(np.cumsum(data[body][np.repeat(right, sizes)] != block.data[np.repeat(right, ours)]), 0, 0)
+    ends = np.cumsum(np.where(right, ours, 0))
+    return right & (wrong[ends] == wrong[ends - np.where(right, ours, 0)])
 
 
 def decode_pieces(docs: DataFrame, pieces: Column, model_file: str) -> Column:

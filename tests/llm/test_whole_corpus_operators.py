@@ -153,3 +153,34 @@ def test_repeated_bytes_of_the_odd_table(spark, data_root):
 
 def test_no_texts_have_no_repeats(spark):
     assert byte_buckets.drop_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    from tapekit.llm.language_bits import fit_languages, language_of
+    pick = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"l{i:02}": ["".join(pick.choices(letters, k=6)) for _ in range(12)] for i in range(80)}
+    rows = [(" ".join(pick.choices(own, k=40)), lang, "x") for lang, own in words.items() for _ in range(4)]
+    texts = spark.createDataFrame(rows, "text string, lang string, last string")
+    filters = fit_languages(texts)
+    found = texts.select("lang", language_of(F.col("text"), filters)["lang"].alias("found")).collect()
+    assert len(filters.languages) == 80 and all(r.lang == r.found for r in found)
+
+
+def test_few_equal_texts_share_a_shard(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    shards = {}
+    for r in jobs.even_shards(spark, folder).join(spark.read.parquet(os.path.join(folder, "documents.parquet")), "doc_id").where("text IS NOT NULL").collect():
+        shards.setdefault(r.text, []).append(r.shard)
+    assert any(len(s) > 1 for s in shards.values()) and all(len(set(s)) == 1 for s in shards.values() if len(s) <= 4)
+
+
+def test_restored_texts_are_compared_one_by_one():
+    import pyarrow as pa
+
+    from tapekit.llm.packed_text import Block
+    from tapekit.llm.piece_lattice import _restored
+    decoded = ["_abc", "_abX", "", "_ab", "_é"]
+    data = np.frombuffer("".join(decoded).encode(), np.uint8)
+    bounds = np.cumsum([0, *(len(t.encode()) for t in decoded)])
+    assert _restored(Block(pa.array(["abc", "abc", "", "abc", "é"])), data, bounds).tolist() == [True, False, True, False, True]
