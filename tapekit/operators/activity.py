@@ -55,10 +55,9 @@ def symbol_universe(leaderboard: DataFrame) -> DataFrame:
     An empty leaderboard is an error when the universe is read: what follows
     would be empty as well, and look like a quiet day.
     """
-    symbols = normalize_symbols(leaderboard.select(*SYMBOL)).distinct().withColumn("__listed", F.lit(True))
-    one = leaderboard.sparkSession.range(1).select()
-    empty = F.raise_error(F.lit("the volume leaderboard is empty")).cast("string")
-    return one.join(symbols, how="left", on=F.lit(True)).select(*(F.when(F.col("__listed"), F.col(c)).otherwise(empty).alias(c) for c in SYMBOL))
+    listed = normalize_symbols(leaderboard.select(*SYMBOL)).agg(F.collect_set(F.struct(*SYMBOL)).alias("__listed"))
+    empty = F.raise_error(F.lit("the volume leaderboard is empty"))
+    return listed.select(F.explode(F.when(F.size("__listed") > 0, F.col("__listed")).otherwise(empty)).alias("__symbol")).select("__symbol.*")
 
 
 def semi_join_universe(df: DataFrame, universe: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
