@@ -115,11 +115,10 @@ def extract_universe(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     board = stage(activity.top_symbols_by_volume(t, n), "board")
     universe = activity.symbol_universe(board)
     out = output_path(spark, "extract_universe")
-    # Clustering reads its input twice, so what is kept is staged first and the
-    # tick tables are scanned once. With the time in the key, a symbol's day is split.
+    # With the time in the key, a symbol's day is split. Clustering reads its input
+    # twice, so the kept quotes are staged first and the large table is scanned once.
     order = [*SYMBOL, "TIME_M"]
-    kept_trades = stage(activity.semi_join_universe(t, universe), "universe-trades")
-    sink_parquet(kept_trades, f"{out}/trades", partition_by=["DATE"], cluster_by=order)
+    sink_parquet(activity.semi_join_universe(t, universe), f"{out}/trades", partition_by=["DATE"], cluster_by=order)
     kept_quotes = stage(activity.semi_join_universe(q, universe), "universe-quotes")
     sink_parquet(kept_quotes, f"{out}/quotes", partition_by=["DATE"], cluster_by=order)
     # Quote counts come from the kept quotes just written (two columns of the
