@@ -160,10 +160,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     hits = _agreeing_runs(pairs).withColumn("done", F.coalesce(F.max("last").over(before), F.lit(-1))).groupBy(*ROW).agg(
         F.sum(F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, "done"))).alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("item_ids"))
-    order = Window.partitionBy(*pair).orderBy("shift", "at")
-    near = met.withColumn("step", F.col("shift") - F.lag("shift").over(order)).withColumn(
-        "apart", F.abs(F.col("at") - F.lag("at").over(order))).where(
-        (F.col("step") <= slack) & F.col("apart").between(1, window - 1)).groupBy(*ROW).agg(
+    close = Window.partitionBy(*pair).orderBy("shift").rangeBetween(-slack, 0)
+    near = met.withColumn("others", F.collect_set("at").over(close)).where(
+        F.exists("others", lambda other: F.abs(F.col("at") - other).between(1, window - 1))).groupBy(*ROW).agg(
         F.sort_array(F.collect_set("item")).alias("near_item_ids"))
 
     nothing = F.array().cast("array<string>")

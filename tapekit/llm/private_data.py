@@ -25,8 +25,8 @@ FORMATS = {
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Tokens of 6 to 64 characters with a digit among them, candidates for identifiers of other formats.
-CANDIDATE = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z@._%+-]*+[0-9])[A-Za-z0-9@._%+-]{6,64}+(?![A-Za-z0-9@._%+-])"
+#: Tokens of six characters or more with a digit among them, candidates for identifiers of other formats.
+CANDIDATE = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z@._%+-]*+[0-9])[A-Za-z0-9@._%+-]{6,}+"
 
 
 def _holds(kind: str, value: Column) -> Column:
@@ -66,26 +66,29 @@ def _with_spans(docs: DataFrame, name: str, pattern: str) -> DataFrame:
     return docs.withColumn(name, _located(F.col("found"), F.col("gaps"))).drop("found", "gaps")
 
 
-def learn_contexts(tokens: DataFrame, rounds: int = 3, support: int = 5) -> DataFrame:
+def learn_contexts(tokens: DataFrame, threshold: float = 0.8, rounds: int = 6, support: int = 5) -> DataFrame:
     """Score lexical patterns by the identifiers they surround; returns ``pattern, trust``.
 
     ``tokens(token, seed, patterns)`` holds candidate tokens and the patterns
     around them; ``seed`` is true for a known identifier, false for a token
-    that looks like one but fails its check, and null for an unknown format. A
-    pattern is trusted as much as its tokens on average, a token of unknown
-    format as much as its patterns on average. Patterns that do not surround at
-    least ``support`` different known identifiers are dropped.
+    that looks like one but fails its check, and null for an unknown format.
+    Each round judges the patterns that surround at least ``support`` different
+    identifiers: a pattern is trusted as much as its tokens on average, a token
+    of unknown format as much as its judged patterns on average. A token
+    trusted to ``threshold`` is an identifier for the next round, so what is
+    found leads to further patterns.
     """
     edges = stage(tokens.select("token", "seed", F.explode("patterns").alias("pattern")).groupBy("token", "pattern").agg(
         F.max("seed").alias("seed")), "token-patterns")
-    grounded = edges.groupBy("pattern").agg(F.count_if(F.coalesce("seed", F.lit(False))).alias("n")).where(F.col("n") >= support).select("pattern")
-    edges = stage(edges.join(grounded, "pattern"), "grounded-patterns")
-    believed = edges.select("token", "pattern", F.coalesce(F.col("seed").cast("double"), F.lit(0.0)).alias("belief"))
+    frequent = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= support).select("pattern")
+    edges = stage(edges.join(frequent, "pattern"), "frequent-patterns")
+    believed = edges.select("pattern", F.coalesce(F.col("seed").cast("double"), F.lit(0.0)).alias("belief"))
     for _ in range(rounds):
-        trust = stage(believed.groupBy("pattern").agg(F.avg("belief").alias("trust")), "pattern-trust")
+        trust = stage(believed.groupBy("pattern").agg(
+            F.avg("belief").alias("trust"), F.count_if(F.col("belief") >= threshold).alias("n")).where(F.col("n") >= support).drop("n"), "pattern-trust")
         beliefs = edges.where("seed IS NULL").join(trust, "pattern").groupBy("token").agg(F.avg("trust").alias("belief"))
         believed = edges.join(beliefs, "token", "left").select(
-            "token", "pattern", F.coalesce(F.col("seed").cast("double"), "belief", F.lit(0.0)).alias("belief"))
+            "pattern", F.coalesce(F.col("seed").cast("double"), "belief", F.lit(0.0)).alias("belief"))
     return trust
 
 
@@ -99,10 +102,11 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     have none. Other columns are ignored, repeated rows get equal spans.
 
     Learned spans have the kind ``id``. The known formats are the seeds: the
-    words next to them become patterns, and a token of unknown format with a
-    digit in it counts as an identifier if the patterns around it are trusted
-    to ``threshold`` on average. Only spans and their neighbouring words are
-    shuffled, never texts.
+    words next to them become patterns, and a token of unknown format, of six
+    characters or more with a digit among them, counts as an identifier if the
+    patterns around it are trusted to ``threshold`` on average. Identifiers
+    found that way are seeds for further patterns. Only spans and their
+    neighbouring words are shuffled, never texts.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     for kind in KINDS:
@@ -112,8 +116,8 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     formatted = F.concat(*(F.transform(kind, lambda span: F.struct(span["start"], span["end"])) for kind in KINDS))
 
     def around(span: Column) -> Column:
-        left = F.lower(F.regexp_extract(F.right(span["before"], F.lit(40)), r"(\S+)\s*$", 1))
-        right = F.lower(F.regexp_extract(F.left(span["after"], F.lit(40)), r"^\s*(\S+)", 1))
+        left = F.lower(F.regexp_extract(span["before"], r"(?<!\S)(\S++)\s*+$", 1))
+        right = F.lower(F.regexp_extract(span["after"], r"^\s*+(\S++)", 1))
         return F.filter(F.array(F.when(left != "", F.concat(F.lit("after "), left)), F.when(right != "", F.concat(F.lit("before "), right))), F.isnotnull)
 
     tokens = F.transform("tokens", lambda s: F.struct(s["start"], s["end"], F.xxhash64(s["value"]).alias("token"), around(s).alias("patterns")))
@@ -124,7 +128,7 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     each = found.where(F.size("tokens") > 0).select("doc_id", "text_key", "base", "formatted", F.explode("tokens").alias("t")).select(
         "doc_id", "text_key", "t.*", F.when(overlaps("base"), True).when(overlaps("formatted"), False).alias("seed"))
-    trust = learn_contexts(each)
+    trust = learn_contexts(each, threshold)
     new = each.where("seed IS NULL").select("doc_id", "text_key", "start", "end", F.explode("patterns").alias("pattern")).join(
         trust, "pattern").groupBy("doc_id", "text_key", "start", "end").agg(F.avg("trust").alias("trust")).where(F.col("trust") >= threshold)
     new = new.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
