@@ -46,28 +46,26 @@ def _with_best(df: DataFrame, standing: str, out: str) -> DataFrame:
     return df.withColumn(out, best).drop("__bid", "__ask")
 
 
-def best_quotes(quotes: DataFrame, exchanges: Sequence[str] | None = None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """One row per symbol, day and time at which the best bid or offer or its size changes, as it stands after that time.
+def market_states(quotes: DataFrame, exchanges: Sequence[str], bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """The market after every quoted time of a symbol and day.
 
-    Of an exchange's quotes at one time the highest sequence number counts (null
-    lowest), then the highest prices and sizes. Prices must be above 0; a side
-    without any is null. The first quoted time of a day always gives a row. Quotes
-    without a date, time or exchange are ignored. Repeated rows change nothing.
+    ``STANDING`` holds the current quote of each of ``exchanges``, ``BEST`` the best
+    prices, ``BEFORE`` those just before (null at the ``FIRST`` time of the day) and
+    ``UNTIL`` the next quoted time of the day.
     """
-    exchanges = exchange_codes(quotes) if exchanges is None else exchanges
-    if not exchanges:
-        exchanges = [""]  # an empty table
     named = {f"at{i}": code for i, code in enumerate(exchanges)}
     quotes = normalize_symbols(quotes.select(*DAY, "TIME_M", "EX", *_QUOTE)).dropna(subset=["DATE", "TIME_M", "EX"])
     quotes = quotes.withColumn("BUCKET", F.floor(F.col("TIME_M") / bucket_us))
     key = [*DAY, "BUCKET"]
 
     quote = F.struct("BID", "BIDSIZ", "ASK", "ASKSIZ")
-    last = quotes.groupBy(*key, "EX").agg(F.max(F.struct("TIME_M", *_QUOTE)).alias("LAST")).select(*key, "EX", "LAST.*").select(*key, "EX", quote.alias("QUOTE"))
-    ends = last.groupBy(*key).agg(*(F.first(F.when(F.col("EX") == code, F.col("QUOTE")), ignorenulls=True).alias(c) for c, code in named.items()))
+    last = quotes.groupBy(*key, "EX").agg(F.min("TIME_M").alias("STARTS"), F.max(F.struct("TIME_M", *_QUOTE)).alias("LAST"))
+    last = last.select(*key, "EX", "STARTS", "LAST.*").select(*key, "EX", "STARTS", quote.alias("QUOTE"))
+    ends = last.groupBy(*key).agg(F.min("STARTS").alias("STARTS"), *(F.first(F.when(F.col("EX") == code, F.col("QUOTE")), ignorenulls=True).alias(c) for c, code in named.items()))
     days = Window.partitionBy(*DAY).orderBy("BUCKET")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    begun = ends.select(*key, (F.row_number().over(days) == 1).alias("OPENS"), F.array(*(F.last(c, ignorenulls=True).over(earlier) for c in named)).alias("HELD"))
+    begun = ends.select(*key, (F.row_number().over(days) == 1).alias("OPENS"), F.lead("STARTS").over(days).alias("FOLLOWS"),
+                        F.array(*(F.last(c, ignorenulls=True).over(earlier) for c in named)).alias("HELD"))
     begun = _with_best(begun, "HELD", "BEGUN")
 
     order = Window.partitionBy(*key).orderBy("TIME_M", *(F.col(c).asc_nulls_first() for c in _QUOTE))
@@ -79,5 +77,47 @@ def best_quotes(quotes: DataFrame, exchanges: Sequence[str] | None = None, bucke
     states = _with_best(states, "STANDING", "BEST")
     times = Window.partitionBy(*key).orderBy("TIME_M")
     first = F.row_number().over(times) == 1
-    states = states.select(*DAY, "TIME_M", "BEST", (first & F.col("OPENS")).alias("FIRST"), F.when(first, F.col("BEGUN")).otherwise(F.lag("BEST").over(times)).alias("BEFORE"))
+    return states.select(*DAY, "TIME_M", F.coalesce("NEXT", "FOLLOWS").alias("UNTIL"), "STANDING", "BEST", (first & F.col("OPENS")).alias("FIRST"),
+                         F.when(first, F.col("BEGUN")).otherwise(F.lag("BEST").over(times)).alias("BEFORE"))
+
+
+def best_quotes(quotes: DataFrame, exchanges: Sequence[str] | None = None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """One row per symbol, day and time at which the best bid or offer or its size changes, as it stands after that time.
+
+    Of an exchange's quotes at one time the highest sequence number counts (null
+    lowest), then the highest prices and sizes. Prices must be above 0; a side
+    without any is null. The first quoted time of a day always gives a row. Quotes
+    without a date, time or exchange are ignored. Repeated rows change nothing.
+    """
+    exchanges = exchange_codes(quotes) if exchanges is None else exchanges
+    states = market_states(quotes, exchanges or [""], bucket_us)  # an empty table has no exchange
     return states.where(F.col("FIRST") | ~F.col("BEST").eqNullSafe(F.col("BEFORE"))).select(*DAY, "TIME_M", "BEST.*")
+
+
+def price_leadership(quotes: DataFrame, open_us: int, close_us: int, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """How long each exchange showed the best price of a symbol between two times of a day, and how often it bettered it.
+
+    One row per symbol, day and quoting exchange. Only the exchanges at the best
+    price of a moment become rows before they are summed up.
+    """
+    def showing(side: str) -> Column:
+        return F.transform("STANDING", lambda q: F.coalesce(q[side] == F.col(f"BEST.BEST_{side}"), F.lit(False)))
+
+    exchanges = exchange_codes(quotes)
+    states = market_states(quotes, exchanges or [""], bucket_us)
+    lasted = F.least(F.coalesce("UNTIL", F.lit(close_us)), F.lit(close_us)) - F.greatest("TIME_M", F.lit(open_us))
+    states = states.withColumns({"US": F.greatest(F.lit(0), lasted), "OPEN": F.col("TIME_M").between(open_us, close_us - 1)})
+    bettered = {"BID": F.col("BEST.BEST_BID") > F.col("BEFORE.BEST_BID"), "ASK": F.col("BEST.BEST_ASK") < F.col("BEFORE.BEST_ASK")}
+    gains = [(F.col("OPEN") & ~F.col("FIRST") & F.coalesce(better, F.lit(False))).alias(f"{side}_GAIN") for side, better in bettered.items()]
+    states = states.select(*DAY, "US", *gains, *(showing(side).alias(f"AT_{side}") for side in bettered)).where("US > 0 OR BID_GAIN OR ASK_GAIN")
+    alone = [(F.size(F.filter(f"AT_{side}", lambda x: x)) == 1).alias(f"{side}_ALONE") for side in bettered]
+    codes = F.array(*map(F.lit, exchanges or [""]))
+    each = F.filter(F.arrays_zip(codes.alias("EX"), "AT_BID", "AT_ASK"), lambda e: e["AT_BID"] | e["AT_ASK"])
+    each = states.select(*DAY, "US", "BID_GAIN", "ASK_GAIN", *alone, F.explode(each).alias("E")).select("*", "E.*")
+    us = lambda when: F.sum(F.when(when, F.col("US")).otherwise(0))
+    led = each.groupBy(*DAY, "EX").agg(
+        us(F.col("AT_BID")).alias("AT_BID_US"), us(F.col("AT_ASK")).alias("AT_ASK_US"),
+        us(F.col("AT_BID") & F.col("BID_ALONE")).alias("SOLE_BID_US"), us(F.col("AT_ASK") & F.col("ASK_ALONE")).alias("SOLE_ASK_US"),
+        F.count_if(F.col("AT_BID") & F.col("BID_GAIN")).alias("BID_GAINS"), F.count_if(F.col("AT_ASK") & F.col("ASK_GAIN")).alias("ASK_GAINS"))
+    quoting = normalize_symbols(quotes.select(*DAY, "TIME_M", "EX")).dropna(subset=["DATE", "TIME_M", "EX"]).select(*DAY, "EX").distinct()
+    return quoting.join(led, [*DAY, "EX"], "left").na.fill(0)

@@ -117,3 +117,26 @@ def positions_within_groups(
     return (x.join(starts, [*group_by, b])
             .withColumn(out, F.col(_START) + F.col(_RN))
             .drop(b, _RN, _START))
+
+
+def running_totals(
+    df: DataFrame,
+    *,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    totals: dict[str, str],
+    stage_name: str = "running-totals",
+) -> DataFrame:
+    """Add the sums of ``totals`` (column -> new name) up to and including each
+    row in ``order_by`` within ``group_by``: sums inside ``(group, bucket)``
+    plus what the earlier buckets hold, so no task holds a whole group.
+    ``bucket`` must not decrease along ``order_by``.  The input is staged once."""
+    group_by, b = list(group_by), "__b"
+    x = stage(df.withColumn(b, bucket), stage_name)
+    earlier = Window.partitionBy(*group_by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sums = x.groupBy(*group_by, b).agg(*(F.sum(c).alias(f"__{out}") for c, out in totals.items()))
+    starts = sums.select(*group_by, b, *(F.sum(f"__{out}").over(earlier).alias(f"__{out}") for out in totals.values()))
+    within = Window.partitionBy(*group_by, b).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumns({out: F.sum(c).over(within) for c, out in totals.items()}).join(starts, [*group_by, b])
+    return x.select(*df.columns, *(F.coalesce(F.col(out) + F.col(f"__{out}"), F.col(out)).alias(out) for out in totals.values()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapekit.functions.symbols import normalize_symbols
 from tapekit.operators.asof import DEFAULT_BUCKET_US
 from tapekit.operators.latest import latest_before
-from tapekit.operators.market import DAY, best_quotes
+from tapekit.operators.market import DAY, best_quotes, price_leadership
 from tapekit.operators.ordered import shift_within_groups
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.session import output_path, stage
@@ -23,7 +23,7 @@ lasting AS (SELECT *, lead(TIME_M) OVER (PARTITION BY SYM_ROOT, SYM_SUFFIX, DATE
             FROM (SELECT * FROM qn QUALIFY row_number() OVER (
                       PARTITION BY SYM_ROOT, SYM_SUFFIX, DATE, EX, TIME_M
                       ORDER BY QU_SEQNUM DESC NULLS LAST, BID DESC, ASK DESC, BIDSIZ DESC, ASKSIZ DESC) = 1)),
-standing AS (SELECT t.*, CASE WHEN BID > 0 AND NOT isnan(BID) THEN BID END AS BID, BIDSIZ,
+standing AS (SELECT t.*, EX, CASE WHEN BID > 0 AND NOT isnan(BID) THEN BID END AS BID, BIDSIZ,
                     CASE WHEN ASK > 0 AND NOT isnan(ASK) THEN ASK END AS ASK, ASKSIZ
              FROM (SELECT DISTINCT SYM_ROOT, SYM_SUFFIX, DATE, TIME_M FROM qn) t JOIN lasting q
                ON t.SYM_ROOT = q.SYM_ROOT AND t.SYM_SUFFIX = q.SYM_SUFFIX AND t.DATE = q.DATE
@@ -66,6 +66,20 @@ SELECT SYM_ROOT, SYM_SUFFIX, DATE, count(*)::BIGINT AS TRADES,
        sum(SIZE * 20000 * abs(PRICE - (A + B) / 2) / ((A + B) / 2)) FILTER (B <= A) / sum(SIZE) FILTER (B <= A) AS EFF_SPREAD_BPS
 FROM printed GROUP BY ALL"""
 
+EXCHANGE_PRICE_LEADERSHIP_SQL = "WITH" + BEST_QUOTES_CTE_SQL + f""",
+spans AS (SELECT SYM_ROOT, SYM_SUFFIX, DATE, TIME_M, TIME_M >= {OPEN_US} AND TIME_M < {CLOSE_US} AS OPEN,
+                 BEST_BID > lag(BEST_BID) OVER w AS BID_UP, BEST_ASK < lag(BEST_ASK) OVER w AS ASK_DOWN,
+                 greatest(0, least({CLOSE_US}, coalesce(lead(TIME_M) OVER w, {CLOSE_US})) - greatest({OPEN_US}, TIME_M)) AS US
+          FROM bests WINDOW w AS (PARTITION BY SYM_ROOT, SYM_SUFFIX, DATE ORDER BY TIME_M)),
+placed AS (SELECT *, coalesce(BID = BEST_BID, false) AS B, coalesce(ASK = BEST_ASK, false) AS A,
+                  count_if(BID = BEST_BID) OVER w AS NB, count_if(ASK = BEST_ASK) OVER w AS NA
+           FROM topped JOIN spans USING (SYM_ROOT, SYM_SUFFIX, DATE, TIME_M)
+           WINDOW w AS (PARTITION BY SYM_ROOT, SYM_SUFFIX, DATE, TIME_M))
+SELECT SYM_ROOT, SYM_SUFFIX, DATE, EX, coalesce(sum(US) FILTER (B), 0)::BIGINT AS AT_BID_US, coalesce(sum(US) FILTER (A), 0)::BIGINT AS AT_ASK_US,
+       coalesce(sum(US) FILTER (B AND NB = 1), 0)::BIGINT AS SOLE_BID_US, coalesce(sum(US) FILTER (A AND NA = 1), 0)::BIGINT AS SOLE_ASK_US,
+       count_if(B AND OPEN AND BID_UP)::BIGINT AS BID_GAINS, count_if(A AND OPEN AND ASK_DOWN)::BIGINT AS ASK_GAINS
+FROM placed GROUP BY ALL"""
+
 
 def national_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best bid and offer over all exchanges at every change, written partitioned by ``DATE``."""
@@ -110,3 +124,8 @@ def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(market & ((price == bid) | (price == ask))).alias("AT_BEST"), F.count_if(market & (price > bid) & (price < ask)).alias("INSIDE"),
         F.coalesce(F.sum(F.when(outside, F.col("SIZE"))), F.lit(0)).alias("OUTSIDE_VOLUME"),
         F.try_divide(F.sum(size * 20_000 * F.abs(price - middle) / middle), F.sum(size)).alias("EFF_SPREAD_BPS"))
+
+
+def exchange_price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how often each exchange showed the best bid or offer in the session, together with others and alone."""
+    return price_leadership(quotes(spark, data_dir), OPEN_US, CLOSE_US)
