@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark trims text in CSV files unless told otherwise.
 _EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -74,6 +75,15 @@ def sink_csv_per_key(df: DataFrame, path: str, key: str) -> None:
     df.withColumn(folder, F.col(key)).repartition(key).write.mode("overwrite").partitionBy(folder).options(**_EXACT_CSV).csv(path)
 
 
+def read_csv_per_key(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stack the files of :func:`sink_csv_per_key` by their contents alone; folder names add no column.
+
+    Spaces, tabs and line breaks in text come back as written, and an empty text is not null."""
+    empty = "\0"  # Spark reads both "" and nothing as null unless quoted blanks get a value of their own
+    rows = spark.read.schema(schema).options(**_EXACT_CSV, recursiveFileLookup=True, multiLine=True, enforceSchema=False, emptyValue=empty).csv(path)
+    return rows.na.replace(empty, "")
+
+
 def read_back(df: DataFrame, path: str) -> DataFrame:
     """Read a Parquet table written from ``df`` with ``df``'s own schema and
     column order (partition columns included)."""
