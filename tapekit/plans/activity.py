@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.clock import hour_of
@@ -172,8 +172,8 @@ def exchange_activity(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count_if(F.col("__t") == 1).alias("TRADES"),
                    F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long").alias("VOLUME"),
                    F.count_if(F.col("__t") == 0).alias("QUOTES")))
-    day = per_ex.groupBy("DATE").agg(F.sum("VOLUME").alias("__day"))
-    return per_ex.join(day, "DATE", "left").select(
+    day = F.sum("VOLUME").over(Window.partitionBy("DATE"))  # a few dozen exchanges a day
+    return per_ex.withColumn("__day", day).select(
         "EX", "DATE", "TRADES", "VOLUME", "QUOTES",
         F.try_divide(F.col("VOLUME").cast("double"), F.nullif(F.col("__day"), F.lit(0))).alias("VOLUME_SHARE"))
 
@@ -186,8 +186,8 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("TICKER", "DATE", "HOUR")
               .agg(F.count(F.lit(1)).alias("TRADES"),
                    F.coalesce(F.sum("SIZE"), F.lit(0)).cast("long").alias("VOLUME")))
-    day = hourly.groupBy("TICKER", "DATE").agg(F.sum("VOLUME").alias("__day"))
-    return hourly.join(day, ["TICKER", "DATE"]).select(
+    day = F.sum("VOLUME").over(Window.partitionBy("TICKER", "DATE"))  # at most 24 hours
+    return hourly.withColumn("__day", day).select(
         "TICKER", "DATE", "HOUR", "TRADES", "VOLUME",
         F.try_divide(F.col("VOLUME").cast("double"), F.nullif(F.col("__day"), F.lit(0))).alias("VOLUME_SHARE"))
 

@@ -85,11 +85,9 @@ class IncrementalQuoteMatch:
         t = (normalize_symbols(landed_t).withColumn("__bucket", _bucket(event_micros()))
              .join(touched, _KEY, "left_semi"))
         # Quotes of a touched bucket and of the bucket before it can match.
-        q = normalize_symbols(landed_q).withColumn("__b0", _bucket(event_micros()))
-        near = touched.select(*[F.col(k).alias(f"__t_{k}") for k in _KEY])
-        cond = [F.col(k) == F.col(f"__t_{k}") for k in SYMBOL]
-        cond.append(F.col("__t___bucket").between(F.col("__b0"), F.col("__b0") + F.lit(BUCKET_US)))
-        q = q.join(near, cond, "left_semi").drop("__b0")
+        before = touched.withColumn("__bucket", F.col("__bucket") - F.lit(BUCKET_US))
+        q = (normalize_symbols(landed_q).withColumn("__bucket", _bucket(event_micros()))
+             .join(touched.unionByName(before).distinct(), _KEY, "left_semi").drop("__bucket"))
         matched = match_trades_to_quotes(t.drop("__bucket"), q, tolerance_us=self.tolerance_us,
                                          hourly=False)
         matched = matched.withColumn("__bucket", _bucket(event_micros()))
