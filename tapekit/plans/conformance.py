@@ -168,14 +168,14 @@ def sorted_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored schema of the three trade files, each named by its table."""
-    files = [(name, table_path(data_dir, name)) for name in TRADE_SOURCES]
-    return footers.file_schemas(spark, files)
+    """Stored schema of the three trade tables, each named as one file, even if it is a folder of many."""
+    files = [(name, path) for name in TRADE_SOURCES for path in footers.list_files(spark, table_path(data_dir, name))]
+    return footers.file_schemas(spark, files).select("FILE", "COLUMN", "DTYPE", "ERROR").distinct()
 
 
 def footer_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """File, column and stored type of the three trade files, from their footers."""
-    return trade_file_schemas(spark, data_dir).select("FILE", "COLUMN", "DTYPE", "ERROR")
+    return trade_file_schemas(spark, data_dir)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
