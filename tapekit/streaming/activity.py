@@ -67,8 +67,8 @@ def _replay_in_two_waves(spark: SparkSession, data_dir: str, build, keys, name:
         waves = tuple(src.randomSplit([0.5, 0.5], seed=7))
         order = []
     for wave in waves:
-        write_files(wave, incoming, n_files=4, order_by=order)
-        stream = build(file_stream(spark, incoming, TRADE_SCHEMA))
+        per_batch = write_files(wave, incoming, n_files=4, order_by=order)
+        stream = build(file_stream(spark, incoming, TRADE_SCHEMA, per_batch))
         run_until_drained(stream, checkpoint=checkpoint, foreach_batch=batch_writer(table))
     return read_latest(spark, table, keys)
 

@@ -107,10 +107,11 @@ class IncrementalQuoteMatch:
         return read_latest(spark, self.matches_path, _KEY).select(*MERGED_COLUMNS)
 
 
-def tagged_tick_stream(spark: SparkSession, trades_dir: str, quotes_dir: str) -> DataFrame:
-    """One stream of trades and quotes, tagged by kind."""
-    t = file_stream(spark, trades_dir, TRADE_SCHEMA).withColumn(_KIND, F.lit("trade"))
-    q = file_stream(spark, quotes_dir, QUOTE_SCHEMA).withColumn(_KIND, F.lit("quote"))
+def tagged_tick_stream(spark: SparkSession, trades_dir: str, quotes_dir: str,
+                       trade_files: int = 1, quote_files: int = 1) -> DataFrame:
+    """One stream of trades and quotes, tagged by kind, with so many files of each per batch."""
+    t = file_stream(spark, trades_dir, TRADE_SCHEMA, trade_files).withColumn(_KIND, F.lit("trade"))
+    q = file_stream(spark, quotes_dir, QUOTE_SCHEMA, quote_files).withColumn(_KIND, F.lit("quote"))
     return t.unionByName(q, allowMissingColumns=True)
 
 
@@ -130,9 +131,9 @@ def streaming_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     q_cut = q.approxQuantile("__pos", [0.5], 0.01)[0]
     for t_part, q_part in ((t.where(F.col("__pos") <= t_cut), q.where(F.col("__pos") <= q_cut)),
                            (t.where(F.col("__pos") > t_cut), q.where(F.col("__pos") > q_cut))):
-        write_files(t_part, t_in, n_files=2, order_by=["__pos"])
-        write_files(q_part, q_in, n_files=4, order_by=["__pos"])
-        stream = tagged_tick_stream(spark, t_in, q_in)
+        trade_files = write_files(t_part, t_in, n_files=2, order_by=["__pos"])
+        quote_files = write_files(q_part, q_in, n_files=4, order_by=["__pos"])
+        stream = tagged_tick_stream(spark, t_in, q_in, trade_files, quote_files)
         run_until_drained(stream, checkpoint=checkpoint, foreach_batch=handler, output_mode="append")
     return handler.result(spark)
 

@@ -10,6 +10,7 @@ with plain Parquet and no table format.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,15 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ROWS_PER_FEED_FILE = 100_000
 
 
-def write_files(df: DataFrame, folder: str, n_files: int, order_by: Sequence[str] = ()) -> None:
+def write_files(df: DataFrame, folder: str, n_files: int, order_by: Sequence[str] = (),
+                rows_per_file: int = ROWS_PER_FEED_FILE) -> int:
     """Append ``df`` to ``folder`` as about ``n_files`` Parquet files, as a
-    feed would deliver them (rows kept in ``order_by`` order across files)."""
+    feed would deliver them (rows kept in ``order_by`` order across files).
+
+    A file is sorted and written by one task, so where files would exceed
+    about ``rows_per_file`` rows there is a multiple of ``n_files`` instead.
+    That multiple is returned: a stream taking as many files per batch has
+    ``n_files`` batches, however much is delivered."""
+    multiple = max(1, math.ceil(df.count() / (n_files * rows_per_file)))
+    n_files *= multiple
     out = df.repartitionByRange(n_files, *order_by) if order_by else df.repartition(n_files)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode("append").parquet(folder)
+    return multiple
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -5,7 +5,7 @@ import tempfile
 
 from tapekit.schemas import QUOTE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from tapekit.streaming.quote_match import IncrementalQuoteMatch
-from tapekit.streaming.runner import batch_writer, read_latest
+from tapekit.streaming.runner import batch_writer, read_latest, write_files
 
 DAY = dt.date(2024, 3, 15)
 
@@ -49,3 +49,12 @@ def test_batch_table_keeps_latest_version_per_key(spark):
     write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
     got = {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_a_larger_delivery_has_more_files_not_longer_ones(spark):
+    path = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp") + "/t"
+    assert write_files(spark.range(1000), path, n_files=2, order_by=["id"], rows_per_file=100) == 5
+    files = spark.read.parquet(path).selectExpr("id", "input_file_name() AS file").groupBy("file").count().collect()
+    assert len(files) == 10 and max(r[1] for r in files) < 200
+    assert sum(r[1] for r in files) == 1000
+    assert write_files(spark.range(10), path + "2", n_files=2, rows_per_file=100) == 1
