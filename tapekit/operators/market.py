@@ -1,17 +1,18 @@
 """The market-wide best bid and offer, put together from the quotes of all exchanges.
 
-Each exchange's latest quote stands until its next one. The sweep keeps one column
-per exchange and carries its current quote forward in time, so the best prices at a
-moment are plain comparisons between columns. It runs in partitions of one symbol,
-day and time bucket; a small table tells each bucket what every exchange quoted
-when it began, so a symbol with very many quotes is never one task.
+Each exchange's latest quote stands until its next one. Spark sorts the quotes of
+each symbol and day by time, and one pass over the sorted rows carries the current
+quote of every exchange forward, in NumPy columns of one Arrow batch at a time. Days
+with very many quotes are split into time buckets; each bucket then begins with
+copies of what every exchange quoted last before it, so a symbol with very many
+quotes is never one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapekit.functions.symbols import normalize_symbols
@@ -19,8 +20,10 @@ from tapekit.operators.asof import DEFAULT_BUCKET_US
 from tapekit.schemas import SYMBOL
 
 DAY = [*SYMBOL, "DATE"]
-BEST = ["BEST_BID", "BEST_BIDSIZ", "BEST_ASK", "BEST_ASKSIZ"]
+#: Days of a symbol with more quotes than this are split into time buckets.
+BUSY_DAY = 500_000
 _QUOTE = ["QU_SEQNUM", "BID", "ASK", "BIDSIZ", "ASKSIZ"]
+_KEY = [*DAY, "BUCKET"]
 
 
 def exchange_codes(quotes: DataFrame) -> list[str]:
@@ -28,96 +31,146 @@ def exchange_codes(quotes: DataFrame) -> list[str]:
     return sorted(r[0] for r in quotes.where("EX IS NOT NULL").select("EX").distinct().collect())
 
 
-def _with_best(df: DataFrame, standing: str, out: str) -> DataFrame:
-    """Add the best usable prices of the quotes in an array, each with the summed size of the exchanges that show it.
-
-    The prices are columns of their own first, or they would be sought again for every exchange.
-    """
-    def top(price: str, best) -> Column:
-        return best(F.transform(standing, lambda q: F.when((q[price] > 0) & ~F.isnan(q[price]), q[price])))
-
-    def shown(price: str, size: str, at: Column) -> Column:
-        total = F.aggregate(standing, F.lit(0).cast("long"), lambda n, q: n + F.when(q[price] == at, F.coalesce(q[size], F.lit(0))).otherwise(0))
-        return F.when(at.isNotNull(), total)
-
-    bid, ask = F.col("__bid"), F.col("__ask")
-    df = df.withColumns({"__bid": top("BID", F.array_max), "__ask": top("ASK", F.array_min)})
-    best = F.struct(*(c.alias(name) for name, c in zip(BEST, (bid, shown("BID", "BIDSIZ", bid), ask, shown("ASK", "ASKSIZ", ask)))))
-    return df.withColumn(out, best).drop("__bid", "__ask")
-
-
-def market_states(quotes: DataFrame, exchanges: Sequence[str], bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """The market after every quoted time of a symbol and day.
-
-    ``STANDING`` holds the current quote of each of ``exchanges``, ``BEST`` the best
-    prices, ``BEFORE`` those just before (null at the ``FIRST`` time of the day) and
-    ``UNTIL`` the next quoted time of the day.
-    """
+def _around_buckets(quotes: DataFrame, exchanges: Sequence[str]) -> DataFrame:
+    """For each bucket, the last earlier quote of every exchange that day, and the time of the first later quote."""
     named = {f"at{i}": code for i, code in enumerate(exchanges)}
-    quotes = normalize_symbols(quotes.select(*DAY, "TIME_M", "EX", *_QUOTE)).dropna(subset=["DATE", "TIME_M", "EX"])
-    quotes = quotes.withColumn("BUCKET", F.floor(F.col("TIME_M") / bucket_us))
-    key = [*DAY, "BUCKET"]
-
-    quote = F.struct("BID", "BIDSIZ", "ASK", "ASKSIZ")
-    last = quotes.groupBy(*key, "EX").agg(F.min("TIME_M").alias("STARTS"), F.max(F.struct("TIME_M", *_QUOTE)).alias("LAST"))
-    last = last.select(*key, "EX", "STARTS", "LAST.*").select(*key, "EX", "STARTS", quote.alias("QUOTE"))
-    ends = last.groupBy(*key).agg(F.min("STARTS").alias("STARTS"), *(F.first(F.when(F.col("EX") == code, F.col("QUOTE")), ignorenulls=True).alias(c) for c, code in named.items()))
+    last = quotes.groupBy(*_KEY, "EX").agg(F.min("TIME_M").alias("STARTS"), F.max(F.struct("TIME_M", *_QUOTE)).alias("LAST"))
+    last = last.select(*_KEY, "EX", "STARTS", F.struct("EX", "LAST.*").alias("LAST"))
+    ends = last.groupBy(*_KEY).agg(F.min("STARTS").alias("STARTS"), *(F.first(F.when(F.col("EX") == code, F.col("LAST")), ignorenulls=True).alias(c) for c, code in named.items()))
     days = Window.partitionBy(*DAY).orderBy("BUCKET")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    begun = ends.select(*key, (F.row_number().over(days) == 1).alias("OPENS"), F.lead("STARTS").over(days).alias("FOLLOWS"),
-                        F.array(*(F.last(c, ignorenulls=True).over(earlier) for c in named)).alias("HELD"))
-    begun = _with_best(begun, "HELD", "BEGUN")
-
-    order = Window.partitionBy(*key).orderBy("TIME_M", *(F.col(c).asc_nulls_first() for c in _QUOTE))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = F.array(*(F.last(F.when(F.col("EX") == code, quote), ignorenulls=True).over(running) for code in exchanges))
-    states = quotes.select(*key, "TIME_M", F.lead("TIME_M").over(order).alias("NEXT"), current.alias("CURRENT"))
-    states = states.where("NEXT IS NULL OR NEXT > TIME_M").join(begun, key)
-    states = states.withColumn("STANDING", F.zip_with("CURRENT", "HELD", lambda now, before: F.coalesce(now, before)))
-    states = _with_best(states, "STANDING", "BEST")
-    times = Window.partitionBy(*key).orderBy("TIME_M")
-    first = F.row_number().over(times) == 1
-    return states.select(*DAY, "TIME_M", F.coalesce("NEXT", "FOLLOWS").alias("UNTIL"), "STANDING", "BEST", (first & F.col("OPENS")).alias("FIRST"),
-                         F.when(first, F.col("BEGUN")).otherwise(F.lag("BEST").over(times)).alias("BEFORE"))
-
-
-def best_quotes(quotes: DataFrame, exchanges: Sequence[str] | None = None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    begun = ends.select(*_KEY, F.lead("STARTS").over(days).alias("FOLLOWS"), F.array(*(F.last(c, ignorenulls=True).over(earlier) for c in named)).alias("HELD"))
+    held = begun.select(*_KEY, F.explode("HELD").alias("Q")).where("Q IS NOT NULL").select(*_KEY, "Q.*")
+    return held.unionByName(begun.where("FOLLOWS IS NOT NULL").select(*_KEY, F.col("FOLLOWS").alias("TIME_M")), allowMissingColumns=True)
+
+
+def _sorted_quotes(quotes: DataFrame, exchanges: Sequence[str], bucket_us: int | None, busy_day: int) -> DataFrame:
+    """Quotes by symbol, day and bucket, sorted by time there; ``OWN`` is false for the rows that tell a bucket of what lies around it."""
+    quotes = normalize_symbols(quotes.select(*DAY, "TIME_M", "EX", *_QUOTE)).dropna(subset=[*DAY, "TIME_M", "EX"])
+    bucket = F.floor(F.col("TIME_M") / (bucket_us or DEFAULT_BUCKET_US))
+    if bucket_us:
+        quotes = split = quotes.withColumn("BUCKET", bucket)
+    else:
+        busy = F.broadcast(quotes.groupBy(*DAY).count().where(F.col("count") > busy_day).select(*DAY, F.lit(True).alias("BUSY")))
+        split = quotes.join(busy, DAY).withColumn("BUCKET", bucket).drop("BUSY")
+        quotes = quotes.join(busy, DAY, "left").withColumn("BUCKET", F.when(F.col("BUSY"), bucket).otherwise(0)).drop("BUSY")
+    around = _around_buckets(split, exchanges).withColumn("OWN", F.lit(False))
+    rows = quotes.withColumn("OWN", F.lit(True)).unionByName(around, allowMissingColumns=True)
+    return rows.repartition(*_KEY).sortWithinPartitions(*_KEY, "TIME_M", *(F.col(c).asc_nulls_first() for c in _QUOTE))
+
+
+def _sweeper(exchanges: Sequence[str], report: Callable) -> Callable:
+    """A pass over sorted Arrow batches that gives ``report`` the market after every quoted time.
+
+    ``report`` gets the rows, one for each time; the next time in the bucket (-1:
+    none); whether a row is the first of its bucket; the prices by exchange
+    (NaN: no usable price); the best prices and their sizes, and those just before.
+    The last time of a batch waits for the next batch, which may go on with it.
+    """
+    key = list(_KEY)
+
+    def sweep(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        codes, waiting, before, begun = pa.array(exchanges, pa.string()), None, None, True
+        held = [np.full(len(exchanges), none) for none in (np.nan, np.nan, 0, 0)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = (rows if waiting is None else pa.concat_tables([waiting, rows])).combine_chunks()
+            time, at = rows["TIME_M"].to_numpy(), np.arange(rows.num_rows)
+            new = np.append(True, np.logical_or.reduce([pc.not_equal(rows[c][1:], rows[c][:-1]).to_numpy() for c in key]))
+            ends = np.flatnonzero(np.append(new[1:] | (time[1:] != time[:-1]), True))
+            starts = np.maximum.accumulate(np.where(new, at, 0))[ends]
+            ex = pc.fill_null(pc.index_in(rows["EX"], codes), -1).to_numpy()
+            values = [pc.fill_null(rows[c], 0).to_numpy() for c in ("BID", "ASK", "BIDSIZ", "ASKSIZ")]
+            values[:2] = [np.where(v > 0, v, np.nan) for v in values[:2]]
+            # After the rows come what each exchange held before them, and a place without a quote.
+            values = [np.concatenate([v, h, [none]]) for v, h, none in zip(values, held, (np.nan, np.nan, 0, 0))]
+            lowest = np.maximum(starts, waiting is not None)  # what is held includes the row that waited
+            absent = np.where(starts == 0, len(at), len(at) + len(exchanges))
+            latest = np.empty((len(exchanges), len(ends)), np.int64)
+            for e in range(len(exchanges)):
+                seen = np.maximum.accumulate(np.where(ex == e, at, -1))[ends]
+                latest[e] = np.where(seen >= lowest, seen, absent + e * (starts == 0))
+            market = [v[latest] for v in values[:2]]
+            best = [np.fmax.reduce(market[0]), np.fmin.reduce(market[1])]
+            for price, top, size in zip(market, best[:2], values[2:]):
+                e, k = np.nonzero(price == top)
+                best.append(np.zeros(len(ends), np.int64))
+                np.add.at(best[-1], k, size[latest[e, k]])
+            first = np.append(begun, starts[1:] > ends[:-1])
+            past = [np.append(b[:1] if before is None else before[i], b[:-1]) for i, b in enumerate(best)]
+            following = np.append(np.where(first[1:], -1, time[ends[1:]]), -1)
+            waiting, held, before, begun = rows.slice(rows.num_rows - 1), [v[latest[:, -1]] for v in values], [p[-1] for p in past], first[-1]
+            if len(ends) > 1:
+                done = slice(len(ends) - 1)
+                yield report(rows.take(ends[done]), following[done], first[done], [m[:, done] for m in market], [b[done] for b in best], [p[done] for p in past])
+            last = [b[-1:] for b in best]
+        if waiting is not None:
+            yield report(waiting, np.array([-1]), np.array([begun]), [h[:, None] for h in held[:2]], last, [np.array([b]) for b in before])
+
+    return sweep
+
+
+def best_quotes(quotes: DataFrame, exchanges: Sequence[str] | None = None, bucket_us: int | None = None, busy_day: int = BUSY_DAY) -> DataFrame:
     """One row per symbol, day and time at which the best bid or offer or its size changes, as it stands after that time.
 
     Of an exchange's quotes at one time the highest sequence number counts (null
     lowest), then the highest prices and sizes. Prices must be above 0; a side
     without any is null. The first quoted time of a day always gives a row. Quotes
     without a date, time or exchange are ignored. Repeated rows change nothing.
+    Days of over ``busy_day`` quotes are split into time buckets; with ``bucket_us``
+    all days are, into buckets of that width.
     """
-    exchanges = exchange_codes(quotes) if exchanges is None else exchanges
-    states = market_states(quotes, exchanges or [""], bucket_us)  # an empty table has no exchange
-    return states.where(F.col("FIRST") | ~F.col("BEST").eqNullSafe(F.col("BEFORE"))).select(*DAY, "TIME_M", "BEST.*")
+    exchanges = exchange_codes(quotes) if exchanges is None else list(exchanges)
+    names = [*DAY, "TIME_M"]
+
+    def changes(rows, following, first, market, best, before):
+        import numpy as np
+        import pyarrow as pa
+
+        changed = first | np.logical_or.reduce([(b != p) & ~((b != b) & (p != p)) for b, p in zip(best, before)])
+        kept = np.flatnonzero(changed & rows["OWN"].to_numpy())
+        rows, (bid, ask, bids, asks) = rows.select(names).take(kept), [b[kept] for b in best]
+        sides = [pa.array(v, mask=np.isnan(price)) for price, size in ((bid, bids), (ask, asks)) for v in (price, size)]
+        return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in rows.columns), *sides], [*names, "BEST_BID", "BEST_BIDSIZ", "BEST_ASK", "BEST_ASKSIZ"])
+
+    swept = _sorted_quotes(quotes, exchanges or [""], bucket_us, busy_day)  # an empty table has no exchange
+    return swept.mapInArrow(_sweeper(exchanges or [""], changes), "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long, BEST_BID double, BEST_BIDSIZ long, BEST_ASK double, BEST_ASKSIZ long")
 
 
-def price_leadership(quotes: DataFrame, open_us: int, close_us: int, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def price_leadership(quotes: DataFrame, open_us: int, close_us: int, bucket_us: int | None = None, busy_day: int = BUSY_DAY) -> DataFrame:
     """How long each exchange showed the best price of a symbol between two times of a day, and how often it bettered it.
 
-    One row per symbol, day and quoting exchange. Only the exchanges at the best
-    price of a moment become rows before they are summed up.
+    One row per symbol, day and quoting exchange. Each task adds up what it sees of a
+    day before the sums are put together. Days are split as in :func:`best_quotes`.
     """
-    def showing(side: str) -> Column:
-        return F.transform("STANDING", lambda q: F.coalesce(q[side] == F.col(f"BEST.BEST_{side}"), F.lit(False)))
-
-    exchanges = exchange_codes(quotes)
-    states = market_states(quotes, exchanges or [""], bucket_us)
-    lasted = F.least(F.coalesce("UNTIL", F.lit(close_us)), F.lit(close_us)) - F.greatest("TIME_M", F.lit(open_us))
-    states = states.withColumns({"US": F.greatest(F.lit(0), lasted), "OPEN": F.col("TIME_M").between(open_us, close_us - 1)})
-    bettered = {"BID": F.col("BEST.BEST_BID") > F.col("BEFORE.BEST_BID"), "ASK": F.col("BEST.BEST_ASK") < F.col("BEFORE.BEST_ASK")}
-    gains = [(F.col("OPEN") & ~F.col("FIRST") & F.coalesce(better, F.lit(False))).alias(f"{side}_GAIN") for side, better in bettered.items()]
-    states = states.select(*DAY, "US", *gains, *(showing(side).alias(f"AT_{side}") for side in bettered)).where("US > 0 OR BID_GAIN OR ASK_GAIN")
-    alone = [(F.size(F.filter(f"AT_{side}", lambda x: x)) == 1).alias(f"{side}_ALONE") for side in bettered]
-    codes = F.array(*map(F.lit, exchanges or [""]))
-    each = F.filter(F.arrays_zip(codes.alias("EX"), "AT_BID", "AT_ASK"), lambda e: e["AT_BID"] | e["AT_ASK"])
-    each = states.select(*DAY, "US", "BID_GAIN", "ASK_GAIN", *alone, F.explode(each).alias("E")).select("*", "E.*")
-    us = lambda when: F.sum(F.when(when, F.col("US")).otherwise(0))
-    led = each.groupBy(*DAY, "EX").agg(
-        us(F.col("AT_BID")).alias("AT_BID_US"), us(F.col("AT_ASK")).alias("AT_ASK_US"),
-        us(F.col("AT_BID") & F.col("BID_ALONE")).alias("SOLE_BID_US"), us(F.col("AT_ASK") & F.col("ASK_ALONE")).alias("SOLE_ASK_US"),
-        F.count_if(F.col("AT_BID") & F.col("BID_GAIN")).alias("BID_GAINS"), F.count_if(F.col("AT_ASK") & F.col("ASK_GAIN")).alias("ASK_GAINS"))
+    exchanges, day = exchange_codes(quotes) or [""], list(DAY)
+    sums = ["AT_BID_US", "AT_ASK_US", "SOLE_BID_US", "SOLE_ASK_US", "BID_GAINS", "ASK_GAINS"]
+
+    def shares(rows, following, first, market, best, before):
+        import numpy as np
+        import pyarrow as pa
+
+        time, own = rows["TIME_M"].to_numpy(), rows["OWN"].to_numpy()
+        until = np.where(following < 0, close_us, np.minimum(following, close_us))
+        us = np.where(own, np.maximum(0, until - np.maximum(time, open_us)), 0)
+        counts = own & ~first & (time >= open_us) & (time < close_us)
+        bid, ask = (m == b for m, b in zip(market, best))
+        parts = [bid * us, ask * us, bid * (us * (bid.sum(0) == 1)), ask * (us * (ask.sum(0) == 1)),
+                 bid * (counts & (best[0] > before[0])).astype("int64"), ask * (counts & (best[1] < before[1])).astype("int64")]
+        begins = np.flatnonzero(np.append(True, first[1:]))
+        parts = [np.add.reduceat(p, begins, axis=1) for p in parts]
+        e, k = np.nonzero(np.logical_or.reduce([p > 0 for p in parts]))
+        keys = rows.select(day).take(begins[k])
+        return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in keys.columns), pa.array(exchanges, pa.string()).take(pa.array(e)), *(pa.array(p[e, k]) for p in parts)], [*day, "EX", *sums])
+
+    swept = _sorted_quotes(quotes, exchanges, bucket_us, busy_day)
+    led = swept.mapInArrow(_sweeper(exchanges, shares), "SYM_ROOT string, SYM_SUFFIX string, DATE date, EX string, " + ", ".join(f"{c} long" for c in sums))
+    led = led.groupBy(*DAY, "EX").agg(*(F.sum(c).alias(c) for c in sums))
     quoting = normalize_symbols(quotes.select(*DAY, "TIME_M", "EX")).dropna(subset=["DATE", "TIME_M", "EX"]).select(*DAY, "EX").distinct()
     return quoting.join(led, [*DAY, "EX"], "left").na.fill(0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapekit.operators.bars import price_bars
 from tapekit.operators.cleaning import judge_trades
 from tapekit.operators.latest import latest_before
-from tapekit.operators.market import best_quotes
+from tapekit.operators.market import best_quotes, price_leadership
 from tapekit.plans.deliveries import removal_report
 from tapekit.schemas import TRADE_SCHEMA
 
@@ -65,6 +65,19 @@ def test_best_quotes_equal_a_plain_sweep(spark, rows, width):
     assert got == sorted(want)
 
 
+def test_split_days_and_small_batches_change_no_market(spark):
+    rows = [("A" if i % 5 else "B", None, DAY, (i * 37) % 400, "NQZ"[i % 3], float(i % 7), float(9 - i % 6), i % 4, 1, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long, EX string, BID double, ASK double, BIDSIZ long, ASKSIZ long, QU_SEQNUM long")
+    results = lambda **how: [sorted(map(tuple, out.collect())) for out in (best_quotes(df, **how), price_leadership(df, 50, 350, **how))]
+    whole = results()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert results() == whole == results(bucket_us=60) == results(busy_day=200)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole[0]) > 100 and all(us > 0 for us in whole[1][0][4:6])
+
+
 def trade(**values):
     row = {f.name: None for f in TRADE_SCHEMA} | {"DATE": DAY, "TIME_M": 0, "SYM_ROOT": "A", "TR_CORR": "00", "PRICE": 1.0, "SIZE": 1}
     return tuple((row | values).values())
