@@ -243,9 +243,10 @@ def repeated_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in ("trade_ticks", "quote_ticks", "trade_ticks_wide", "trade_strings"):
         df = read_table(spark, data_dir, name)
-        # Counting copies per distinct row keeps the shuffle to one partial
-        # aggregate; no row is gathered anywhere.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Rows are told apart by two 64-bit hashes of all columns, so no whole row is
+        # shuffled. The hashes pass over nulls; where those are is hashed as well.
+        nulls = [F.isnull(c) for c in df.columns]
+        copies = df.groupBy(F.xxhash64(*df.columns, *nulls), F.xxhash64(F.lit(1), *nulls, *df.columns)).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(copies.agg(
             F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("ROWS"),
             F.count(F.lit(1)).alias("DISTINCT_ROWS"))

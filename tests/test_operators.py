@@ -1,10 +1,12 @@
 """Small operators on hand-made rows."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tapekit.plans import activity as activity_jobs
 from tapekit.functions.clock import event_ts, strict_date, strict_time_micros, time_parts
 from tapekit.functions.symbols import census_symbols, normalize_symbols, symbol_label
 from tapekit.operators.conform import reconcile_row_counts
@@ -140,3 +142,14 @@ def test_an_empty_leaderboard_is_an_error(spark):
     assert semi_join_universe(trades, symbol_universe(top_symbols_by_volume(trades))).count() == 1
     with pytest.raises(Exception, match="leaderboard is empty"):
         semi_join_universe(trades, symbol_universe(top_symbols_by_volume(trades.where("SIZE > 9")))).count()
+
+
+def test_repeated_rows_are_told_apart_without_shuffling_them(spark):
+    folder = tempfile.mkdtemp(prefix="run-repeats-", dir="/tmp")
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("", "a", 0.0), ("A", None, 0.0), (None, None, None), (None, None, None), ("a", None, float("nan"))]
+    for name in ("trade_ticks", "quote_ticks", "trade_ticks_wide", "trade_strings"):
+        spark.createDataFrame(rows, "x string, y string, z double").write.parquet(f"{folder}/{name}.parquet")
+    counts = activity_jobs.repeated_tick_rows(spark, folder)
+    assert {tuple(r)[1:] for r in counts.collect()} == {(8, 6, 2)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [x#" not in plan
