@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapekit.functions.symbols import normalize_symbols
 from tapekit.operators.asof import DEFAULT_BUCKET_US
-from tapekit.operators.latest import latest_before
-from tapekit.operators.market import DAY, best_quotes, price_leadership
+from tapekit.operators.market import DAY, best_quotes, market_at_trades, price_leadership
 from tapekit.operators.ordered import shift_within_groups
 from tapekit.plans.leaderboards import NORMALIZED_TICKS_SQL
 from tapekit.session import output_path, stage
@@ -112,9 +110,8 @@ def time_weighted_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where trades printed against the best bid and offer of their moment: outside, at or inside it, and at what cost."""
-    sold = normalize_symbols(trades(spark, data_dir).select(*DAY, "TIME_M", "PRICE", "SIZE")).where("PRICE > 0 AND NOT isnan(PRICE) AND SIZE > 0")
-    best = stage(best_quotes(quotes(spark, data_dir)), "best-quotes")
-    met = latest_before(sold, best, by=DAY, payload={"BEST_BID": "B", "BEST_ASK": "A"}, left_time=F.col("TIME_M"), right_time=F.col("TIME_M"))
+    sold = trades(spark, data_dir).where("PRICE > 0 AND NOT isnan(PRICE) AND SIZE > 0")
+    met = market_at_trades(sold, quotes(spark, data_dir))
     price, bid, ask, middle = F.col("PRICE"), F.col("B"), F.col("A"), (F.col("A") + F.col("B")) / 2
     market = F.coalesce(bid <= ask, F.lit(False))
     outside = market & ((price < bid) | (price > ask))

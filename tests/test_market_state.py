@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapekit.operators.bars import price_bars
 from tapekit.operators.cleaning import judge_trades
 from tapekit.operators.latest import latest_before
-from tapekit.operators.market import best_quotes, price_leadership
+from tapekit.operators import market
+from tapekit.operators.market import best_quotes, market_at_trades, price_leadership
 from tapekit.plans.deliveries import removal_report
 from tapekit.schemas import TRADE_SCHEMA
 
@@ -65,11 +66,12 @@ def test_best_quotes_equal_a_plain_sweep(spark, rows, width):
     assert got == sorted(want)
 
 
-def test_split_days_and_small_batches_change_no_market(spark):
+def test_split_days_and_small_batches_change_no_market(spark, monkeypatch):
     rows = [("A" if i % 5 else "B", None, DAY, (i * 37) % 400, "NQZ"[i % 3], float(i % 7), float(9 - i % 6), i % 4, 1, i) for i in range(600)]
     df = spark.createDataFrame(rows, "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long, EX string, BID double, ASK double, BIDSIZ long, ASKSIZ long, QU_SEQNUM long")
     results = lambda **how: [sorted(map(tuple, out.collect())) for out in (best_quotes(df, **how), price_leadership(df, 50, 350, **how))]
     whole = results()
+    monkeypatch.setattr(market, "PIECE", 7)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
         assert results() == whole == results(bucket_us=60) == results(busy_day=200)
@@ -78,6 +80,36 @@ def test_split_days_and_small_batches_change_no_market(spark):
     assert len(whole[0]) > 100 and all(us > 0 for us in whole[1][0][4:6])
 
 
+QUOTES = "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long, EX string, BID double, ASK double, BIDSIZ long, ASKSIZ long, QU_SEQNUM long"
+
+
+def test_trades_among_the_quotes_meet_the_latest_best_market(spark, monkeypatch):
+    rows = [("A" if i % 5 else "b", None, DAY, 20 + (i * 37) % 300, "NQZ"[i % 3], float(i % 7), float(9 - i % 6), i % 4, 1, i) for i in range(500)]
+    quotes = spark.createDataFrame(rows, QUOTES)
+    sold = [(s, "", d, t, float(n + 1), n + 1) for n, (s, d, t) in enumerate((s, d, t) for s in ("a", "B", "C", None) for d in (DAY, None) for t in (None, *range(0, 900, 13)))]
+    trades = spark.createDataFrame(sold * 2, "SYM_ROOT string, SYM_SUFFIX string, DATE date, TIME_M long, PRICE double, SIZE long")
+    best = {}
+    for r in best_quotes(quotes).collect():
+        best.setdefault((r.SYM_ROOT, r.DATE), []).append((r.TIME_M, r.BEST_BID, r.BEST_ASK))
+    want = []
+    for s, _, d, t, price, size in sold * 2:
+        at = max((b for b in best.get((s and s.upper(), d), []) if t is not None and b[0] <= t), key=lambda b: b[0], default=(None, None, None))
+        want.append((s and s.upper(), "", d, price, size, *at[1:]))
+    order = lambda found: sorted(map(tuple, found), key=repr)
+    assert order(market_at_trades(trades, quotes).collect()) == order(want)
+    monkeypatch.setattr(market, "PIECE", 7)
+    for how in ({"bucket_us": 60}, {"busy_day": 200}, {}):
+        assert order(market_at_trades(trades, quotes, **how).collect()) == order(want)
+        assert len(best_quotes(quotes, **how).collect()) == sum(map(len, best.values()))
+
+
+def test_split_days_take_one_more_reading_of_the_quotes(spark, tmp_path):
+    spark.createDataFrame([("A", None, DAY, 1, "N", 1.0, 2.0, 1, 1, 1)], QUOTES).write.parquet(str(tmp_path / "q"))
+    plan = best_quotes(spark.read.parquet(str(tmp_path / "q")), ["N"])._jdf.queryExecution().simpleString()
+    # The quotes themselves and those of busy days, each joined with the same counts of quotes by day.
+    assert plan.count("FileScan parquet") == 4
+
+
 def trade(**values):
     row = {f.name: None for f in TRADE_SCHEMA} | {"DATE": DAY, "TIME_M": 0, "SYM_ROOT": "A", "TR_CORR": "00", "PRICE": 1.0, "SIZE": 1}
     return tuple((row | values).values())
