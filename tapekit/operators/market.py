@@ -126,13 +126,14 @@ def _sweeper(exchanges: Sequence[str], report: Callable) -> Callable:
                 values = [np.concatenate([v, h, [n]]) for v, h, n in zip(values, held, none)]
                 at, ex = np.arange(stop - start), rows["E"][start:stop]
                 begins = np.maximum.accumulate(np.where(new[start:stop], at, 0))[last]
-                latest = np.empty((len(exchanges), len(last)), np.int64)
-                for e in range(len(exchanges)):
-                    seen = np.maximum.accumulate(np.where(ex == e, at, -1))[last]
-                    latest[e] = np.where(seen >= begins, seen, len(at) + np.where(begins == 0, e, len(exchanges)))
+                seen, quoted = np.full((len(exchanges), len(last)), -1), np.flatnonzero(ex >= 0)
+                # Of an exchange's quotes at one time, the last one assigned stays.
+                seen[ex[quoted], np.repeat(np.arange(len(last)), np.diff(last, prepend=-1))[quoted]] = quoted
+                seen = np.maximum.accumulate(seen, axis=1)
+                latest = np.where(seen >= begins, seen, len(at) + np.where(begins == 0, np.arange(len(exchanges))[:, None], len(exchanges)))
                 market = [v[latest] for v in values[:2]]
                 best = [np.fmax.reduce(market[0]), np.fmin.reduce(market[1])]
-                best += [np.where(price == top, v[latest], 0).sum(0) for price, top, v in zip(market, best, values[2:])]
+                best += [((price == top) * v[latest]).sum(0) for price, top, v in zip(market, best, values[2:])]
                 past = [np.append(p[-1:], b[:-1]) for p, b in zip(before, best)]
                 yield report(batch, rows, slice(start, stop), ends[now], following[now], first[now], market, best, past)
                 done, held, before = now.stop, [v[latest[:, -1]] for v in values], best
