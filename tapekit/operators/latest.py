Latest earlier row: read both tables once

Symptom: spread_decomposition matched trades to quotes twice and read the quotes four times; over 0.10 GB of ticks it ran out of disk.
Evidence: The plan held the as-of match twice, because latest_before used its left rows in two branches, and a separate sorted aggregation over all quotes looked for the last quote of each time bucket.
Fix: One window now finds the row that each left row meets and marks the last row of each bucket. These few rows are staged, and bucket ends are carried on from there.
Effect: at 1 GB of input CPU 1235 -> 759 s, shuffle 10.52 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 676 -> 604 MB; at 6 GB of input CPU 5346 -> 3254 s, shuffle 62.94 -> 35.87 GB, spill 4.99 -> 2.43 GB, read 21.98 -> 11.51 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1274 -> 871 s, shuffle 10.64 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.93 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 676 -> 604 MB.

@@ -5,8 +5,9 @@ that it can reach. Without a tolerance a row may reach any later bucket, so
 instead each bucket learns what stood when it began:
 
 1. Inside a ``(key, bucket)`` partition a running window carries the latest
-   right row to each left row, as in :mod:`tapekit.operators.asof`.
-2. The last right row of each bucket, one row per key and bucket, is carried on
+   right row to each left row, as in :mod:`tapekit.operators.asof`. The left rows
+   and the last row of each bucket are staged, so both inputs are read once.
+2. What the last row of a bucket saw, one row per key and bucket, is carried on
    to the later buckets. Left rows before the first right row of their bucket
    take that one.
 
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapekit.operators.asof import DEFAULT_BUCKET_US
+from tapekit.session import stage
 
-_TIME, _TIES, _ROW, _BUCKET, _LEFT, _BEGUN = "__time", "__ties", "__row", "__bucket", "__left", "__begun"
+_TIME, _TIES, _ROW, _BUCKET, _LEFT, _BEGUN, _ENDS = "__time", "__ties", "__row", "__bucket", "__left", "__begun", "__ends"
 
 
 def latest_before(left: DataFrame, right: DataFrame, *, by: Sequence[str], payload: dict[str, str], left_time: Column,
@@ -33,7 +35,8 @@ def latest_before(left: DataFrame, right: DataFrame, *, by: Sequence[str], paylo
     Rows match on equal ``by``. Of right rows with one time, the highest by
     ``ties`` counts (null lowest), then the highest payload. Left rows with a null
     key or time, or without an earlier right row, get nulls. Every left row comes
-    back once. Times are whole numbers in one unit, such as microseconds.
+    back once. Times are whole numbers in one unit, such as microseconds. The left
+    rows are staged once in the shared folder with what they met.
     """
     by = list(by)
     bucket = F.floor(F.col(_TIME) / bucket_us).alias(_BUCKET)
@@ -42,15 +45,13 @@ def latest_before(left: DataFrame, right: DataFrame, *, by: Sequence[str], paylo
     events = events.dropna(subset=[*by, _TIME]).select("*", bucket)
     asking = left.select(*by, left_time.alias(_TIME), F.struct(*left.columns).alias(_LEFT)).select("*", bucket)
 
-    ends = events.groupBy(*by, _BUCKET).agg(F.max(F.struct(_TIME, _TIES, _ROW))[_ROW].alias(_ROW))
-    buckets = ends.unionByName(asking.select(*by, _BUCKET).distinct(), allowMissingColumns=True)
-    buckets = buckets.groupBy(*by, _BUCKET).agg(F.first(_ROW, ignorenulls=True).alias(_ROW))
-    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    begun = buckets.select(*by, _BUCKET, F.last(_ROW, ignorenulls=True).over(earlier).alias(_BEGUN)).where(F.col(_BEGUN).isNotNull())
-
-    running = Window.partitionBy(*by, _BUCKET).orderBy(_TIME, F.col(_LEFT).isNotNull(), F.col(_TIES).asc_nulls_first(), F.col(_ROW).asc_nulls_first())
-    running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy(*by, _BUCKET).orderBy(_TIME, F.col(_LEFT).isNotNull(), F.col(_TIES).asc_nulls_first(), F.col(_ROW).asc_nulls_first())
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     both = asking.unionByName(events, allowMissingColumns=True)
-    met = both.withColumn(_ROW, F.last(_ROW, ignorenulls=True).over(running)).where(F.col(_LEFT).isNotNull())
-    met = met.join(begun, [*by, _BUCKET], "left").select(f"{_LEFT}.*", F.coalesce(_ROW, _BEGUN).alias(_ROW))
+    met = both.select(*by, _BUCKET, _LEFT, F.last(_ROW, ignorenulls=True).over(running).alias(_ROW), F.lead(F.lit(False), 1, True).over(order).alias(_ENDS))
+    met = stage(met.where(F.col(_LEFT).isNotNull() | F.col(_ENDS)), "latest-before")
+
+    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    begun = met.where(_ENDS).select(*by, _BUCKET, F.last(_ROW, ignorenulls=True).over(earlier).alias(_BEGUN)).where(F.col(_BEGUN).isNotNull())
+    met = met.where(F.col(_LEFT).isNotNull()).join(begun, [*by, _BUCKET], "left").select(f"{_LEFT}.*", F.coalesce(_ROW, _BEGUN).alias(_ROW))
     return met.select(*left.columns, *(F.col(_ROW)[name].alias(name) for name in payload.values()))

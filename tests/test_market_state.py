@@ -36,6 +36,22 @@ def test_latest_earlier_row_whatever_its_age(spark, left, right, width):
     assert sorted(r.id for r in rows) == list(range(len(left)))
 
 
+def test_latest_earlier_row_reads_each_table_once(spark):
+    def counted(df, seen):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(count, df.schema)
+
+    asked, known = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    left = counted(spark.range(40).selectExpr("id", "if(id % 9 = 0, null, 'A') AS k", "if(id % 7 = 0, null, id) AS t"), asked)
+    right = counted(spark.range(50).selectExpr("if(id % 5 = 0, null, 'A') AS k", "if(id % 11 = 0, null, id div 2) AS t", "id AS v"), known)
+    got = latest_before(left, right, by=["k"], payload={"v": "w"}, left_time=F.col("t"), right_time=F.col("t"), bucket_us=6)
+    assert len(got.collect()) == 40
+    assert (asked.value, known.value) == (40, 50)
+
+
 price = st.sampled_from([0.0, 1.0, 2.0, 3.0, nan])
 quote = st.tuples(st.sampled_from(["a", "A", "B"]), st.integers(0, 30), st.sampled_from(["N", "Q", "n"]), price, price, st.integers(0, 3), st.one_of(st.none(), st.integers(0, 2)))
 
