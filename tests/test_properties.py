@@ -81,6 +81,23 @@ def test_shift_equals_lead_over_whole_groups(spark, rows, offset, width):
     assert sorted(got.select("id", "s").collect()) == sorted(want.select("id", "s").collect())
 
 
+def test_shift_reads_its_staged_rows_twice_and_joins_nothing(spark):
+    df = spark.createDataFrame([(i, "x", i) for i in range(40)], "id long, g string, t long")
+    got = shift_within_groups(df, group_by=["g"], order_by=[F.col("t")], bucket=F.floor(F.col("t") / 7), value="id", offset=3, out="s")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize("offset, found", [
+    (1, {0: 1, 1: 2, 2: 3, 3: 4, 4: None, 5: 6, 7: 8}),
+    (-2, {0: None, 1: None, 2: 0, 3: 1, 4: 2})])
+def test_shift_leaves_out_rows_of_no_group_whose_target_lies_outside_their_bucket(spark, offset, found):
+    rows = [(0, "x", 0), (1, "x", 1), (2, "x", 5), (3, "x", 10), (4, "x", 11), (5, None, 1), (6, None, 2), (7, "x", None), (8, "x", None)]
+    df = spark.createDataFrame(rows, "id long, g string, t long")
+    got = shift_within_groups(df, group_by=["g"], order_by=[F.col("t"), F.col("id")], bucket=F.floor(F.col("t") / 5), value="id", offset=offset, out="s")
+    assert {r.id: r.s for r in got.collect()} == found
+
+
 values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e3, 1e3)),
                   min_size=0, max_size=120)
 
